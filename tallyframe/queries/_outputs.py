@@ -1,0 +1,10 @@
+"""Where a query publishes when its caller names no folder."""
+
+from pyspark.sql import SparkSession
+
+from tallyframe.plans.staging import fresh_folder
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """``output`` if it is given, else a fresh folder on the shared storage."""
+    return output or fresh_folder(spark, "output")
