@@ -1,36 +1,22 @@
 """The queries' results stated in DuckDB's SQL, over views named after the tables.
 
-A file in ``shared/`` defines a relation under its own name, which any statement may use.
+The statements follow the textbook definitions rather than the Spark plans, and are meant for small
+data. ``@name`` in one stands for the subquery or expression in ``shared/name.sql``.
 """
 
 import re
 from importlib import resources
-from importlib.resources.abc import Traversable
 
 _FOLDER = resources.files(__name__)
 
 
 def names() -> list[str]:
     """The queries that have a statement."""
-    return sorted(_read_all(_FOLDER))
+    files = [file.name for file in _FOLDER.iterdir()]
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
     """One self-contained statement for the query ``name``."""
-    body, shared = _read_all(_FOLDER)[name], _read_all(_FOLDER / "shared")
-    used = [f"{relation} AS (\n{shared[relation]})" for relation in _used_by(body, shared)]
-    return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{body})" if used else body
-
-
-def _used_by(text: str, shared: dict[str, str]) -> list[str]:
-    """The shared relations that ``text`` needs, each after those that it needs itself."""
-    ordered = []
-    for relation in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
-        if relation in shared:
-            ordered += [*_used_by(shared[relation], shared), relation]
-    return list(dict.fromkeys(ordered))
-
-
-def _read_all(folder: Traversable) -> dict[str, str]:
-    files = [file for file in folder.iterdir() if file.name.endswith(".sql")]
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)", lambda match: f"(\n{statement('shared/' + match[1])})", text)

@@ -30,20 +30,19 @@ def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     )
     envelope = (
         T.StructType()
-        .add("items", T.ArrayType(loose))
+        .add("values", T.ArrayType(T.ArrayType(loose)))
         .add("closed", T.BooleanType())
         .add("malformed", T.StringType())
     )
-    # Spark stops reading after the first JSON value. The key behind the array proves that nothing
-    # else followed it.
+    # Spark ignores whatever follows the first JSON value. Inside an envelope, all of the content
+    # has to be read before the closing key is.
     body = F.regexp_replace("content", _PREAMBLE, "")
-    wrapped = F.concat(F.lit('{"items":'), body, F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
     parsed = with_evaluated(files, "_file", F.from_json(wrapped, envelope, _STANDARD_JSON))
 
-    items = F.col("_file.items")
-    readable = (
-        F.col("_file.closed") & F.col("_file.malformed").isNull() & F.forall(items, F.isnotnull)
-    )
+    items = F.get("_file.values", 0)
+    well_formed = F.col("_file.closed") & F.col("_file.malformed").isNull()
+    readable = well_formed & (F.size("_file.values") == 1) & F.forall(items, F.isnotnull)
     records = F.transform(items, lambda item: F.struct(*[_typed(item, f) for f in schema]))
     return parsed.select(*files.columns, F.when(readable, records).alias("records"))
 
