@@ -94,9 +94,9 @@ def unlabelled(records: DataFrame) -> DataFrame:
     return with_label(records).filter(F.col("label").isNull()).drop("label")
 
 
-def clean_strictly(records: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
-    """The strict recipe: the ``labelled`` rows, with the text in ``cols`` cleaned."""
-    return clean_strings(labelled(records), cols)
+def clean_strictly(records: DataFrame) -> DataFrame:
+    """The strict recipe: the ``labelled`` rows, with their categories cleaned."""
+    return clean_strings(labelled(records), CATEGORICAL)
 
 
 def with_high_flag(records: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def entries_from_lines(lines: DataFrame) -> DataFrame:
     Absent fields are null and surplus ones are ignored.
     """
     fields = split_fields(F.col("line"), skip_spaces=False)
-    return with_evaluated(lines.filter(F.col("line_no") != 1), "_fields", fields).select(
+    return with_evaluated(lines.filter(F.col("line_no") != 1), {"_fields": fields}).select(
         "file_id",
         (F.col("line_no") - 1).alias("row_no"),
         *[F.get("_fields", index).alias(name) for index, name in enumerate(FIELDS)],

@@ -5,22 +5,28 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import identifier
 from tallyframe.functions.text import trim
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def measure_sql(name: str) -> str:
+    """SQL for a numeric column as a double in which NaN counts as missing."""
+    return f"nanvl(CAST({identifier(name)} AS DOUBLE), NULL)"
+
+
 def as_measure(name: str) -> Column:
     """A numeric column as a double in which NaN counts as missing."""
-    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+    return F.expr(measure_sql(name))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The finite double that trimmed ``text`` spells in plain or exponent notation, else null.
+def parse_decimal(name: str) -> Column:
+    """The finite double that a trimmed column spells in plain or exponent notation, else null.
 
     A bare cast is too generous: it accepts 'NaN', 'Infinity', '12d' and hexadecimal floats.
     """
-    trimmed = trim(text)
+    trimmed = trim(name)
     number = trimmed.try_cast("double")
     return F.when(trimmed.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 

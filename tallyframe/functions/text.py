@@ -1,4 +1,7 @@
-"""Trimming and missing-value markers for text columns."""
+"""Trimming and missing-value markers for text columns.
+
+The expressions are kept as SQL text, so that a saved model can carry the very same cleaning.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -6,41 +9,56 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+from tallyframe.functions.sql_text import identifier, literal
+
+# The code points with the Unicode White_Space property.
+WHITE_SPACE = "".join(
+    map(
+        chr,
+        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+        + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
+    )
 )
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Text that stands for a missing value once it is trimmed.
 MISSING_MARKERS = ("?",)
 
 
-def trim(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space; Spark's own trim knows only U+0020.
+def trim_sql(text: str) -> str:
+    """SQL for ``text`` without leading and trailing Unicode white space.
 
-    Few values are padded, and looking at both ends is much cheaper than trimming.
+    Spark's own trim knows only U+0020.
     """
-    spaces = F.lit(WHITE_SPACE)
-    padded = spaces.contains(text.substr(1, 1)) | spaces.contains(text.substr(-1, 1))
-    return F.when(padded, F.btrim(text, spaces)).otherwise(text)
+    return f"if({_is_bare(text)}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+
+
+def null_if_in_sql(text: str, tokens: Sequence[str]) -> str:
+    """SQL that is null where the whole of ``text`` is one of ``tokens``."""
+    return f"if({_is_one_of(text, tokens)}, NULL, {text})"
+
+
+def clean_text_sql(text: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> str:
+    """SQL that trims ``text`` and then turns a missing-value marker into null."""
+    cleaned = null_if_in_sql(f"btrim({text}, {literal(WHITE_SPACE)})", null_tokens)
+    return f"if({_is_bare(text)} AND NOT {_is_one_of(text, null_tokens)}, {text}, {cleaned})"
 
 
-def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
-    """Null where the whole value is one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+def trim(name: str) -> Column:
+    """The column without leading and trailing Unicode white space."""
+    return F.expr(trim_sql(identifier(name)))
 
 
-def clean_text(text: Column, null_tokens: Sequence[str] = MISSING_MARKERS) -> Column:
-    """Trim, then turn a missing-value marker into null."""
-    return null_if_in(trim(text), null_tokens)
+def clean_text(name: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The column trimmed, and null where a missing-value marker remains."""
+    return F.expr(clean_text_sql(identifier(name), null_tokens))
 
 
-def null_if_blank(text: Column) -> Column:
-    """Null for empty or all-white-space text; any other value keeps its padding."""
-    return F.when(trim(text) != "", text)
+def is_filled(name: str) -> Column:
+    """Whether the column holds more than white space; false for null."""
+    text, last_space = identifier(name), WHITE_SPACE[-1]
+    starts_filled = f"{_starts_printable(text)} OR {text} >= {literal(chr(ord(last_space) + 1))}"
+    return F.expr(f"({starts_filled} OR btrim({text}, {literal(WHITE_SPACE)}) <> '') IS TRUE")
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -52,3 +70,17 @@ def look_up(key: Column, mapping: Mapping[Any, Any]) -> Column:
     """The value that a short, non-empty Python mapping holds for ``key``, else null."""
     entries = [F.lit(item) for entry in mapping.items() for item in entry]
     return F.try_element_at(F.create_map(*entries), key)
+
+
+def _is_bare(text: str) -> str:
+    """Whether both ends are printable ASCII: true of most values, and far cheaper than trimming."""
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    return f"{_starts_printable(text)} AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+
+
+def _starts_printable(text: str) -> str:
+    return f"({text} >= '!' AND {text} < chr(127))"
+
+
+def _is_one_of(text: str, tokens: Sequence[str]) -> str:
+    return f"array_contains(array({', '.join(map(literal, tokens))}), {text})"

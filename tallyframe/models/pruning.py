@@ -1,0 +1,121 @@
+"""Cutting a grown forest back to tighter limits, by way of the node table that MLlib saves.
+
+A tree that has to stop at some depth or node size is the top of the tree that would have grown
+without that limit. One deep forest therefore answers for a whole grid of depths and minimum splits.
+Nodes are numbered depth first from the left, and so are leaves.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyframe.plans.parallelism import spread
+from tallyframe.plans.staging import stage, staging_path
+
+# ``pruned_probabilities`` broadcasts a few numbers per leaf, so it takes no larger forest.
+MOST_NODES = 10_000_000
+
+_NO_CHILD = -1
+
+
+class Limits(NamedTuple):
+    """A node is split only above ``max_depth``, and only if it holds ``min_split`` rows."""
+
+    max_depth: int
+    min_split: int
+
+
+def prune_small_nodes(
+    spark: SparkSession, forest: RandomForestClassificationModel, min_split: int
+) -> RandomForestClassificationModel:
+    """The forest in which every node with fewer than ``min_split`` rows is a leaf."""
+    saved, pruned = _save(spark, forest), staging_path(spark)
+    node, no_child = F.col("nodeData"), F.lit(_NO_CHILD)
+    as_leaf = node.withField("leftChild", no_child).withField("rightChild", no_child)
+    cut = F.when(node["rawCount"] < min_split, as_leaf).otherwise(node)
+    spark.read.parquet(f"{saved}/data").withColumn("nodeData", cut).write.parquet(f"{pruned}/data")
+    spark.read.parquet(f"{saved}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
+    spark.read.text(f"{saved}/metadata").write.text(f"{pruned}/metadata")
+    return RandomForestClassificationModel.load(pruned)
+
+
+def pruned_probabilities(
+    model: PipelineModel, df: DataFrame, keys: Sequence[str], limits: Sequence[Limits]
+) -> list[DataFrame]:
+    """``keys`` and the probability of class 1, as the model's forest gives it under each limit.
+
+    Every row walks down each tree once. ``keys`` must tell the rows apart.
+    """
+    *preprocessing, forest = model.stages
+    if forest.totalNumNodes > MOST_NODES:
+        raise ValueError(f"The forest has more than {MOST_NODES} nodes")
+    names = [f"_probability_{index}" for index in range(len(limits))]
+    nodes = df.sparkSession.read.parquet(f"{_save(df.sparkSession, forest)}/data")
+    votes = _leaf_votes(nodes, dict(zip(names, limits)))
+
+    locator = PipelineModel([*preprocessing, forest.copy().setLeafCol("_leaves")])
+    leaves = F.posexplode(vector_to_array(F.col("_leaves")).cast("array<int>"))
+    means = stage(
+        locator.transform(spread(df))
+        .select(*keys, leaves.alias("treeID", "leaf"))
+        .join(F.broadcast(stage(votes)), ["treeID", "leaf"])
+        .groupBy(*keys)
+        .agg(*[F.avg(name).alias(name) for name in names])
+    )
+    return [means.select(*keys, F.col(name).alias("probability")) for name in names]
+
+
+def _save(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
+    path = staging_path(spark)
+    forest.save(path)
+    return path
+
+
+def _leaf_votes(nodes: DataFrame, limits: dict[str, Limits]) -> DataFrame:
+    """treeID, leaf and, under each limit, the class-1 share where the way to that leaf ends."""
+    is_leaf = (F.col("leftChild") == _NO_CHILD).cast("int")
+    leaves_before = F.sum(is_leaf).over(Window.partitionBy("treeID").orderBy("id")) - is_leaf
+    described = nodes.select("treeID", "nodeData.*").select(
+        "treeID",
+        F.struct(
+            "id",
+            "rawCount",
+            F.array_remove(F.array("leftChild", "rightChild"), _NO_CHILD).alias("children"),
+            F.expr("impurityStats[1] / (impurityStats[0] + impurityStats[1]) AS share"),
+            leaves_before.cast("int").alias("first_leaf"),
+        ).alias("node"),
+    )
+    trees = described.groupBy("treeID").agg(F.sort_array(F.collect_list("node")).alias("tree"))
+    votes = trees.select("treeID", *[_votes(each).alias(name) for name, each in limits.items()])
+    by_leaf = votes.select("treeID", F.posexplode(F.arrays_zip(*limits)).alias("leaf", "votes"))
+    return by_leaf.select("treeID", "leaf", "votes.*")
+
+
+def _votes(limits: Limits) -> Column:
+    """One share for each leaf of the node array ``tree``, from left to right."""
+    tree = F.col("tree")
+
+    def descend(node: Column) -> Column:
+        splits = (F.size(node["children"]) > 0) & (node["rawCount"] >= limits.min_split)
+        below = F.transform(node["children"], lambda child: tree[child])
+        return F.when(splits, below).otherwise(F.array(node))
+
+    def repeat_for_leaves(ends: Column) -> Column:
+        def votes(end: Column, index: Column) -> Column:
+            all_leaves = F.element_at(tree, -1)["first_leaf"] + 1
+            next_leaf = F.coalesce(F.get(ends, index + 1)["first_leaf"], all_leaves)
+            return F.array_repeat(end["share"], next_leaf - end["first_leaf"])
+
+        return F.flatten(F.transform(ends, votes))
+
+    return F.aggregate(
+        F.array_repeat(F.lit(0), limits.max_depth),
+        F.slice(tree, 1, 1),
+        lambda ends, _: F.flatten(F.transform(ends, descend)),
+        repeat_for_leaves,
+    )

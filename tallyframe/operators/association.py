@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import clamp
 from tallyframe.plans.joins import join_on
-from tallyframe.plans.reshaping import melt_levels, mirror_pairs, unless_grouped_add_null_row
+from tallyframe.plans.reshaping import (
+    melt_levels,
+    mirror_pairs,
+    text_array,
+    unless_grouped_add_null_row,
+)
 
 Pair = tuple[str, str]
 
@@ -67,44 +72,29 @@ def ranking_from_pairs(tables: DataFrame, cols: Sequence[str]) -> DataFrame:
     listed = F.array_position(F.lit(list(cols)), F.col("column_a"))
     place = F.row_number().over(Window.partitionBy("column_b").orderBy(strength, listed))
     return tables.select(
-        F.col("column_a").alias("column_name"), "n", "chi2", "v", place.cast("long").alias("place")
+        F.col("column_a").alias("column_name"),
+        "n",
+        _chi2_where_v_is_defined(),
+        "v",
+        place.cast("long").alias("place"),
     )
 
 
 def pair_associations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """Any number of contingency tables from one scan.
 
-    The columns are ``by``, column_a, column_b, n, levels_a, levels_b, chi2, corrected and v.
+    The columns are ``by``, column_a, column_b, n, levels_a, levels_b, chi2, corrected and v. Pairs
+    that all end in the same boolean column take the shorter plan of ``label_associations``.
     """
-    table = [*by, "_pair"]
-    cells = _cell_counts(df, pairs, by)
-    count, total_a, total_b = F.col("_count"), F.col("_total_a"), F.col("_total_b")
-
-    totals_a = cells.groupBy(*table, "_level_a").agg(F.sum(count).alias("_total_a"))
-    share = count / total_a
-    by_level_b = (
-        join_on(cells, totals_a, [*table, "_level_a"])
-        .groupBy(*table, "_level_b")
-        .agg(
-            F.sum(count).alias("_total_b"),
-            F.sum(count * share).alias("_weighted"),
-            F.sum(share).alias("_shares"),
-            F.min(total_a).alias("_total_a"),
+    cols, targets = zip(*pairs)
+    if len(set(targets)) == 1 and dict(df.dtypes)[targets[0]] == "boolean":
+        tables = _label_tables(df, cols, targets[0], by).withColumns(
+            {"column_a": F.col("column_name"), "column_b": F.lit(targets[0])}
         )
-    )
-    names_a, names_b = (F.lit(list(side))[F.col("_pair")] for side in zip(*pairs))
-    tables = by_level_b.groupBy(*table).agg(
-        names_a.alias("column_a"),
-        names_b.alias("column_b"),
-        F.zeroifnull(F.sum(total_b)).alias("n"),
-        # The shares of each level of a add up to 1.
-        F.zeroifnull(F.round(F.sum("_shares"))).cast("long").alias("levels_a"),
-        F.count(total_b).alias("levels_b"),
-        (F.sum(F.col("_weighted") / total_b) - 1).alias("_contingency"),
-        F.min(total_a).alias("_smallest_a"),
-        F.min(total_b).alias("_smallest_b"),
-    )
-    return _with_statistics(tables).drop("_pair")
+    else:
+        tables = _general_tables(df, pairs, by)
+    statistics = ["n", "levels_a", "levels_b", "chi2", "corrected", "v"]
+    return tables.select(*by, "column_a", "column_b", *statistics)
 
 
 def label_associations(
@@ -115,8 +105,8 @@ def label_associations(
     Both classes fit into one row per level, which spares the join of ``pair_associations``.
     chi2 is null where v is.
     """
-    tables = _label_tables(unless_grouped_add_null_row(df, by), cols, label, by)
-    return tables.select(*by, "column_name", "n", "positive_count", "chi2", "v")
+    tables = _label_tables(df, cols, label, by)
+    return tables.select(*by, "column_name", "n", "positive_count", _chi2_where_v_is_defined(), "v")
 
 
 def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
@@ -133,22 +123,56 @@ def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFram
 
     gaps = df.select(label, *[F.col(name).isNull().alias(name) for name in cols])
     sides = [*side("missing", "true"), *side("present", "false")]
-    return _label_tables(unless_grouped_add_null_row(gaps), cols, label, (), sides).select(
-        "column_name", "missing_count", "present_count", "rate_missing", "rate_present", "chi2", "v"
+    return _label_tables(gaps, cols, label, (), sides).select(
+        *["column_name", "missing_count", "present_count", "rate_missing", "rate_present"],
+        _chi2_where_v_is_defined(),
+        "v",
+    )
+
+
+def _general_tables(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
+    table = [*by, "_pair"]
+    cells = _cell_counts(df, pairs, by)
+    count, total_a, total_b = F.col("_count"), F.col("_total_a"), F.col("_total_b")
+
+    totals_a = cells.groupBy(*table, "_level_a").agg(F.sum(count).alias("_total_a"))
+    share = count / total_a
+    by_level_b = (
+        join_on(cells, totals_a, [*table, "_level_a"])
+        .groupBy(*table, "_level_b")
+        .agg(
+            F.sum(count).alias("_total_b"),
+            F.sum(count * share).alias("_weighted"),
+            F.sum(share).alias("_shares"),
+            F.min(total_a).alias("_total_a"),
+        )
     )
+    names_a, names_b = (F.lit(list(side))[F.col("_pair")] for side in zip(*pairs))
+    tables = by_level_b.groupBy(*table).agg(
+        names_a.alias("column_a"),
+        names_b.alias("column_b"),
+        F.zeroifnull(F.sum(total_b)).alias("n"),
+        # The shares of each level of a add up to 1.
+        F.zeroifnull(F.round(F.sum("_shares"))).cast("long").alias("levels_a"),
+        F.count(total_b).alias("levels_b"),
+        (F.sum(F.col("_weighted") / total_b) - 1).alias("_contingency"),
+        F.min(total_a).alias("_smallest_a"),
+        F.min(total_b).alias("_smallest_b"),
+    )
+    return _with_statistics(tables)
 
 
 def _cell_counts(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
     """``by``, _pair (its index), _level_a, _level_b and _count, which is null if a level is."""
     names = list(dict.fromkeys(itertools.chain(*pairs)))
     rows = df.select(*by, *[F.col(name).alias(f"_{i}") for i, name in enumerate(names)])
-    if len(pairs) > 1:
+    if len(pairs) > len(names):
         # Categories repeat a lot, so equal rows are merged before each is copied to every pair.
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
     else:
         rows = rows.withColumn("_rows", F.lit(1))
 
-    levels = F.array(*[F.col(f"_{i}").cast("string") for i in range(len(names))])
+    levels = text_array([f"_{i}" for i in range(len(names))])
     positions = [F.lit([names.index(name) for name in side]) for side in zip(*pairs)]
     a, b = (F.col("_levels")[side[F.col("_pair")]] for side in positions)
     complete = F.col("_level_a").isNotNull() & F.col("_level_b").isNotNull()
@@ -166,11 +190,11 @@ def _label_tables(
     df: DataFrame, cols: Sequence[str], label: str, by: Sequence[str], extra: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per table of a column against the label, with ``extra`` aggregates of its levels."""
-    counted = F.when(F.col("level").isNotNull(), F.col(label))
-    levels = (
-        melt_levels(df, cols, [*by, label])
-        .groupBy(*by, "column_name", "level")
-        .agg(F.nullifzero(F.count(counted)).alias("_rows"), F.sum(counted).alias("_positives"))
+    counted = F.when(F.col("level").isNotNull(), F.col(label).cast("int"))
+    levels = melt_levels(unless_grouped_add_null_row(df, by), cols, [*by, label]).aggregate(
+        [*by, "level"],
+        F.nullifzero(F.count(counted)).alias("_rows"),
+        F.sum(counted).alias("_positives"),
     )
     rows, positives = F.col("_rows"), F.col("_positives")
     classes = [positives, rows - positives]
@@ -186,7 +210,11 @@ def _label_tables(
         F.least(*sizes).alias("_smallest_b"),
         *extra,
     )
-    return _with_statistics(tables).withColumn("chi2", F.when(F.isnotnull("v"), F.col("chi2")))
+    return _with_statistics(tables)
+
+
+def _chi2_where_v_is_defined() -> Column:
+    return F.expr("if(v IS NULL, NULL, chi2) AS chi2")
 
 
 def _with_statistics(tables: DataFrame) -> DataFrame:
@@ -204,8 +232,5 @@ def _with_statistics(tables: DataFrame) -> DataFrame:
 
     chi2 = F.when(two_by_two, yates).when(fewest_levels > 1, plain).when(n > 0, 0.0)
     v = F.when(fewest_levels > 1, F.sqrt(F.col("chi2") / (n * (fewest_levels - 1))))
-    return (
-        tables.withColumns({"chi2": chi2, "corrected": two_by_two})
-        .withColumn("v", clamp(v, 0.0, 1.0))
-        .drop("_contingency", "_smallest_a", "_smallest_b")
-    )
+    tested = tables.withColumns({"chi2": chi2, "corrected": two_by_two})
+    return tested.withColumn("v", clamp(v, 0.0, 1.0))

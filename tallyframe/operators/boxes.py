@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.cleaning import drop_missing
-from tallyframe.operators.quantiles import distributions, quartile_columns
+from tallyframe.operators.quantiles import quartile_columns, tally
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.staging import stage
 
@@ -22,36 +22,38 @@ def box_summary(
     A whisker ends at the outermost value within its fence, but never inside the box. With
     ``accuracy`` the quartiles are approximate, and the rest is exact for those quartiles.
     """
-    value, lower, upper = F.col(col).cast("double"), F.col("_lower"), F.col("_upper")
-    fenced = _with_fences(df.select(*by, col), by, col, accuracy)
-    return fenced.groupBy(*by).agg(
-        F.count("*").alias("value_count"),
-        *[F.max(name).alias(name) for name in ("q1", "median", "q3")],
-        F.least(F.min(F.when(value >= lower, value)), F.max("q1")).alias("whisker_low"),
-        F.greatest(F.max(F.when(value <= upper, value)), F.max("q3")).alias("whisker_high"),
-        F.count_if(~value.between(lower, upper)).alias("outlier_count"),
-    )
+    boxes, values = tally(drop_missing(df, [col]), [col], 4, by, accuracy)
+    figures = [
+        "sum(copies) AS value_count",
+        "max(q1) AS q1",
+        "max(median) AS median",
+        "max(q3) AS q3",
+        "least(min(value) FILTER (WHERE value >= _lower), max(q1)) AS whisker_low",
+        "greatest(max(value) FILTER (WHERE value <= _upper), max(q3)) AS whisker_high",
+        "sum(if(value < _lower OR value > _upper, copies, 0)) AS outlier_count",
+    ]
+    return lookup_join(values, _fences(boxes, by), by).groupBy(*by).agg(*map(F.expr, figures))
 
 
 def outlier_rows(
     df: DataFrame, by: Sequence[str], col: str, accuracy: int | None = None
 ) -> DataFrame:
     """The rows strictly outside their group's fences, with side ('low' or 'high') and fence."""
+    rows = drop_missing(df, [col])
+    fences = _fences(tally(rows, [col], 4, by, accuracy).distributions, by)
     value, lower, upper = F.col(col), F.col("_lower"), F.col("_upper")
-    outliers = _with_fences(df, by, col, accuracy).filter(~value.between(lower, upper))
-    return outliers.select(
+    fenced = lookup_join(rows, fences.select(*by, lower, upper), by)
+    return fenced.filter(~value.between(lower, upper)).select(
         *df.columns,
         F.when(value < lower, "low").otherwise("high").alias("side"),
         F.when(value < lower, lower).otherwise(upper).alias("fence"),
     )
 
 
-def _with_fences(df: DataFrame, by: Sequence[str], col: str, accuracy: int | None) -> DataFrame:
+def _fences(distributions: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         raise ValueError("A box plot needs at least one grouping column")
-    rows = drop_missing(df, [col])
-    boxes = distributions(rows, [col], 4, by, accuracy).select(*by, *quartile_columns())
     q1, q3 = F.col("q1"), F.col("q3")
     reach = FENCE_DISTANCE * (q3 - q1)
-    fences = boxes.withColumns({"_lower": q1 - reach, "_upper": q3 + reach})
-    return lookup_join(rows, stage(fences), by)
+    boxes = distributions.select(*by, *quartile_columns())
+    return stage(boxes.withColumns({"_lower": q1 - reach, "_upper": q3 + reach}))

@@ -40,7 +40,7 @@ def clean_strings(
     """Trim ``cols`` (by default every text column) and turn missing-value markers into null."""
     if cols is None:
         cols = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
-    return df.withColumns({name: clean_text(F.col(name), null_tokens) for name in cols})
+    return df.withColumns({name: clean_text(name, null_tokens) for name in cols})
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def flag_equals(df: DataFrame, col: str, positive: Any, output: str = "flag") ->
 
 def label_text(col: str) -> Column:
     """A class label without its padding and trailing dots; null if it is missing."""
-    return F.rtrim(clean_text(F.col(col)), F.lit("."))
+    return F.rtrim(clean_text(col), F.lit("."))
 
 
 def encode_label(

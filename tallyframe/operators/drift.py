@@ -17,11 +17,10 @@ def unseen_levels(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataF
     """
     return (
         melt_levels(_stacked(train, df, cols), cols, ["_new"])
-        .groupBy("column_name", "level")
-        .agg(F.count("level").alias("row_count"), F.min("_new").alias("_new"))
+        .aggregate(["level"], F.count("level").alias("row_count"), F.min("_new").alias("_new"))
         .filter((F.col("_new") == 1) & (F.col("row_count") > 0))
         .withColumn("share", F.col("row_count") / df.agg(F.count("*")).scalar())
-        .drop("_new")
+        .select("column_name", "level", "row_count", "share")
     )
 
 

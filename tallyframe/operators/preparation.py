@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import as_measure
 from tallyframe.functions.text import look_up
 from tallyframe.operators.profiling import level_counts
-from tallyframe.operators.quantiles import distributions
+from tallyframe.operators.quantiles import count_values, exact_distributions, tally
 from tallyframe.operators.splitting import FOLDS, MOST_CLASSES
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_place
@@ -58,13 +58,13 @@ def fit_medians(
     train: DataFrame, cols: Sequence[str], accuracy: int | None = None
 ) -> dict[str, float | None]:
     """The median of each column: exact, or approximate with ``accuracy``."""
-    halves = distributions(train, cols, 2, accuracy=accuracy)
+    halves = tally(train, cols, 2, accuracy=accuracy).distributions
     return dict(halves.select("column_name", F.col("edges")[1]).collect())
 
 
 def fit_scalings(train: DataFrame, cols: Sequence[str]) -> dict[str, Scaling]:
     """The ``Scaling`` of each column that has a value, in the order of ``cols``."""
-    rows = {row.column_name: row for row in distributions(train, cols, 2).collect()}
+    rows = {row.column_name: row for row in tally(train, cols, 2).distributions.collect()}
     return {name: Scaling.from_distribution(rows[name]) for name in cols if rows[name].value_count}
 
 
@@ -106,8 +106,8 @@ def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str], key: str) -> D
     seen = level_counts(train, cols).drop("row_count")
     levels = stage(with_place(seen, ["column_name"], ["level"]))
     widths = dict.fromkeys(cols, 0) | dict(levels.groupBy("column_name").count().collect())
-    encoded = lookup_join(melt_levels(df, cols, [key]), levels, ["column_name", "level"], "left")
-    return encoded.select(
+    values = melt_levels(df, cols, [key]).named()
+    return lookup_join(values, levels, ["column_name", "level"], "left").select(
         key,
         "column_name",
         look_up(F.col("column_name"), widths).alias("width"),
@@ -120,8 +120,13 @@ def scale_out_of_fold(
 ) -> DataFrame:
     """Fill and scale each row by the ``Scaling`` of the other folds, all fitted in one scan."""
     others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col(fold))
-    lent = df.select(*cols, F.explode(others).alias("held_out"))
-    rows = distributions(lent, cols, 2, ["held_out"]).filter(F.col("value_count") > 0).collect()
+    counts = stage(
+        count_values(df, cols, [fold])
+        .withColumn("held_out", F.explode(others))
+        .groupBy("held_out", "column_name", "value")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    rows = exact_distributions(counts, 2, ["held_out"]).filter("value_count > 0").collect()
 
     scaled = dict.fromkeys(cols, F.lit(None).cast("double"))
     for row in rows:

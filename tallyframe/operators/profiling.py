@@ -34,9 +34,8 @@ def missing_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """column_name, level and row_count for every non-missing value, in no order."""
-    levels = melt_levels(df, cols).groupBy("column_name", "level")
-    # Counting the level and filtering afterwards keeps its expression out of a second operator.
-    return levels.agg(F.count("level").alias("row_count")).filter(F.col("row_count") > 0)
+    counts = melt_levels(df, cols).aggregate(["level"], F.count("*").alias("row_count"))
+    return counts.filter(F.isnotnull("level")).select("column_name", "level", "row_count")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -46,8 +45,9 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """``by``, column_name, value_count and mean."""
-    values = melt_numbers(df, cols, by).groupBy(*by, "column_name")
-    return values.agg(F.count("value").alias("value_count"), F.avg("value").alias("mean"))
+    return melt_numbers(df, cols, by).aggregate(
+        by, F.count("value").alias("value_count"), F.avg("value").alias("mean")
+    )
 
 
 def positive_rates(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -64,8 +64,10 @@ def rate_by_group(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
 
     Places count within the column from the lowest rate; ties go by level.
     """
-    rates = positive_rates(melt_levels(df, cols, [label]), ["column_name", "level"], label)
-    known = rates.filter(F.col("level").isNotNull()).drop("positive_count")
+    rates = melt_levels(df, cols, [label]).aggregate(
+        ["level"], F.count(label).alias("row_count"), F.avg(label).alias("rate")
+    )
+    known = rates.filter(F.isnotnull("level")).select("column_name", "level", "row_count", "rate")
     return with_place(known, ["column_name"], [F.asc_nulls_last("rate"), "level"])
 
 

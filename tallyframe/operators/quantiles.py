@@ -4,99 +4,128 @@ Spark's ``percentile`` holds all distinct values of a group in one task's memory
 are read off a table of value counts here instead, whose running sums are computed in parallel, so
 that neither a huge group nor a value that fills most of a column ends up in one task.
 
-Every operator takes ``accuracy``. If it is given, quantiles come from a one-pass sketch whose rank
-error is at most ``1 / accuracy``.
+Where ``accuracy`` is given, quantiles come from a one-pass sketch whose rank error is at most
+``1 / accuracy``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.plans.ordering import with_running_sums
-from tallyframe.plans.reshaping import melt_numbers, unless_grouped_add_null_row
+from tallyframe.plans.reshaping import Melted, melt_numbers, unless_grouped_add_null_row
+from tallyframe.plans.staging import stage
 
 # An accuracy that keeps a quantile within 0.02 percent of the rows from its exact place.
 SKETCH_ACCURACY = 5_000
 
 
-def distributions(
+class Tally(NamedTuple):
+    """The ``distributions`` of some columns, and their ``values`` for a second look.
+
+    ``values`` has the grouping columns, column_name, value, copies (the rows that hold this value)
+    and positives (the sum of their labels). For exact quantiles it is the stored table of value
+    counts, so that whiskers or bins need no second scan of the input.
+    """
+
+    distributions: DataFrame
+    values: DataFrame
+
+
+def tally(
     df: DataFrame,
     cols: Sequence[str],
     parts: int,
     by: Sequence[str] = (),
     accuracy: int | None = None,
-) -> DataFrame:
-    """One row per group and column, from a single scan.
+    label: str | None = None,
+) -> Tally:
+    """Summarise ``cols`` in one scan, with one row of ``distributions`` per group and column.
 
-    The columns are ``by``, column_name, missing_count, value_count, mean, squares (the summed
+    Its columns are ``by``, column_name, missing_count, value_count, mean, squares (the summed
     squared deviations) and edges: the ``parts + 1`` linearly interpolated quantiles that cut the
     values into equal parts, from the minimum to the maximum.
     """
     if parts < 1:
         raise ValueError("parts must be at least 1")
-    counted = unless_grouped_add_null_row(df.withColumn("_row", F.lit(1)), by)
-    values = melt_numbers(counted, cols, [*by, "_row"])
-    keys = [*by, "column_name"]
     if accuracy is None:
-        return _from_value_counts(values, keys, parts)
-    return _from_sketch(values, keys, parts, accuracy)
-
-
-def quartile_columns() -> list[Column]:
-    """q1, median and q3 from a row of ``distributions`` with four parts."""
-    return [F.col("edges")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"), 1)]
+        counts = stage(count_values(df, cols, by, label))
+        return Tally(exact_distributions(counts, parts, by), counts)
+    values = _melt_values(df, cols, by, label)
+    return Tally(_sketched_distributions(values, parts, by, accuracy), values.named())
 
 
 def describe_numeric(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int | None = None
 ) -> DataFrame:
     """``by``, column_name, value_count, mean, std (of a sample), q1, median and q3."""
-    n = F.col("value_count")
-    std = F.when(n > 1, F.sqrt(F.col("squares") / (n - 1)))
-    return distributions(df, cols, 4, by, accuracy).select(
-        *by, "column_name", n, "mean", std.alias("std"), *quartile_columns()
+    std = F.expr("if(value_count > 1, sqrt(squares / (value_count - 1)), NULL) AS std")
+    return tally(df, cols, 4, by, accuracy).distributions.select(
+        *by, "column_name", "value_count", "mean", std, *quartile_columns()
     )
 
 
-def _from_value_counts(values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    value = F.col("value")
-    counts = values.groupBy(*keys, value).agg(
-        F.count("_row").alias("rows"),
-        F.count(value).alias("copies"),
-        (F.count(value) * value).alias("amount"),
-    )
-    ranked = with_running_sums(counts, keys, [value], ["copies", "amount"])
-    mean = F.try_divide("amount_total", "copies_total")
-    return ranked.groupBy(*keys).agg(
-        F.sum(F.col("rows") - F.col("copies")).alias("missing_count"),
-        F.sum("copies").alias("value_count"),
-        F.max(mean).alias("mean"),
-        F.sum(F.col("copies") * F.pow(value - mean, 2)).alias("squares"),
-        F.array(*[_exact_quantile(step, parts) for step in range(parts + 1)]).alias("edges"),
+def quartile_columns() -> list[Column]:
+    """q1, median and q3 from a distribution with four parts."""
+    return [F.expr(f"edges[{i}] AS {name}") for i, name in enumerate(("q1", "median", "q3"), 1)]
+
+
+def count_values(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), label: str | None = None
+) -> DataFrame:
+    """The ``values`` of a ``Tally`` with one row per distinct value, null included."""
+    sums = [F.sum(name).alias(name) for name in ("copies", "positives")[: 2 if label else 1]]
+    return _melt_values(df, cols, by, label).aggregate([*by, "value"], *sums)
+
+
+def exact_distributions(stored: DataFrame, parts: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``distributions`` of a ``Tally``, from stored ``count_values``."""
+    keys = [*by, "column_name"]
+    measures = {"count": F.expr("if(value IS NULL, 0, copies)"), "sum": F.expr("copies * value")}
+    mean = "try_divide(sum_total, count_total)"
+    return (
+        with_running_sums(stored, keys, ["value"], measures)
+        .groupBy(*keys)
+        .agg(
+            F.expr("zeroifnull(sum(if(value IS NULL, copies, 0))) AS missing_count"),
+            F.expr("max(count_total) AS value_count"),
+            F.expr(f"max({mean}) AS mean"),
+            F.expr(f"sum(copies * (value - {mean}) * (value - {mean})) AS squares"),
+            F.array(*[_exact_quantile(step, parts) for step in range(parts + 1)]).alias("edges"),
+        )
     )
 
 
+def _melt_values(df: DataFrame, cols: Sequence[str], by: Sequence[str], label: str | None) -> Melted:
+    counts = {"copies": F.lit(1)} | ({"positives": F.col(label)} if label else {})
+    return melt_numbers(unless_grouped_add_null_row(df.withColumns(counts), by), cols, [*by, *counts])
+
+
 def _exact_quantile(step: int, parts: int) -> Column:
     """The aggregate for quantile ``step / parts``, whose position is found in whole numbers.
 
     In floating point, 0.7 * 90 falls just short of 63 and would move a value into the wrong bin.
     """
-    position = f"(copies_total - 1) * {step} div {parts}"
-    below = f"max(if(copies_before <= {position}, value, null))"
-    above = f"max(if(copies_before <= {position} + 1, value, null))"
-    remainder = f"((sum(copies) - 1) * {step} % {parts})"
+    scaled_position = f"(count_total - 1) * {step}"
+    below = f"max(if(count_before * {parts} <= {scaled_position}, value, NULL))"
+    above = f"max(if((count_before - 1) * {parts} <= {scaled_position}, value, NULL))"
+    remainder = f"((max(count_total) - 1) * {step} % {parts})"
     between = f"{below} + ({above} - {below}) * {remainder} / {parts}"
-    return F.expr(f"if({remainder} = 0 or {above} = {below}, {below}, {between})")
+    return F.expr(f"if({remainder} = 0 OR {above} = {below}, {below}, {between})")
 
 
-def _from_sketch(values: DataFrame, keys: Sequence[str], parts: int, accuracy: int) -> DataFrame:
+def _sketched_distributions(
+    values: Melted, parts: int, by: Sequence[str], accuracy: int
+) -> DataFrame:
     sketch = F.percentile_approx("value", [step / parts for step in range(parts + 1)], accuracy)
     inner = [sketch[step] for step in range(1, parts)]
-    return values.groupBy(*keys).agg(
-        (F.count("_row") - F.count("value")).alias("missing_count"),
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        (F.var_pop("value") * F.count("value")).alias("squares"),
+    return values.aggregate(
+        by,
+        F.expr("count(copies) - count(value) AS missing_count"),
+        F.expr("count(value) AS value_count"),
+        F.expr("avg(value) AS mean"),
+        F.expr("var_pop(value) * count(value) AS squares"),
         F.array(F.min("value"), *inner, F.max("value")).alias("edges"),
     )

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_decimal
-from tallyframe.functions.text import look_up, null_if_blank
-from tallyframe.plans.reshaping import fan_out
+from tallyframe.functions.text import is_filled, look_up
+from tallyframe.plans.reshaping import fan_out, with_evaluated
 
 # The codes under which failures are reported.
 VALUE_ERROR = "value_error"
@@ -26,10 +26,10 @@ class FieldRule(Protocol):
     name: str
 
     def value(self) -> Column:
-        """The typed value of a field that passes."""
+        """The field's typed value, or null if its text holds none."""
 
-    def failure(self) -> Column:
-        """The code of the first check that the field fails, or null."""
+    def failure(self, value: Column) -> Column:
+        """The code of the first check that the typed ``value`` fails, or null."""
 
     def messages(self) -> dict[str, str]:
         """An explanation for each failure code."""
@@ -43,11 +43,10 @@ class Text:
     required: bool = True
 
     def value(self) -> Column:
-        return F.col(self.name) if self.required else null_if_blank(F.col(self.name))
+        return F.when(is_filled(self.name), F.col(self.name))
 
-    def failure(self) -> Column:
-        blank = null_if_blank(F.col(self.name)).isNull()
-        return F.when(F.lit(self.required) & blank, VALUE_ERROR)
+    def failure(self, value: Column) -> Column:
+        return F.when(F.lit(self.required) & value.isNull(), VALUE_ERROR)
 
     def messages(self) -> dict[str, str]:
         return {VALUE_ERROR: f"{self.name} must not be blank"}
@@ -61,12 +60,10 @@ class Number:
     greater_than: float = float("-inf")
 
     def value(self) -> Column:
-        return parse_decimal(F.col(self.name))
+        return parse_decimal(self.name)
 
-    def failure(self) -> Column:
-        # The comparison has three outcomes; telling them apart by its text parses the field once.
-        exceeds = F.coalesce((self.value() > self.greater_than).cast("string"), F.lit("null"))
-        return look_up(exceeds, {"null": FLOAT_PARSING, "false": GREATER_THAN})
+    def failure(self, value: Column) -> Column:
+        return F.when(value.isNull(), FLOAT_PARSING).when(value <= self.greater_than, GREATER_THAN)
 
     def messages(self) -> dict[str, str]:
         return {
@@ -75,20 +72,16 @@ class Number:
         }
 
 
-def is_valid(rules: Sequence[FieldRule]) -> Column:
-    """Whether the row passes every rule; never null."""
-    return F.coalesce(*[rule.failure() for rule in rules]).isNull()
-
-
 def valid_records(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The rows that pass every rule, with their ruled fields typed and the others unchanged."""
-    return df.filter(is_valid(rules)).withColumns({rule.name: rule.value() for rule in rules})
+    passed = _checked(df, rules).filter(~F.col("_failed"))
+    return passed.withColumns({rule.name: _value(rule) for rule in rules}).select(*df.columns)
 
 
 def invalid_records(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The other rows as they came, with ``errors``: each failure as 'field:code', joined by ';'."""
-    failures = [F.concat(F.lit(f"{rule.name}:"), rule.failure()) for rule in rules]
-    return df.filter(~is_valid(rules)).withColumn("errors", F.concat_ws(";", *failures))
+    errors = F.concat_ws(";", *[F.concat(F.lit(f"{rule.name}:"), _failure(rule)) for rule in rules])
+    return _checked(df, rules).filter("_failed").select(*df.columns, errors.alias("errors"))
 
 
 def rejected_records(df: DataFrame, rules: Sequence[FieldRule], keys: Sequence[str]) -> DataFrame:
@@ -96,13 +89,13 @@ def rejected_records(df: DataFrame, rules: Sequence[FieldRule], keys: Sequence[s
     findings = fan_out(
         {
             "field_name": rule.name,
-            "rule": rule.failure(),
+            "rule": _failure(rule),
             "input_value": F.col(rule.name),
-            "message": look_up(rule.failure(), rule.messages()),
+            "message": look_up(_failure(rule), rule.messages()),
         }
         for rule in rules
     )
-    return df.filter(~is_valid(rules)).select(*keys, findings).filter(F.col("rule").isNotNull())
+    return _checked(df, rules).filter("_failed").select(*keys, findings).filter(F.isnotnull("rule"))
 
 
 def failure_rates(df: DataFrame, rules: Sequence[FieldRule], by: Sequence[str] = ()) -> DataFrame:
@@ -110,19 +103,33 @@ def failure_rates(df: DataFrame, rules: Sequence[FieldRule], by: Sequence[str] =
 
     The rate is over all rows of the group. Checks that never fail there are left out.
     """
-    checks = [(rule.name, code) for rule in rules for code in rule.messages()]
-    codes = df.select(*by, *[rule.failure().alias(f"_code_{rule.name}") for rule in rules])
-    counted = codes.groupBy(*by).agg(
-        F.count("*").alias("_rows"),
-        F.array(*[F.count_if(F.col(f"_code_{name}") == code) for name, code in checks]).alias("_n"),
-    )
+    checks = [(rule, code) for rule in rules for code in rule.messages()]
+    counts = F.array(*[F.count_if(_failure(rule) == code) for rule, code in checks])
     findings = fan_out(
-        {"field_name": name, "rule": code, "failure_count": F.col("_n")[index]}
-        for index, (name, code) in enumerate(checks)
+        {"field_name": rule.name, "rule": code, "failure_count": F.get("_counts", index)}
+        for index, (rule, code) in enumerate(checks)
     )
     return (
-        counted.select(*by, "_rows", findings)
-        .filter(F.col("failure_count") > 0)
-        .withColumn("failure_rate", F.col("failure_count") / F.col("_rows"))
+        _checked(df, rules)
+        .groupBy(*by)
+        .agg(F.count("*").alias("_rows"), counts.alias("_counts"))
+        .select(*by, "_rows", findings)
+        .filter("failure_count > 0")
+        .withColumn("failure_rate", F.expr("failure_count / _rows"))
         .drop("_rows")
     )
+
+
+def _checked(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
+    """Add each field's typed value, and _failed."""
+    values = {f"_typed_{rule.name}": rule.value() for rule in rules}
+    failed = F.coalesce(*map(_failure, rules)).isNotNull()
+    return with_evaluated(df, values).withColumn("_failed", failed)
+
+
+def _value(rule: FieldRule) -> Column:
+    return F.col(f"_typed_{rule.name}")
+
+
+def _failure(rule: FieldRule) -> Column:
+    return rule.failure(_value(rule))

@@ -5,7 +5,7 @@ for a table that was measured and found small. A larger one is cut into ranges o
 each range is summed on its own and then shifted by the totals of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,66 +13,73 @@ from pyspark.sql import functions as F
 from tallyframe.plans.joins import join_on
 from tallyframe.plans.staging import is_small, stage
 
+Order = Sequence[Column | str]
+Measures = Mapping[str, Column]
+
 
 def with_running_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
+    stored: DataFrame, by: Sequence[str], order: Order, measures: Measures
 ) -> DataFrame:
-    """Add two columns for each measure ``m``.
+    """Add two columns for each measure ``m`` to a stored table.
 
     ``m_before`` sums it over the earlier rows of the group and ``m_total`` over all of them.
     ``order`` must tell the rows of a group apart, so aggregate equal rows first.
     """
-    stored = stage(df)
     if is_small(stored):
         return _window_sums(stored, by, order, measures)
     return _ranged_sums(stored, by, order, measures)
 
 
-def with_place(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "place"
-) -> DataFrame:
+def with_place(df: DataFrame, by: Sequence[str], order: Order, name: str = "place") -> DataFrame:
     """Number the rows of each group from 1 in the given order."""
-    counted = with_running_sums(df.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
+    counted = with_running_sums(stage(df), by, order, {"_rows": F.lit(1)})
     return counted.select(*df.columns, (F.col("_rows_before") + 1).alias(name))
 
 
-def _window_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
-) -> DataFrame:
+def _window_sums(df: DataFrame, by: Sequence[str], order: Order, measures: Measures) -> DataFrame:
     ordered = Window.partitionBy(*by).orderBy(*order)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.select(
-        "*",
-        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in measures],
-        *[F.zeroifnull(F.sum(name).over(whole)).alias(f"{name}_total") for name in measures],
+    frames = {
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return df.withColumns(
+        {
+            f"{name}_{kind}": F.zeroifnull(F.sum(measure).over(frame))
+            for name, measure in measures.items()
+            for kind, frame in frames.items()
+        }
     )
 
 
-def _ranged_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
-) -> DataFrame:
+def _ranged_sums(df: DataFrame, by: Sequence[str], order: Order, measures: Measures) -> DataFrame:
     # Range bounds come from a sample, so they are fixed in storage before being read twice.
     ranged = stage(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
-    piece_sums = ranged.groupBy(*piece).agg(
-        F.lit(1).alias("_pieces"), *[F.zeroifnull(F.sum(name)).alias(name) for name in measures]
+    shifts = _shifts_between_ranges(ranged, by, measures)
+    sums = [f"{name}_{kind}" for name in measures for kind in ("before", "total")]
+    local = _window_sums(ranged, piece, order, measures)
+    return join_on(local, F.broadcast(shifts), piece, "left").select(
+        *df.columns, *[(F.col(name) + F.zeroifnull(f"{name}_shift")).alias(name) for name in sums]
     )
 
-    # Only a range's first and last group can continue elsewhere: at most two rows per range.
-    shifts = (
-        _window_sums(piece_sums, by, ["_range"], ["_pieces", *measures])
-        .filter(F.col("_pieces_total") > 1)
+
+def _shifts_between_ranges(ranged: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+    """What a group holds in earlier ranges and in all other ranges, where it spans several.
+
+    Only the first and the last group of a range can continue elsewhere, so there are at most two
+    rows per partition.
+    """
+    pieces = ranged.groupBy(*by, "_range").agg(
+        *[F.zeroifnull(F.sum(measure)).alias(name) for name, measure in measures.items()]
+    )
+    piece_sums = {"_pieces": F.lit(1)} | {name: F.col(name) for name in measures}
+    return (
+        _window_sums(pieces, by, ["_range"], piece_sums)
+        .filter("_pieces_total > 1")
         .select(
-            *piece,
-            F.struct(
-                *[f"{name}_before" for name in measures],
-                *[(F.col(f"{name}_total") - F.col(name)).alias(f"{name}_total") for name in measures],
-            ).alias("_shift"),
+            *by,
+            "_range",
+            *[F.expr(f"{name}_before AS {name}_before_shift") for name in measures],
+            *[F.expr(f"{name}_total - {name} AS {name}_total_shift") for name in measures],
         )
     )
-    sums = [f"{name}_{kind}" for kind in ("before", "total") for name in measures]
-    local = _window_sums(ranged, piece, order, measures)
-    return join_on(local, F.broadcast(shifts), piece, "left").select(
-        *df.columns, *[(F.col(name) + F.zeroifnull(f"_shift.{name}")).alias(name) for name in sums]
-    )

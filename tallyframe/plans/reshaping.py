@@ -1,30 +1,54 @@
 """Long tables, which let one scan and one aggregate serve any number of columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import as_measure
+from tallyframe.functions.sql_text import identifier
 
 
-def melt(
-    df: DataFrame, values: Mapping[str, Column], keep: Sequence[str], value_name: str
-) -> DataFrame:
-    """One row per input row and entry of ``values``: ``keep``, column_name and the value."""
-    named = [value.alias(name) for name, value in values.items()]
-    return df.unpivot(list(keep), named, "column_name", value_name)
+@dataclass(frozen=True)
+class Melted:
+    """A table with one row per input row and melted column.
+
+    The column is known by its position, ``_column``, which groups about twice as fast as a name.
+    """
+
+    rows: DataFrame
+    names: Sequence[str]
+
+    def aggregate(self, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """``keys``, column_name and the aggregates of each such group."""
+        return self._with_names(self.rows.groupBy(*keys, "_column").agg(*aggregates))
+
+    def named(self) -> DataFrame:
+        """The rows, with column_name in place of the position."""
+        return self._with_names(self.rows)
+
+    def _with_names(self, df: DataFrame) -> DataFrame:
+        name = F.get(F.lit(list(self.names)), "_column").alias("column_name")
+        return df.select(*[name if column == "_column" else column for column in df.columns])
+
+
+def melt_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
+    """Melt numeric columns into a double named value, next to the ``keep`` columns."""
+    values = F.posexplode(F.array(*map(as_measure, cols))).alias("_column", "value")
+    return Melted(df.select(*keep, values), cols)
 
 
-def melt_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Melt numeric columns into a double named value."""
-    return melt(df, {name: as_measure(name) for name in cols}, keep, "value")
+def melt_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
+    """Melt categorical columns into text named level, next to the ``keep`` columns."""
+    levels = F.posexplode(text_array(cols)).alias("_column", "level")
+    return Melted(df.select(*keep, levels), cols)
 
 
-def melt_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Melt categorical columns into text named level."""
-    return melt(df, {name: F.col(name).cast("string") for name in cols}, keep, "level")
+def text_array(cols: Sequence[str]) -> Column:
+    """The values of columns of any type as one array of text."""
+    return F.array(*[F.expr(f"CAST({identifier(name)} AS STRING)") for name in cols])
 
 
 def unless_grouped_add_null_row(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,12 +76,12 @@ def mirror_pairs(df: DataFrame) -> DataFrame:
     return df.select(*others, F.inline(F.array_distinct(orders))).select(*df.columns)
 
 
-def with_evaluated(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def with_evaluated(df: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row.
 
-    After ``withColumn``, Spark would copy the expression into every filter that uses it.
+    After ``withColumns``, Spark would copy their expressions into every filter that uses them.
     """
-    return df.select("*", F.explode(F.array(costly)).alias(name))
+    return df.select("*", fan_out([costly]))
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -41,12 +41,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyframe-{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession) -> str:
+    """An unused path in a folder of this application's own, which is removed when it ends."""
+    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet and return the stored rows. They last until the application ends."""
-    spark = df.sparkSession
-    path = f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    path = staging_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

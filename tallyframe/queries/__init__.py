@@ -4,3 +4,34 @@ Those that publish something also take ``output``. Without it they publish into
 ``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<function name>.sql`` does so in DuckDB's
 dialect, as an independent definition that the tests hold the function to.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyframe.errors import InputError
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        if not entry.ispkg and not entry.name.startswith("_"):
+            module = importlib.import_module(f"{__name__}.{entry.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[name] = function
+    return found
+
+
+def find(name: str) -> Query:
+    """The query ``name``; raises ``InputError`` with the known names if there is none."""
+    known = available()
+    if name not in known:
+        raise InputError(f"Unknown query {name}; choose from {', '.join(sorted(known))}")
+    return known[name]

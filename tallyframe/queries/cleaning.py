@@ -49,7 +49,7 @@ def cleaning_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     records = census.RECORDS.read(spark, data_dir)
     strict = census.labelled(records).select(
         F.lit("strict").alias("recipe"),
-        clean_text(F.col("workclass")).alias("workclass"),
+        clean_text("workclass").alias("workclass"),
         F.col("label").alias("high"),
     )
     lenient = census.clean_leniently(records).select(

@@ -29,8 +29,7 @@ def point_biserial_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sex_income_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square statistic for the independence of sex and income class."""
-    rows = census.clean_strictly(census.RECORDS.read(spark, data_dir), ["sex"])
-    return association.chi_square(rows, "sex", "label").withColumnsRenamed(
+    return association.chi_square(_classed(spark, data_dir), "sex", "is_high").withColumnsRenamed(
         {"levels_a": "sex_levels", "levels_b": "label_levels"}
     )
 
@@ -43,6 +42,9 @@ def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_association_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned categories by how strongly they go with the income class, the weakest first."""
+    return association.rank_associations(_classed(spark, data_dir), RANKED_COLUMNS, "is_high")
+
+
+def _classed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = census.clean_strictly(census.RECORDS.read(spark, data_dir))
-    ranking = association.rank_associations(rows, RANKED_COLUMNS, "label")
-    return ranking.withColumn("chi2", F.when(F.col("v").isNotNull(), F.col("chi2")))
+    return rows.withColumn("is_high", F.col("label") == 1)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.datasets import census, sales
 from tallyframe.datasets.audits import AUDITS
+from tallyframe.jobs.income_classifier import train_logistic
 from tallyframe.queries._outputs import output_folder
-from tallyframe.queries.classifiers import save_logistic_model
 from tallyframe.sources.releases import current_release, find_release
 from tallyframe.streaming import audits as audit_streams
 from tallyframe.streaming import census as census_streams
@@ -65,7 +65,7 @@ def stream_intake_scoring(
     output = output_folder(spark, output)
     model_dir = f"{output}/classifier"
     if not find_release(spark, model_dir):
-        save_logistic_model(spark, data_dir, model_dir)
+        train_logistic(census.RECORDS.read(spark, data_dir), model_dir)
     await_all(census_streams.start_scoring(census.INTAKE.stream(spark, data_dir), model_dir, output))
     return spark.read.parquet(f"{output}/{census_streams.PREDICTIONS}")
 

@@ -2,13 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Forests shuffle a small object per node and task, which Java serialization handles slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    # The JVM never compiles a longer method; Spark then splits the stage into smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression slows down wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(app_name: str = "tallyframe") -> SparkSession:
-    """Return the running session or start one; master and resources come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    """The active session, or a new one whose master and resources come from spark-submit."""
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

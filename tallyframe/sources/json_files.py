@@ -38,7 +38,7 @@ def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     # has to be read before the closing key is.
     body = F.regexp_replace("content", _PREAMBLE, "")
     wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = with_evaluated(files, "_file", F.from_json(wrapped, envelope, _STANDARD_JSON))
+    parsed = with_evaluated(files, {"_file": F.from_json(wrapped, envelope, _STANDARD_JSON)})
 
     items = F.get("_file.values", 0)
     well_formed = F.col("_file.closed") & F.col("_file.malformed").isNull()

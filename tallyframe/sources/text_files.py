@@ -33,6 +33,12 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The column file for every file at ``path``, even an empty one, which no scan would show."""
+    files = spark.read.text(require_input(spark, path)).inputFiles()
+    return spark.createDataFrame([(file,) for file in files], "file string")
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty UTF-8 file: file and content."""
     return _with_file(spark.read.text(require_input(spark, path), wholetext=True))

@@ -1,14 +1,22 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import random
 
+import hypothesis
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyframe.plans.joins import HOT_KEY_SETTING
 from tallyframe.plans.staging import SMALL_TABLE_SETTING
 from tests import awkward_data
-from tests.support import settings
+from tests.support import settings, table_of
+
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "Asia/Seoul")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -47,6 +56,33 @@ def empty_dir(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def people(spark):
+    """Rows with one dominant group, many ties, nulls, NaN and a label that can be learned."""
+    draw = random.Random(3)
+
+    def person(key):
+        score, colour = draw.gauss(0, 1), draw.choice(["red", "red", "green", "blue", None])
+        label = int(score + (colour == "green") + draw.gauss(0, 0.7) > 1)
+        group = draw.choice(["big", "big", "big", None, f"g{key % 40}"])
+        hours = draw.choice([40] * 6 + [None, draw.randrange(100), draw.randrange(30, 50)])
+        score = draw.choice([score] * 20 + [None, float("nan")])
+        return key, group, colour, draw.choice("ST"), score, hours, label
+
+    schema = "key long, group string, colour string, size string, score double, `hours-a week` long"
+    return table_of(spark, f"{schema}, label int", [person(key) for key in range(900)])
+
+
+@pytest.fixture(scope="session")
+def people_frame(people):
+    return pd.DataFrame(people.collect(), columns=people.columns)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the plans that are meant for tables too large to broadcast."""

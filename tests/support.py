@@ -1,28 +1,42 @@
-"""Helpers for comparing tables and for finding the queries."""
+"""Helpers for building and comparing tables."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyframe import queries
 from tallyframe.queries import sql
 from tests.awkward_data import TABLES
 
 P_VALUE_COLUMNS = {"p", "t_p", "r_p"}
 
 
-def query_named(name):
-    """The query function of that name."""
-    for module_info in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{module_info.name}")
-        found = getattr(module, name, None)
-        if inspect.isfunction(found) and found.__module__ == module.__name__:
-            return found
-    raise LookupError(name)
+def table_of(spark, ddl, rows):
+    """A DataFrame of tuples. Arrow hands them over without starting a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def column_of(spark, kind, values):
+    """A DataFrame with the single column x."""
+    return table_of(spark, f"x {kind}", [(value,) for value in values])
+
+
+def values_of(df, column):
+    """The values of one column or expression, in row order."""
+    return [row[0] for row in df.select(column).collect()]
+
+
+def write_files(folder, texts):
+    """Write UTF-8 files into a folder, exactly as given, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode("utf-8"))
+    return str(folder)
 
 
 def run_sql(data_dir, statement):
@@ -43,7 +57,7 @@ def assert_matches_sql(df, name, data_dir):
 def assert_rows(df, expected, tolerance=1e-9):
     """Assert that ``df`` holds the expected rows, in any order and up to floating-point error."""
     actual = sorted(map(tuple, df.collect()), key=_exact_fields_first)
-    expected = sorted(expected, key=_exact_fields_first)
+    expected = sorted((tuple(map(_plain, row)) for row in expected), key=_exact_fields_first)
     assert len(actual) == len(expected), f"{actual[:20]} != {expected[:20]}"
     floors = [1e-300 if name in P_VALUE_COLUMNS else tolerance for name in df.columns]
     for got, wanted in zip(actual, expected):
@@ -67,6 +81,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def _plain(value):
+    """A NumPy scalar as the Python value that Spark would return; NaN stands for null."""
+    value = value.item() if hasattr(value, "item") else value
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
 def _exact_fields_first(row):
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [(value is None, value if isinstance(value, float) else 0) for value in row]
