@@ -111,7 +111,8 @@ def train_logistic(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Fit and save the logistic income classifier on all labelled records."""
-    income_classifier.train_logistic(_read_census(spark, source, source_format, strict=True), output)
+    records = _read_census(spark, source, source_format, strict=True)
+    income_classifier.train_logistic(records, output)
 
 
 def score_intake(spark: SparkSession, source: str, model: str, output: str) -> None:

@@ -2,8 +2,8 @@
 
 There are two cleaning recipes, and they keep different rows.
 
-* The *strict* one feeds models. It trims text, treats '?' as missing, leaves gaps for imputation and
-  accepts only the two known income labels.
+* The *strict* one feeds models. It trims text, treats '?' as missing, leaves gaps for imputation
+  and accepts only the two known income labels.
 * The *lenient* one feeds reports. It leaves text as stored, drops rows without a country, keeps
   missing jobs as 'Unknown' and counts everything but an exact '>50K' as low income.
 """
@@ -124,6 +124,6 @@ def income_gap_tests(
 ) -> DataFrame:
     """Welch tests of high minus low earners, with the figures of each side named after it."""
     tests = welch_ttest(rows, cols, label, first=1, second=0, by=by)
-    return tests.withColumnsRenamed(
-        {"n_first": "n_high", "n_second": "n_low", "mean_first": "mean_high", "mean_second": "mean_low"}
-    )
+    high = {"n_first": "n_high", "mean_first": "mean_high"}
+    low = {"n_second": "n_low", "mean_second": "mean_low"}
+    return tests.withColumnsRenamed(high | low)

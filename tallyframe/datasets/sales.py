@@ -39,7 +39,9 @@ ENTRIES = Table(
 )
 CSV_LINES = Table(
     "sales_csv_lines",
-    schema_of(line_id=T.LongType(), file_id=T.LongType(), line_no=T.LongType(), line=T.StringType()),
+    schema_of(
+        line_id=T.LongType(), file_id=T.LongType(), line_no=T.LongType(), line=T.StringType()
+    ),
 )
 JSON_FILES = Table(
     "sales_json_files",

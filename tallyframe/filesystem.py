@@ -16,6 +16,10 @@ class Location:
         """Whether the path, or anything that it matches as a glob, exists."""
         return self._storage.exists(self._path) or bool(self._storage.globStatus(self._path))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file."""
+        return self._storage.isFile(self._path)
+
     def child_names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self._storage.exists(self._path):

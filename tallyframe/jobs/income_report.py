@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -9,7 +10,8 @@ from tallyframe.datasets import census
 from tallyframe.operators.cleaning import conform_columns
 from tallyframe.operators.profiling import rate_by_group
 from tallyframe.operators.reporting import SUMMARY_METRICS, analysis_report
-from tallyframe.sources.releases import new_release
+from tallyframe.plans.parallelism import side_by_side
+from tallyframe.sources.releases import new_release, publish
 
 # The figures of one section, by subject and metric.
 Section = Mapping[str, Mapping[str, float | None]]
@@ -21,10 +23,15 @@ def publish_report(records: DataFrame, output: str) -> DataFrame:
     Publishes ``figures``, which is returned, the same as ``report.md``, and ``education_rates``.
     """
     cleaned = census.clean_leniently(conform_columns(records, census.COLUMNS))
-    report = analysis_report(cleaned, census.MEASURES, "education", "high")
+    report, rates = side_by_side(
+        records.sparkSession,
+        [
+            partial(analysis_report, cleaned, census.MEASURES, "education", "high"),
+            partial(_education_rates, cleaned),
+        ],
+    )
     with new_release(records.sparkSession, output) as release:
-        release.write_table("education_rates", _education_rates(cleaned))
-        figures = release.write_table("figures", report)
+        figures = release.write_tables(figures=report, education_rates=rates)["figures"]
         release.write_document("report.md", render_markdown(figures.collect()))
     return figures
 
@@ -32,8 +39,7 @@ def publish_report(records: DataFrame, output: str) -> DataFrame:
 def publish_education_rates(records: DataFrame, output: str) -> DataFrame:
     """Publish and return only ``education_rates``: the high-income rates, lowest first."""
     rates = _education_rates(census.clean_leniently(records))
-    with new_release(records.sparkSession, output) as release:
-        return release.write_table("education_rates", rates)
+    return publish(output, education_rates=rates)["education_rates"]
 
 
 def render_markdown(figures: Iterable[Row]) -> str:

@@ -41,8 +41,10 @@ def add_months(records: DataFrame, output: str, before_month: str | None = None)
 
     dated = rows.withColumn(_MONTH, utc_month(collected_at))
     moments = pair_moments(dated, distinct_pairs(census.MEASURES), [_MONTH])
+    if previous:
+        moments = moments.unionByName(stored)
     with new_release(spark, output) as release:
-        moments = release.write_table("moments", moments.unionByName(stored) if previous else moments)
+        moments = release.write_table("moments", moments)
         history = correlations_from_moments(accumulate_moments(moments, _MONTH), [_MONTH])
         return release.write_table("history", history)
 

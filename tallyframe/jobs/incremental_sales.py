@@ -16,7 +16,7 @@ from tallyframe.jobs.sales_totals import TOTALS, sale_totals
 from tallyframe.operators.validation import invalid_records, valid_records
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.staging import stage
-from tallyframe.sources.releases import Release, find_release, new_release
+from tallyframe.sources.releases import Release, find_release, publish
 
 LOADED_FILES = "loaded_files"
 
@@ -48,7 +48,9 @@ def add_folder(spark: SparkSession, folder: str, output: str, files_per_run: int
 
 
 def _not_loaded(files: DataFrame, previous: Release | None) -> DataFrame:
-    return files.join(previous.read_table(LOADED_FILES), "file_id", "left_anti") if previous else files
+    if previous is None:
+        return files
+    return files.join(previous.read_table(LOADED_FILES), "file_id", "left_anti")
 
 
 def _merge(lines: DataFrame, files: DataFrame, previous: Release | None, output: str) -> DataFrame:
@@ -59,7 +61,5 @@ def _merge(lines: DataFrame, files: DataFrame, previous: Release | None, output:
         both = totals.unionByName(previous.read_table(TOTALS)).groupBy(*_KEYS)
         totals = both.agg(*[F.sum(name).alias(name) for name in ("sale_count", "total")])
 
-    with new_release(lines.sparkSession, output) as release:
-        release.write_table(LOADED_FILES, files)
-        release.write_table("quarantine", invalid_records(entries, sales.RULES))
-        return release.write_table(TOTALS, totals)
+    invalid = invalid_records(entries, sales.RULES)
+    return publish(output, totals=totals, loaded_files=files, quarantine=invalid)[TOTALS]

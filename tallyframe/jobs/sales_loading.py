@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyframe.datasets import sales
 from tallyframe.plans.staging import cached
 from tallyframe.sources.json_files import explode_records, parse_record_arrays, unreadable_files
-from tallyframe.sources.releases import new_release
+from tallyframe.sources.releases import publish
 
 
 def load_json_files(files: DataFrame, output: str, key: str = "file") -> DataFrame:
@@ -14,6 +14,6 @@ def load_json_files(files: DataFrame, output: str, key: str = "file") -> DataFra
     Each record carries its file's ``key`` and its position in that file.
     """
     parsed = parse_record_arrays(files, sales.JSON_RECORD_SCHEMA)
-    with cached(parsed), new_release(files.sparkSession, output) as release:
-        release.write_table("quarantine", unreadable_files(parsed))
-        return release.write_table("records", explode_records(parsed, [key]))
+    records = explode_records(parsed, [key])
+    with cached(parsed):
+        return publish(output, records=records, quarantine=unreadable_files(parsed))["records"]

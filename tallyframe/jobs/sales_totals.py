@@ -11,7 +11,7 @@ from tallyframe.operators.profiling import group_totals, sum_by_group
 from tallyframe.operators.validation import invalid_records, valid_records
 from tallyframe.plans.staging import cached
 from tallyframe.sources.json_files import explode_records, parse_record_arrays, unreadable_files
-from tallyframe.sources.releases import new_release
+from tallyframe.sources.releases import publish
 
 TOTALS = "totals"
 
@@ -25,25 +25,21 @@ def total_records(records: DataFrame, output: str) -> DataFrame:
     """Total typed sales by region and category, with their places from the largest total."""
     records = conform_columns(records, ["region", "category", "amount"])
     totals = group_totals(records, ["region", "category"], "amount")
-    with new_release(records.sparkSession, output) as release:
-        ordered = totals.withColumnRenamed("row_count", "sale_count").orderBy("place")
-        return release.write_table(TOTALS, ordered)
+    ordered = totals.withColumnRenamed("row_count", "sale_count").orderBy("place")
+    return publish(output, totals=ordered)[TOTALS]
 
 
 def total_json_files(files: DataFrame, output: str) -> DataFrame:
     """Total uploaded files by region and category; unreadable ones go to ``quarantine``."""
     parsed = parse_record_arrays(files, sales.JSON_RECORD_SCHEMA)
     totals = sale_totals(explode_records(parsed, []), ["region", "category"])
-    with cached(parsed), new_release(files.sparkSession, output) as release:
-        release.write_table("quarantine", unreadable_files(parsed))
-        ordered = totals.orderBy(F.desc_nulls_last("total"), "region", "category")
-        return release.write_table(TOTALS, ordered)
+    ordered = totals.orderBy(F.desc_nulls_last("total"), "region", "category")
+    with cached(parsed):
+        return publish(output, totals=ordered, quarantine=unreadable_files(parsed))[TOTALS]
 
 
 def total_valid_entries(entries: DataFrame, output: str) -> DataFrame:
     """Total valid entries by month, region and category; the others go to ``quarantine``."""
     entries = conform_columns(entries, sales.FIELDS)
     totals = sale_totals(valid_records(entries, sales.RULES), ["month", "region", "category"])
-    with new_release(entries.sparkSession, output) as release:
-        release.write_table("quarantine", invalid_records(entries, sales.RULES))
-        return release.write_table(TOTALS, totals)
+    return publish(output, totals=totals, quarantine=invalid_records(entries, sales.RULES))[TOTALS]

@@ -1,10 +1,13 @@
 """Jobs that part valid sales from rejects. A bad row never stops a run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import sales
 from tallyframe.operators.validation import invalid_records, rejected_records, valid_records
+from tallyframe.plans.parallelism import side_by_side
 from tallyframe.sources.exports import (
     read_rejects_json,
     read_valid_csv,
@@ -25,9 +28,11 @@ def validate_files(lines: DataFrame, output: str) -> DataFrame:
     """
     entries = sales.entries_from_lines(lines)
     with new_release(lines.sparkSession, output) as release:
-        accepted = _write_accepted(valid_records(entries, sales.RULES), release)
-        rejected = _write_rejected(invalid_records(entries, sales.RULES), release)
-    return outcomes(accepted, rejected)
+        writes = [
+            partial(_write_accepted, valid_records(entries, sales.RULES), release),
+            partial(_write_rejected, invalid_records(entries, sales.RULES), release),
+        ]
+        return outcomes(*side_by_side(release.spark, writes))
 
 
 def export_valid_entries(entries: DataFrame, output: str) -> DataFrame:

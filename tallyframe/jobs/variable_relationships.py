@@ -1,5 +1,7 @@
 """How the census columns go together: the data behind a dashboard of four panels."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tallyframe.operators.boxes import box_summary
 from tallyframe.operators.cleaning import conform_columns, drop_missing
 from tallyframe.operators.correlation import correlation_matrix
 from tallyframe.operators.reporting import combine_figures, figures, matrix_figures
+from tallyframe.plans.parallelism import side_by_side
 from tallyframe.plans.staging import stage
-from tallyframe.sources.releases import new_release
+from tallyframe.sources.releases import publish
 
 # The columns that are ranked against income, in the order that breaks ties.
 RANKED_COLUMNS = (
@@ -38,28 +41,29 @@ def publish_relationships(records: DataFrame, output: str) -> DataFrame:
     'pairs' (categories that repeat each other) and 'hours_box' (working hours by sex).
     """
     cleaned = census.clean_leniently(conform_columns(records, census.COLUMNS))
-    panels = combine_figures(
-        matrix_figures(correlation_matrix(cleaned, census.MEASURES), "correlation", F.col("r")),
-        *_association_panels(cleaned),
-        _hours_panel(cleaned),
-    )
-    with new_release(records.sparkSession, output) as release:
-        return release.write_table("panels", panels.withColumnRenamed("section", "panel"))
+    builders = [partial(build, cleaned) for build in (_correlations, _associations, _hours)]
+    panels = combine_figures(*side_by_side(records.sparkSession, builders))
+    return publish(output, panels=panels.withColumnRenamed("section", "panel"))["panels"]
+
 
+def _correlations(cleaned: DataFrame) -> DataFrame:
+    return matrix_figures(correlation_matrix(cleaned, census.MEASURES), "correlation", F.col("r"))
 
-def _association_panels(cleaned: DataFrame) -> list[DataFrame]:
+
+def _associations(cleaned: DataFrame) -> DataFrame:
     """Both panels of Cramer's V, from one scan."""
     pairs = [(name, "income") for name in RANKED_COLUMNS] + matrix_pairs(PAIRED_COLUMNS)
     tables = stage(pair_associations(cleaned, pairs))
     against_income = F.col("column_b") == "income"
     ranking = ranking_from_pairs(tables.filter(against_income), RANKED_COLUMNS)
-    return [
-        figures(ranking, "income", F.col("column_name"), {"v": F.col("v"), "place": F.col("place")}),
+    metrics = {"v": F.col("v"), "place": F.col("place")}
+    return combine_figures(
+        figures(ranking, "income", F.col("column_name"), metrics),
         matrix_figures(matrix_from_pairs(tables.filter(~against_income)), "pairs", F.col("v")),
-    ]
+    )
 
 
-def _hours_panel(cleaned: DataFrame) -> DataFrame:
+def _hours(cleaned: DataFrame) -> DataFrame:
     boxes = box_summary(drop_missing(cleaned, ["sex"]), ["sex"], "hours_per_week")
     metrics = {
         **{name: F.col(name) for name in ("q1", "median", "q3")},

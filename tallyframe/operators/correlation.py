@@ -66,7 +66,7 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -
 
 
 def accumulate_moments(moments: DataFrame, period: str) -> DataFrame:
-    """Merge each period's ``pair_moments`` with those of all earlier periods (Chan et al., 1979)."""
+    """Merge each period's ``pair_moments`` with all earlier ones (Chan et al., 1979)."""
     so_far = Window.partitionBy("column_a", "column_b").orderBy(period)
     n = F.col("n")
 

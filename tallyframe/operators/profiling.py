@@ -86,7 +86,7 @@ def sum_by_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``sum_by_group`` with each group's place: the largest total first, ties by key, nulls last."""
+    """``sum_by_group`` with each group's place: largest total first, ties by key, nulls last."""
     order = [F.desc_nulls_last("total"), *[F.asc_nulls_last(key) for key in keys]]
     return with_place(sum_by_group(df, keys, value), [], order)
 
@@ -100,6 +100,7 @@ def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
     cells = stage(drop_missing(df, [a, b]).groupBy(a, b).agg(F.count("*").alias("row_count")))
     headings = stage(with_place(cells.select(b).distinct(), [], [b], "_slot"))
     slots = F.sequence(F.lit(1).cast("long"), F.lit(headings.count()))
-    grid = cells.select(a).distinct().select(a, F.explode(slots).alias("_slot"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    grid = cells.select(a).distinct().repartition(cores).select(a, F.explode(slots).alias("_slot"))
     zeros = lookup_join(grid, headings, ["_slot"]).select(a, b, F.lit(0).alias("row_count"))
     return cells.unionByName(zeros).groupBy(a, b).agg(F.sum("row_count").alias("row_count"))

@@ -76,7 +76,8 @@ def count_values(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
     """The ``values`` of a ``Tally`` with one row per distinct value, null included."""
-    sums = [F.sum(name).alias(name) for name in ("copies", "positives")[: 2 if label else 1]]
+    counts = ["copies", "positives"] if label else ["copies"]
+    sums = [F.sum(name).alias(name) for name in counts]
     return _melt_values(df, cols, by, label).aggregate([*by, "value"], *sums)
 
 
@@ -98,9 +99,12 @@ def exact_distributions(stored: DataFrame, parts: int, by: Sequence[str] = ()) -
     )
 
 
-def _melt_values(df: DataFrame, cols: Sequence[str], by: Sequence[str], label: str | None) -> Melted:
+def _melt_values(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str], label: str | None
+) -> Melted:
     counts = {"copies": F.lit(1)} | ({"positives": F.col(label)} if label else {})
-    return melt_numbers(unless_grouped_add_null_row(df.withColumns(counts), by), cols, [*by, *counts])
+    rows = unless_grouped_add_null_row(df.withColumns(counts), by)
+    return melt_numbers(rows, cols, [*by, *counts])
 
 
 def _exact_quantile(step: int, parts: int) -> Column:

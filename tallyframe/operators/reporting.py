@@ -23,7 +23,9 @@ def figures(
     values = fan_out(
         {"metric": name, "value": value.cast("double")} for name, value in metrics.items()
     )
-    return df.select(F.lit(section).alias("section"), subject.cast("string").alias("subject"), values)
+    return df.select(
+        F.lit(section).alias("section"), subject.cast("string").alias("subject"), values
+    )
 
 
 def matrix_figures(matrix: DataFrame, section: str, value: Column) -> DataFrame:

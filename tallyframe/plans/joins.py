@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.plans.staging import is_small, stage
-
-# A key with more rows than this is split over several tasks of a shuffle join.
-HOT_KEY_SETTING = "spark.tallyframe.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 1_000_000
+from tallyframe.plans.staging import fits, stage
+from tallyframe.settings import BROADCAST_BYTES, JOIN_KEY_ROWS
 
 # Only the heaviest keys are split, which bounds their broadcast. Any other key holds less than
 # 1 / _MOST_HOT_KEYS of the rows and is joined whole.
@@ -33,13 +30,13 @@ def lookup_join(
     The table is measured first. A small one is broadcast, so that ``rows`` is not shuffled at all;
     a large one is joined by a shuffle in which the hot keys of ``rows`` are salted.
     """
-    if is_small(stored):
+    if fits(stored, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(stored), keys, how)
     return _salted_join(rows, stored, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    per_task = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    per_task = JOIN_KEY_ROWS.value(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = stage(
         rows.groupBy(key_hash)

@@ -1,8 +1,8 @@
 """Running sums and places within groups of any size.
 
 A window partitioned by the group would hand the whole group to one task. That is done here only
-for a table that was measured and found small. A larger one is cut into ranges of its sort order;
-each range is summed on its own and then shifted by the totals of the ranges before it.
+if every group was measured and found small. Otherwise the table is cut into ranges of its sort
+order; each range is summed on its own and then shifted by the totals of the ranges before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.plans.joins import join_on
-from tallyframe.plans.staging import is_small, stage
+from tallyframe.plans.staging import fits, stage
+from tallyframe.settings import SORTED_GROUP_BYTES
 
 Order = Sequence[Column | str]
 Measures = Mapping[str, Column]
@@ -25,7 +26,7 @@ def with_running_sums(
     ``m_before`` sums it over the earlier rows of the group and ``m_total`` over all of them.
     ``order`` must tell the rows of a group apart, so aggregate equal rows first.
     """
-    if is_small(stored):
+    if fits(stored, SORTED_GROUP_BYTES, by):
         return _window_sums(stored, by, order, measures)
     return _ranged_sums(stored, by, order, measures)
 

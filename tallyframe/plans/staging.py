@@ -7,7 +7,7 @@ column by column.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,12 +16,10 @@ from pyspark.sql import types as T
 
 from tallyframe.errors import TooManyLevelsError
 from tallyframe.filesystem import Location
+from tallyframe.settings import Limit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A table up to this size, uncompressed, may be broadcast or sorted by a single task.
-SMALL_TABLE_SETTING = "spark.tallyframe.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 
 
@@ -36,14 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tallyframe-{purpose}-{uuid.uuid4().hex}"
-
-
 def staging_path(spark: SparkSession) -> str:
     """An unused path in a folder of this application's own, which is removed when it ends."""
-    return f"{_staging_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_staging_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -63,11 +56,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Measure a stored table and tell whether it fits into a broadcast or a single task."""
-    limit = stored.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES))
-    size = stored.agg(F.sum(_row_bytes(stored.schema))).collect()[0][0]
-    return (size or 0) <= int(limit)
+def fits(stored: DataFrame, limit: Limit, by: Sequence[str] = ()) -> bool:
+    """Measure a stored table: is it, or each of its groups, within a limit of bytes?"""
+    sizes = stored.groupBy(*by).agg(F.sum(_row_bytes(stored.schema)).alias("_bytes"))
+    return sizes.filter(F.col("_bytes") > limit.value(stored.sparkSession)).isEmpty()
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -79,8 +71,8 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 @functools.cache
-def _staging_folder(spark: SparkSession) -> str:
-    folder = fresh_folder(spark, "staging")
+def _staging_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/tallyframe-staging-{uuid.uuid4().hex}"
     Location(spark, folder).create_temporary_folder()
     return folder
 

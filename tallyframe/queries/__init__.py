@@ -1,8 +1,8 @@
 """Ready-made analyses of a data folder. Each is a function of ``(spark, data_dir)``.
 
 Those that publish something also take ``output``. Without it they publish into a fresh folder below
-``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<function name>.sql`` does so in DuckDB's
-dialect, as an independent definition that the tests hold the function to.
+``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<function name>.sql`` does so in
+DuckDB's dialect, as an independent definition that the tests hold the function to.
 """
 
 import importlib

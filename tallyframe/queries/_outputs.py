@@ -1,10 +1,12 @@
 """Where a query publishes when its caller names no folder."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from tallyframe.plans.staging import fresh_folder
+from tallyframe.plans.staging import shared_folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output`` if it is given, else a fresh folder on the shared storage."""
-    return output or fresh_folder(spark, "output")
+    return output or f"{shared_folder(spark)}/tallyframe-output-{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ def census_clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_label_encodings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every record's income as 0/1 under both recipes. With ``strict``, an unknown one is an error."""
+    """Every income as 0/1 under both recipes. With ``strict``, an unknown one is an error."""
     encoded = census.with_high_flag(census.with_label(census.RECORDS.read(spark, data_dir), strict))
     return encoded.select(
         "record_id", F.col("label").alias("strict_label"), F.col("high").alias("lenient_flag")

@@ -18,7 +18,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A split of about 80/20 in each class, in which no record changes sides as the census grows."""
+    """A split of about 80/20 in which no record changes sides as the census grows."""
     return splitting.stable_split(_labels(spark, data_dir), "record_id")
 
 

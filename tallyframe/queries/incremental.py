@@ -1,4 +1,4 @@
-"""Stored results that later runs extend. Each query replays its table as an early and a late run."""
+"""Stored results that later runs extend. Each query replays its table as two runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

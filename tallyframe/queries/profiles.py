@@ -81,10 +81,13 @@ def approx_weight_decile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-income rate by approximate decile of population weight."""
     rows = census.labelled(census.RECORDS.read(spark, data_dir))
     bins = binned_rate(rows, ["fnlwgt"], "label", accuracy=SKETCH_ACCURACY).drop("column_name")
-    return bins.withColumnsRenamed({"mean_value": "mean_weight", "positive_percent": "high_percent"})
+    return bins.withColumnsRenamed(
+        {"mean_value": "mean_weight", "positive_percent": "high_percent"}
+    )
 
 
 def hours_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The respondents whose working hours lie beyond the whiskers of their sex's box plot."""
     rows = drop_missing(census.RECORDS.read(spark, data_dir), ["native_country", "sex"])
-    return outlier_rows(rows.select("record_id", "sex", "hours_per_week"), ["sex"], "hours_per_week")
+    hours = rows.select("record_id", "sex", "hours_per_week")
+    return outlier_rows(hours, ["sex"], "hours_per_week")

@@ -1,4 +1,4 @@
-"""The streaming jobs, run until they have caught up with a table. Each returns what it has stored."""
+"""The streaming jobs, run until they catch up with a table. Each returns what it has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +66,8 @@ def stream_intake_scoring(
     model_dir = f"{output}/classifier"
     if not find_release(spark, model_dir):
         train_logistic(census.RECORDS.read(spark, data_dir), model_dir)
-    await_all(census_streams.start_scoring(census.INTAKE.stream(spark, data_dir), model_dir, output))
+    intake = census.INTAKE.stream(spark, data_dir)
+    await_all(census_streams.start_scoring(intake, model_dir, output))
     return spark.read.parquet(f"{output}/{census_streams.PREDICTIONS}")
 
 

@@ -10,11 +10,13 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.errors import MissingInputError
 from tallyframe.filesystem import Location
+from tallyframe.plans.parallelism import side_by_side
 
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(r"v([0-9]{6,})")
@@ -36,6 +38,11 @@ class Release:
         df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write independent tables at the same time and return the stored rows by name."""
+        writes = [partial(self.write_table, name, df) for name, df in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, writes)))
+
     def write_document(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
         Location(self.spark, self.path(name)).create_file(text)
@@ -53,6 +60,12 @@ def new_release(spark: SparkSession, output: str) -> Iterator[Release]:
     release.write_document(_COMPLETE, "")
 
 
+def publish(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish a release of independent tables and return the stored rows by name."""
+    with new_release(next(iter(tables.values())).sparkSession, output) as release:
+        return release.write_tables(**tables)
+
+
 def find_release(spark: SparkSession, output: str) -> Release | None:
     """The newest complete release, if there is one."""
     for version in sorted(_versions(spark, output), reverse=True):

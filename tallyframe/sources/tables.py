@@ -1,12 +1,14 @@
 """Parquet tables with a declared schema, read at once or as a stream of files."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyframe.filesystem import require_input
+from tallyframe.filesystem import Location, require_input
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,10 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream a Parquet file or folder. A backlog is worked off ``files_per_batch`` at a time."""
-    # A file stream takes a single file only if it is given as a pattern.
-    parent, slash, name = require_input(spark, path).rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Location(spark, require_input(spark, path)).is_file():
+        # A file stream takes a single file only if it is given as a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).load(path, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 def schema_of(**types: T.DataType) -> T.StructType:
@@ -53,6 +55,10 @@ def schema_of(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A table without rows, which the optimiser knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def small_table(
+    spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple]
+) -> DataFrame:
+    """A DataFrame of a few Python rows. Arrow hands them over without starting a Python worker."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyframe.filesystem import require_input
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.staging import stage
+from tallyframe.sources.tables import small_table
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The column file for every file at ``path``, even an empty one, which no scan would show."""
     files = spark.read.text(require_input(spark, path)).inputFiles()
-    return spark.createDataFrame([(file,) for file in files], "file string")
+    return small_table(spark, "file string", [(file,) for file in files])
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,8 @@ from tallyframe.datasets.audits import attributed
 from tallyframe.functions.dates import utc_date
 from tallyframe.operators.cleaning import drop_missing
 from tallyframe.operators.evaluation import binary_scores
-from tallyframe.streaming.sinks import state_on_disk, upsert_table
+from tallyframe.streaming.deduplication import drop_resent, state_on_disk
+from tallyframe.streaming.sinks import upsert_table
 
 SCORES = "scores"
 
@@ -17,16 +18,12 @@ def start_daily_scores(
 ) -> list[StreamingQuery]:
     """Keep ``scores`` current: confusion counts, accuracy and F1 by UTC day and model.
 
-    An audit may be sent again after any length of time, so there is no watermark: the stream
-    remembers every audit_id, on disk and spread evenly over the executors.
+    A re-sent audit counts once, and none is too late.
     """
     keys = ["score_date", "model_name"]
-    once = (
-        drop_missing(attributed(audits), ["scored_at"])
-        .withColumn("score_date", utc_date("scored_at"))
-        .select("audit_id", *keys, "actual", "predicted")
-        .dropDuplicates(["audit_id"])
-    )
+    dated = attributed(audits).withColumn("score_date", utc_date("scored_at"))
+    calls = drop_missing(dated, ["scored_at"]).select("audit_id", *keys, "actual", "predicted")
+    once = drop_resent(calls, "audit_id")
     scores = binary_scores(once, "actual", "predicted", keys).drop("case_count")
     with state_on_disk(audits.sparkSession):
         return [upsert_table(scores, keys, output, SCORES, interval)]

@@ -10,7 +10,7 @@ from tallyframe.models.scoring import load_model, persist_model, predict
 from tallyframe.operators.cleaning import drop_missing
 from tallyframe.operators.profiling import positive_rates
 from tallyframe.sources.releases import find_release
-from tallyframe.sources.tables import empty_table
+from tallyframe.sources.tables import small_table
 from tallyframe.streaming.sinks import append_files, upsert_table
 
 RATES = "rates"
@@ -28,7 +28,8 @@ def start_weekly_rates(
     """
     keys = ["week_start", "education"]
     rows = drop_missing(census.clean_leniently(records), ["education", "collected_at"])
-    rates = positive_rates(rows.withColumn("week_start", utc_week_start("collected_at")), keys, "high")
+    dated = rows.withColumn("week_start", utc_week_start("collected_at"))
+    rates = positive_rates(dated, keys, "high")
     named = rates.withColumnsRenamed({"positive_count": "high_count", "rate": "high_rate"})
     return [upsert_table(named, keys, output, RATES, interval)]
 
@@ -41,7 +42,7 @@ def start_welch_tests(
     def tests(rows: DataFrame) -> DataFrame:
         return census.income_gap_tests(census.clean_leniently(rows), census.MEASURES, "high")
 
-    untested = tests(empty_table(records.sparkSession, records.schema))
+    untested = tests(small_table(records.sparkSession, records.schema, []))
     return [upsert_table(tests(records), ["column_name"], output, TESTS, interval, untested)]
 
 

@@ -10,7 +10,8 @@ from tallyframe.jobs.sales_validation import ACCEPTED, REJECTED, outcomes
 from tallyframe.operators.validation import invalid_records, valid_records
 from tallyframe.sources.exports import CSV_OPTIONS, JSON_OPTIONS, read_rejects_json, read_valid_csv
 from tallyframe.sources.json_files import explode_records, parse_record_arrays
-from tallyframe.streaming.sinks import append_files, state_on_disk, upsert_table
+from tallyframe.streaming.deduplication import drop_resent, state_on_disk
+from tallyframe.streaming.sinks import append_files, upsert_table
 
 RECORDS = "records"
 UPLOADS = "uploads"
@@ -38,14 +39,15 @@ def read_validation_outcomes(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def start_totals(records: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_totals(
+    records: DataFrame, output: str, interval: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``totals`` by month, region and category current.
 
-    A sale may be sent again after any length of time, so there is no watermark: the stream
-    remembers every sale_id, on disk and spread evenly over the executors.
+    A re-sent sale counts once, and none is too late.
     """
     keys = ["month", "region", "category"]
-    once = records.select("sale_id", *keys, "amount").dropDuplicates(["sale_id"])
+    once = drop_resent(records.select("sale_id", *keys, "amount"), "sale_id")
     with state_on_disk(records.sparkSession):
         return [upsert_table(sale_totals(once, keys), keys, output, TOTALS, interval)]
 
@@ -55,8 +57,8 @@ def start_json_ingest(
 ) -> list[StreamingQuery]:
     """Append the typed ``records`` of each file, and a row about the file to the log ``uploads``.
 
-    The log holds ``key``, status, record_count and total. Its partition ``status=unreadable`` is the
-    quarantine: only there is the file's content kept.
+    The log holds ``key``, status, record_count and total. Its partition ``status=unreadable`` is
+    the quarantine: only there is the file's content kept.
     """
     parsed = parse_record_arrays(files.select(key, "content"), sales.JSON_RECORD_SCHEMA)
     readable = F.col("records").isNotNull()
@@ -70,7 +72,8 @@ def start_json_ingest(
         F.when(~readable, F.col("content")).alias("content"),
         F.when(readable, "loaded").otherwise("unreadable").alias("status"),
     )
-    return [
-        append_files(explode_records(parsed, [key]).writeStream.format("parquet"), output, RECORDS, interval),
-        append_files(log.writeStream.format("parquet").partitionBy("status"), output, UPLOADS, interval),
-    ]
+    writers = {
+        RECORDS: explode_records(parsed, [key]).writeStream.format("parquet"),
+        UPLOADS: log.writeStream.format("parquet").partitionBy("status"),
+    }
+    return [append_files(writer, output, name, interval) for name, writer in writers.items()]

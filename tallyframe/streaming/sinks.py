@@ -1,10 +1,10 @@
 """The two ways in which a stream keeps an output current: appending files, and upserting rows."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,9 +14,6 @@ from tallyframe.sources.releases import Release, find_release, new_release
 # A reader of an upserted table has this many batches to finish before its release is removed.
 KEPT_RELEASES = 20
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def append_files(
     writer: DataStreamWriter, output: str, name: str, interval: str | None = None
@@ -38,21 +35,9 @@ def upsert_table(
     Each batch brings the groups that changed, with their complete values, so that applying it a
     second time after a stop changes nothing. ``initial`` holds rows to start from.
     """
-    upsert = _Upsert(keys, output, name, initial)
-    return _start(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output, name, interval)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams that start in the block keep their state in RocksDB, unless a store is chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    changes = aggregate.writeStream.outputMode("update")
+    writer = changes.foreachBatch(_Upsert(keys, output, name, initial))
+    return _start(writer, output, name, interval)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -66,31 +51,40 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+@dataclass
 class _Upsert:
-    """Merges a batch of changed rows into the stored table and publishes the result."""
+    """Merges each batch of changed rows into the stored table and publishes the result.
+
+    Old releases are removed only if this very run has written them.
+    """
 
-    def __init__(self, keys: Sequence[str], output: str, name: str, initial: DataFrame | None):
-        self._keys, self._output, self._name, self._initial = keys, output, name, initial
-        self._own_releases: deque[Release] = deque()
+    keys: Sequence[str]
+    output: str
+    name: str
+    initial: DataFrame | None
+    written: deque[Release] = field(default_factory=deque)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = find_release(spark, self._output)
-        stored = previous.read_table(self._name) if previous else self._initial
-        with new_release(spark, self._output) as release:
-            release.write_table(self._name, changed if stored is None else self._merge(stored, changed))
+        previous = find_release(spark, self.output)
+        stored = previous.read_table(self.name) if previous else self.initial
+        table = changed if stored is None else self._merge(stored, changed)
+        with new_release(spark, self.output) as release:
+            release.write_table(self.name, table)
 
-        self._own_releases.append(release)
-        if len(self._own_releases) > KEPT_RELEASES:
-            Location(spark, self._own_releases.popleft().folder).remove()
+        self.written.append(release)
+        if len(self.written) > KEPT_RELEASES:
+            Location(spark, self.written.popleft().folder).remove()
 
     def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         # A union reads the batch once; an anti-join would run its stateful operators twice.
         both = stored.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
-        values = [name for name in changed.columns if name not in self._keys]
-        return both.groupBy(*self._keys).agg(*[F.max_by(name, "_new").alias(name) for name in values])
+        newest = [F.max_by(c, "_new").alias(c) for c in changed.columns if c not in self.keys]
+        return both.groupBy(*self.keys).agg(*newest)
 
 
-def _start(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> StreamingQuery:
-    timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{output}/_checkpoints/{name}").start()
+def _start(
+    writer: DataStreamWriter, output: str, name: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoints/{name}")

@@ -1,4 +1,4 @@
-"""A small data folder full of edge cases. All of it, corrupted text too, is made up for the tests."""
+"""A data folder of edge cases. All of it, corrupted text too, is made up for the tests."""
 
 import itertools
 import random
@@ -49,7 +49,8 @@ UPLOADS = [
     'x=[{"amount": "12"}, {"amount": 1.0}, {"amount": 1e2}, {"amount": true}, {"amount": null}]',
     '[{"amount": 9223372036854775807, "region": "big"}, {"amount": 9223372036854775808}]',
     '[{"amount": [1], "region": ""}, {"amount": {"a": 1}, "region": 7}, {"amount": 3}]',
-    *["[]", " [ ] ", "sales = []", "", " ", None, "null", "export failed", "sales = ", "a = b = []"],
+    *["[]", " [ ] ", "sales = []", "", " ", None, "null", "export failed"],
+    *["sales = ", "a = b = []", "[], []"],
     *['{"region": "a"}', "[1, 2]", "[null]", '[{"amount": 1}, 2]', '[[{"amount": 1}]]', '["a"]'],
     *['[{"amount": 1}', '[{"amount": 1}] trailing', '[{"amount": 1}][]', '[{"amount": 1}]}'],
     *["[{'amount': 1}]", "[{amount: 1}]", '""', '[""]', '[], "other": []', '[],"closed":true}'],

@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyframe.plans.joins import HOT_KEY_SETTING
-from tallyframe.plans.staging import SMALL_TABLE_SETTING
+from tallyframe.settings import BROADCAST_BYTES, JOIN_KEY_ROWS, SORTED_GROUP_BYTES
+from tallyframe.sources.tables import small_table
 from tests import awkward_data
-from tests.support import settings, table_of
+from tests.support import settings
 
 hypothesis.settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None
@@ -75,7 +75,7 @@ def people(spark):
         return key, group, colour, draw.choice("ST"), score, hours, label
 
     schema = "key long, group string, colour string, size string, score double, `hours-a week` long"
-    return table_of(spark, f"{schema}, label int", [person(key) for key in range(900)])
+    return small_table(spark, f"{schema}, label int", [person(key) for key in range(900)])
 
 
 @pytest.fixture(scope="session")
@@ -87,8 +87,9 @@ def people_frame(people):
 def as_if_large(spark):
     """Make a few rows take the plans that are meant for tables too large to broadcast."""
     large = {
-        SMALL_TABLE_SETTING: "-1",
-        HOT_KEY_SETTING: "5",
+        BROADCAST_BYTES.key: "0",
+        SORTED_GROUP_BYTES.key: "0",
+        JOIN_KEY_ROWS.key: "5",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

@@ -4,26 +4,17 @@ import math
 from contextlib import contextmanager
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyframe.queries import sql
+from tallyframe.sources.tables import small_table
 from tests.awkward_data import TABLES
 
 P_VALUE_COLUMNS = {"p", "t_p", "r_p"}
 
 
-def table_of(spark, ddl, rows):
-    """A DataFrame of tuples. Arrow hands them over without starting a Python worker."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def column_of(spark, kind, values):
     """A DataFrame with the single column x."""
-    return table_of(spark, f"x {kind}", [(value,) for value in values])
+    return small_table(spark, f"x {kind}", [(value,) for value in values])
 
 
 def values_of(df, column):

@@ -10,11 +10,12 @@ from tallyframe.errors import MissingColumnsError, UnknownLabelsError
 from tallyframe.operators import cleaning, validation
 from tallyframe.queries.cleaning import income_label_encodings
 from tallyframe.queries.deliveries import census_header_check
-from tests.support import assert_rows, column_of, table_of, values_of
+from tallyframe.sources.tables import small_table
+from tests.support import assert_rows, column_of, values_of
 
 
 def test_column_names_are_trimmed_and_missing_ones_are_listed_in_order(spark):
-    df = table_of(spark, "` age ` int, extra int", [])
+    df = small_table(spark, "` age ` int, extra int", [])
     assert cleaning.conform_columns(df, ["age"]).columns == ["age", "extra"]
     with pytest.raises(MissingColumnsError, match="Age, race, sex"):
         cleaning.conform_columns(df, ["sex", "age", "race", "Age"])
@@ -43,14 +44,14 @@ def test_queries_stop_in_strict_mode(spark, awkward_dir):
 
 
 def test_nan_counts_as_missing(spark):
-    df = table_of(spark, "id int, x double, y boolean", [(1, math.nan, True), (2, 0.5, True)])
+    df = small_table(spark, "id int, x double, y boolean", [(1, math.nan, True), (2, 0.5, True)])
     assert_rows(cleaning.select_cohort(df, "y", True, "x"), [(0.5,)])
     features = cleaning.select_features(df, cleaning.Roles("id", [], ["x"], "y"))
     assert list(map(tuple, features.collect())) == [(1, None, 1), (2, 0.5, 1)]
 
 
 def test_every_entry_is_either_valid_or_explained(spark):
-    entries = table_of(
+    entries = small_table(
         spark,
         "id int, month string, region string, amount string, category string",
         [

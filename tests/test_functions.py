@@ -17,9 +17,11 @@ from tallyframe.functions.numbers import parse_decimal, round_half_even
 from tallyframe.functions.probability import student_t_two_sided
 from tallyframe.functions.sql_text import literal
 from tallyframe.functions.text import WHITE_SPACE, clean_text, is_filled, trim
-from tests.support import column_of, settings, table_of, values_of
+from tallyframe.sources.tables import small_table
+from tests.support import column_of, settings, values_of
 
-TEXTS = st.text(" \t\xa0\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}?a\xe9\N{HANGUL SYLLABLE GA}", max_size=4)
+CHARACTERS = " \t\xa0\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}?a\xe9\N{HANGUL SYLLABLE GA}"
+TEXTS = st.text(CHARACTERS, max_size=4)
 CSV_LINES = st.text('",, a\t', min_size=1, max_size=10)
 
 
@@ -59,7 +61,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_finite_decimal_numbers_parse(spark, ansi):
     numbers = {" 12\xa0": 12.0, "+1.": 1.0, "-.5": -0.5, "12e-1": 1.2, "0": 0.0}
-    others = dict.fromkeys(["", ".", "1,2", "12d", "0x1p3", "NaN", "Infinity", "1e999", "1 2", None])
+    others = dict.fromkeys(
+        ["", ".", "1,2", "12d", "0x1p3", "NaN", "Infinity", "1e999", "1 2", None]
+    )
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = values_of(column_of(spark, "string", numbers | others), parse_decimal("x"))
     assert parsed == list((numbers | others).values())
@@ -103,17 +107,17 @@ def test_literals_survive_quotes_and_variables(spark):
     ],
 )
 def test_tail_probabilities_keep_their_relative_accuracy(spark, t_stat, dof, expected):
-    row = table_of(spark, "t double, dof double", [(t_stat, dof)])
+    row = small_table(spark, "t double, dof double", [(t_stat, dof)])
     [p] = values_of(row, student_t_two_sided(F.col("t"), F.col("dof")))
     assert p == pytest.approx(expected, rel=1e-6, abs=0)
 
 
 def test_tail_probability_is_null_without_a_statistic_or_degrees_of_freedom(spark):
-    rows = table_of(spark, "t double, dof double", [(None, 3.0), (1.0, None), (1.0, 0.0)])
+    rows = small_table(spark, "t double, dof double", [(None, 3.0), (1.0, None), (1.0, 0.0)])
     assert values_of(rows, student_t_two_sided(F.col("t"), F.col("dof"))) == [None] * 3
 
 
 def test_tail_probability_is_continuous_where_its_method_changes(spark):
-    rows = table_of(spark, "t double, dof double", [(30.0, 1e7), (30.0, 1e7 + 0.001)])
+    rows = small_table(spark, "t double, dof double", [(30.0, 1e7), (30.0, 1e7 + 0.001)])
     exact, approximate = values_of(rows, student_t_two_sided(F.col("t"), F.col("dof")))
     assert approximate == pytest.approx(exact, rel=1e-8, abs=0)

@@ -8,9 +8,10 @@ import pytest
 from tallyframe.cli import main
 from tallyframe.datasets import census, sales
 from tallyframe.errors import MissingColumnsError, UnknownLabelsError
-from tallyframe.jobs import incremental_correlations, incremental_sales
+from tallyframe.jobs import incremental_sales
 from tallyframe.jobs.census_loading import build_feature_table
 from tallyframe.jobs.income_classifier import train_classifier
+from tallyframe.jobs.incremental_correlations import add_months
 from tallyframe.queries.classifiers import income_classifier_job
 from tallyframe.sources.releases import Release, current_release, find_release
 from tests.awkward_data import BOM, HEADER, census_line
@@ -65,7 +66,8 @@ def test_strict_load_takes_whole_deliveries_and_explains_refusals(tmp_path, outp
 def test_lenient_load_quarantines_overlong_lines(tmp_path, output, published):
     overlong = census_line() + ","
     text = lines(HEADER, census_line(occupation="?"), overlong, census_line(native_country="NA"))
-    assert main(["load-census-leniently", write_files(tmp_path / "in", {"a.csv": text}), output]) == 0
+    source = write_files(tmp_path / "in", {"a.csv": text})
+    assert main(["load-census-leniently", source, output]) == 0
     assert_rows(published("records").select("line_no", "occupation", "high"), [(2, "Unknown", 1)])
     assert_rows(published("quarantine"), [("a.csv", True, 3, overlong)])
 
@@ -140,7 +142,7 @@ def test_classifier_job_publishes_a_usable_model_and_its_evaluation(
 
 
 def test_sales_validation_puts_each_line_into_one_output(spark, tmp_path, output):
-    rows = ["2025-01,n\xf6rth,15,tools", "2025-02,south,9.5,", ",east,7,toys", "2025-03,west,0,toys"]
+    rows = ["2025-01,n\xf6rth,15,tools", "2025-02,south,9.5,", ",east,7,toys", "2025-03,west,0,"]
     source = write_files(tmp_path / "in", {"a.csv": lines(BOM + SALES_HEADER, *rows)})
     for _ in range(2):
         assert main(["validate-sales", source, output]) == 0
@@ -150,7 +152,11 @@ def test_sales_validation_puts_each_line_into_one_output(spark, tmp_path, output
         return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
     accepted = {line.partition(",")[2] for line in written("accepted/*.csv")}
-    assert accepted == {f"row_no,{SALES_HEADER}", "1,2025-01,n\xf6rth,15.0,tools", "2,2025-02,south,9.5,"}
+    assert accepted == {
+        f"row_no,{SALES_HEADER}",
+        "1,2025-01,n\xf6rth,15.0,tools",
+        "2,2025-02,south,9.5,",
+    }
     rejects = [json.loads(line) for line in written("rejected/*.json")]
     assert [(Path(r["file_id"]).name, r["row_no"], r["errors"]) for r in rejects] == [
         ("a.csv", 3, "month:value_error"),
@@ -176,7 +182,9 @@ def test_json_totals_are_ordered_and_unreadable_files_set_aside(tmp_path, output
         ("total-sales-entries", sales.ENTRIES, "sales_validated_totals"),
     ],
 )
-def test_a_rerun_replaces_the_totals(small_dir, awkward_dir, output, published, command, table, query):
+def test_a_rerun_replaces_the_totals(
+    small_dir, awkward_dir, output, published, command, table, query
+):
     for data_dir in (small_dir, awkward_dir):
         assert main([command, table.path(data_dir), output]) == 0
     assert_matches_sql(published("totals"), query, awkward_dir)
@@ -210,8 +218,8 @@ def test_sales_files_count_once_even_after_a_stop(spark, tmp_path, output, publi
 def test_correlation_history_needs_no_earlier_records(spark, awkward_dir, output):
     records = census.RECORDS.read(spark, awkward_dir)
     later = records.filter("collected_at >= TIMESTAMP '2025-09-01T00:00:00Z'")
-    assert incremental_correlations.add_months(records, output, before_month="2025-09").count() == 10
-    assert incremental_correlations.add_months(later, output, before_month="2025-10").count() == 20
+    assert add_months(records, output, before_month="2025-09").count() == 10
+    assert add_months(later, output, before_month="2025-10").count() == 20
     for _ in range(2):
-        history = incremental_correlations.add_months(later, output)
+        history = add_months(later, output)
     assert_matches_sql(history, "incremental_correlations", awkward_dir)

@@ -1,4 +1,4 @@
-"""Classifiers against an exact solver, a plain tree walk, held-out scores and their saved copies."""
+"""Classifiers against an exact solver, a plain tree walk, held-out scores and saved copies."""
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,8 @@ from tallyframe.models.scoring import load_model, persist_model, predict
 from tallyframe.models.selection import grid_search, out_of_fold_predictions
 from tallyframe.operators.cleaning import Roles, clean_strings
 from tallyframe.queries import classifiers, streams
-from tests.support import assert_rows, table_of, values_of
+from tallyframe.sources.tables import small_table
+from tests.support import assert_rows, values_of
 
 ROLES = Roles("key", ["colour", "size"], ["score", "hours-a week"], "label")
 
@@ -74,8 +75,8 @@ def solved_census(spark, request):
 def test_preprocessing_fills_encodes_and_scales_by_the_training_rows(spark):
     schema = "kind string, void string, x double"
     train = [("b", None, 1), ("a ", None, 2), ("b", "?", 3), ("a", None, 10), ("c", None, None)]
-    fitted = fit_preprocessor(table_of(spark, schema, train), ["kind", "void"], ["x"])
-    new = table_of(spark, schema, [(" ? ", "z", None), ("c\t", None, 3.7), ("unseen", None, 3.7)])
+    fitted = fit_preprocessor(small_table(spark, schema, train), ["kind", "void"], ["x"])
+    new = small_table(spark, schema, [(" ? ", "z", None), ("c\t", None, 3.7), ("new", None, 3.7)])
     vectors = [vector.toArray() for vector in values_of(fitted.transform(new), "features")]
     assert feature_names(fitted) == ["kind=a", "kind=b", "kind=c", "x"]
     scaled_median = (2.5 - 3.7) / np.std([1, 2, 3, 10, 2.5])
@@ -142,7 +143,7 @@ def test_pruned_probabilities_are_those_of_walking_each_tree(spark, people, outp
     pruned = pruned_probabilities(model, people, ["key"], grid)
     vectors = model.transform(people).select("key", "features").collect()
     for limits, result in zip(grid, pruned):
-        walked = [(key, np.mean([vote(t, vector, limits) for t in range(5)])) for key, vector in vectors]
+        walked = [(key, np.mean([vote(t, x, limits) for t in range(5)])) for key, x in vectors]
         assert_rows(result, walked)
     for result, own in zip(pruned, [model, fit_forest(people, ROLES, 5, 8, min_split=40)]):
         assert_rows(result, predict(own, people).select("key", "probability").collect())
@@ -180,7 +181,8 @@ def test_reloaded_forest_scores_as_before(spark, small_dir):
 
 def test_forest_beats_always_calling_high_income(spark, medium_dir):
     calls = classifiers.forest_holdout_predictions(spark, medium_dir).toPandas()
-    assert len(calls) == np.ceil(census.labelled(census.RECORDS.read(spark, medium_dir)).count() / 5)
+    labelled = census.labelled(census.RECORDS.read(spark, medium_dir))
+    assert len(calls) == np.ceil(labelled.count() / 5)
     assert gain_over_always_positive(calls) > 0.15
 
 

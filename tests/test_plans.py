@@ -9,14 +9,10 @@ from tallyframe.errors import TooManyLevelsError
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_place, with_running_sums
 from tallyframe.plans.parallelism import side_by_side
-from tallyframe.plans.staging import (
-    SMALL_TABLE_SETTING,
-    collect_at_most,
-    is_small,
-    shared_folder,
-    stage,
-)
-from tests.support import assert_rows, column_of, settings, table_of
+from tallyframe.plans.staging import collect_at_most, fits, shared_folder, stage
+from tallyframe.settings import BROADCAST_BYTES
+from tallyframe.sources.tables import small_table
+from tests.support import assert_rows, column_of, settings
 
 
 def largest_task_share(df):
@@ -45,9 +41,9 @@ def test_one_huge_group_is_ranked_by_many_tasks(spark, as_if_large):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_matches_null_keys_and_keeps_every_row(spark, people, people_frame, either_size, how):
+def test_lookup_matches_null_keys_and_loses_no_row(spark, people, people_frame, either_size, how):
     notes = {"big": "hot", None: "no group", "g1": "rare", "absent": "unused"}
-    table = stage(table_of(spark, "group string, note string", notes.items()))
+    table = stage(small_table(spark, "group string, note string", notes.items()))
     expected = [(key, notes.get(group)) for key, group in zip(people_frame.key, people_frame.group)]
     assert_rows(
         lookup_join(people, table, ["group"], how).select("key", "note"),
@@ -63,10 +59,10 @@ def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, as_if_large
 
 
 def test_size_check_sees_through_compression(spark):
-    repetitive = stage(spark.range(1_000).select(F.repeat(F.lit("x"), 2_000).alias("text")))
-    with settings(spark, {SMALL_TABLE_SETTING: "1000000"}):
-        assert not is_small(repetitive)
-        assert is_small(stage(spark.range(1_000)))
+    repetitive = stage(spark.range(1_000).selectExpr("id % 4 AS part", "repeat('x', 2000) AS text"))
+    with settings(spark, {BROADCAST_BYTES.key: "1000000"}):
+        assert not fits(repetitive, BROADCAST_BYTES)
+        assert fits(repetitive, BROADCAST_BYTES, by=["part"])
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):

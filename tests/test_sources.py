@@ -12,10 +12,10 @@ from tallyframe.sources import exports
 from tallyframe.sources.csv_files import read_csv, read_csv_fallback
 from tallyframe.sources.json_files import read_json_records
 from tallyframe.sources.releases import current_release, find_release, new_release
-from tallyframe.sources.tables import schema_of
+from tallyframe.sources.tables import schema_of, small_table
 from tallyframe.sources.text_files import read_lines
 from tests.awkward_data import BOM, LEVELS
-from tests.support import assert_rows, settings, table_of, write_files
+from tests.support import assert_rows, settings, write_files
 
 SCHEMA = schema_of(hours_per_week=T.LongType(), job=T.StringType())
 
@@ -81,7 +81,7 @@ def test_json_arrays_are_read_with_or_without_an_assignment(spark, tmp_path):
 def test_exports_read_back_unchanged(spark, output, write, read):
     texts = [*filter(None, LEVELS), None, '"', '""', "\\", "end\r", "\r", "\n", f"{BOM}x", "a\0b"]
     rows = [(index, text, index / 7, text) for index, text in enumerate(texts)]
-    df = table_of(spark, "id long, first string, amount double, last string", rows)
+    df = small_table(spark, "id long, first string, amount double, last string", rows)
     write(df, output)
     assert_rows(read(spark, output, df.schema), rows)
 

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from tallyframe.datasets import census
 from tallyframe.operators import splitting
 from tallyframe.queries import features
-from tests.support import assert_rows, table_of
+from tallyframe.sources.tables import small_table
+from tests.support import assert_rows
 
 CLASS_SIZES = st.lists(st.integers(1, 10**12), min_size=1, max_size=5)
 
@@ -62,7 +63,7 @@ def test_assignment_depends_on_keys_and_seed_alone(people, either_size, assign):
 
 
 def test_classes_smaller_than_the_fold_count_still_spread_evenly(spark):
-    rows = table_of(spark, "key string, label string", [("a", "x"), ("b", "y"), ("c", None)])
+    rows = small_table(spark, "key string, label string", [("a", "x"), ("b", "y"), ("c", None)])
     folds = splitting.stratified_folds(rows, "label", "key").select("fold")
     assert_rows(folds, [(0,), (1,), (2,)])
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import association, correlation, evaluation, profiling
 from tallyframe.operators.mean_tests import point_biserial, welch_ttest
-from tests.support import assert_rows, table_of
+from tallyframe.sources.tables import small_table
+from tests.support import assert_rows
 
 NUMBERS = ["score", "hours-a week", "label"]
 
@@ -15,11 +16,11 @@ NUMBERS = ["score", "hours-a week", "label"]
 def observations(spark, counts):
     """One row (a, b) for each observation of a contingency table."""
     rows = [(a, b) for a, row in enumerate(counts) for b, n in enumerate(row) for _ in range(n)]
-    return table_of(spark, "a int, b int", rows)
+    return small_table(spark, "a int, b int", rows)
 
 
 def samples(spark, first, second):
-    return table_of(spark, "g int, x double", [(1, x) for x in first] + [(0, x) for x in second])
+    return small_table(spark, "g int, x double", [(1, x) for x in first] + [(0, x) for x in second])
 
 
 def test_missing_counts_agree_with_pandas(people, people_frame):
@@ -65,7 +66,9 @@ def test_welch_test_changes_sign_when_the_classes_swap(spark):
     assert welch_ttest(df, ["x"], "g", 1, 0, alpha=0.1).first().significant
 
 
-@pytest.mark.parametrize(("first", "second"), [([1], [1, 2]), ([], [1, 2]), ([0.1] * 30, [0.7] * 30)])
+@pytest.mark.parametrize(
+    ("first", "second"), [([1], [1, 2]), ([], [1, 2]), ([0.1] * 30, [0.7] * 30)]
+)
 def test_welch_test_needs_two_values_in_each_class_and_some_spread(spark, first, second):
     test = welch_ttest(samples(spark, first, second), ["x"], "g", 1, 0).first()
     assert (test.t_stat, test.dof, test.p, test.significant) == (None, None, None, False)

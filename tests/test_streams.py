@@ -83,7 +83,8 @@ def test_a_running_stream_keeps_only_its_newest_releases(
 def test_scoring_keeps_its_first_model_across_restarts(spark, tmp_path, awkward_dir, output):
     model_dir, records = str(tmp_path / "model"), census.RECORDS.read(spark, awkward_dir)
     train_logistic(records, model_dir)
-    expected = score_intake(census.INTAKE.read(spark, awkward_dir), model_dir, str(tmp_path / "batch"))
+    intake = census.INTAKE.read(spark, awkward_dir)
+    expected = score_intake(intake, model_dir, str(tmp_path / "batch"))
 
     files = arrivals(tmp_path, census.INTAKE, 2)
     assert main(["stream-scoring", next(files), model_dir, output]) == 0
@@ -96,7 +97,8 @@ def test_json_files_are_ingested_as_they_arrive(spark, tmp_path, output):
     # The cut-off upload is made up for the test.
     for name, text in {"a.json": 'x = [{"amount": 2},\n{"amount": 3}]', "b.json": '[{"am'}.items():
         assert main(["stream-sales-json", write_files(tmp_path / "in", {name: text}), output]) == 0
-    assert_rows(spark.read.parquet(f"{output}/records").select("record_no", "amount"), [(1, 2), (2, 3)])
+    records = spark.read.parquet(f"{output}/records")
+    assert_rows(records.select("record_no", "amount"), [(1, 2), (2, 3)])
     assert_rows(
         spark.read.parquet(f"{output}/uploads").drop("file"),
         [(2, 5, None, "loaded"), (0, None, '[{"am', "unreadable")],
