@@ -12,41 +12,40 @@ from pyspark.sql import functions as F
 from tallyframe.functions.sql_text import identifier, literal
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
-        + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Text that stands for a missing value once it is trimmed.
 MISSING_MARKERS = ("?",)
 
 
-def trim_sql(text: str) -> str:
-    """SQL for ``text`` without leading and trailing Unicode white space.
-
-    Spark's own trim knows only U+0020.
-    """
-    return f"if({_is_bare(text)}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
-
-
 def null_if_in_sql(text: str, tokens: Sequence[str]) -> str:
     """SQL that is null where the whole of ``text`` is one of ``tokens``."""
-    return f"if({_is_one_of(text, tokens)}, NULL, {text})"
+    return f"if({text} IN ({', '.join(map(literal, tokens))}), NULL, {text})" if tokens else text
 
 
 def clean_text_sql(text: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> str:
-    """SQL that trims ``text`` and then turns a missing-value marker into null."""
+    """SQL that trims Unicode white space off ``text`` and then turns a marker into null.
+
+    Trimming by a set of characters is slow, and most values need none of it. A value is left alone
+    unless its first or last byte could belong to white space or to a marker.
+    """
+    first_bytes = {item.encode()[:1] for item in [*WHITE_SPACE, *null_tokens]}
+    last_bytes = {space.encode()[-1:] for space in WHITE_SPACE}
+    suspect = f"{_byte_among(text, 1, first_bytes)} OR {_byte_among(text, -1, last_bytes)}"
     cleaned = null_if_in_sql(f"btrim({text}, {literal(WHITE_SPACE)})", null_tokens)
-    return f"if({_is_bare(text)} AND NOT {_is_one_of(text, null_tokens)}, {text}, {cleaned})"
+    return f"if({suspect}, {cleaned}, {text})"
 
 
 def trim(name: str) -> Column:
-    """The column without leading and trailing Unicode white space."""
-    return F.expr(trim_sql(identifier(name)))
+    """The column without leading and trailing Unicode white space, not only U+0020."""
+    return clean_text(name, null_tokens=())
 
 
 def clean_text(name: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -56,9 +55,7 @@ def clean_text(name: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> Colum
 
 def is_filled(name: str) -> Column:
     """Whether the column holds more than white space; false for null."""
-    text, last_space = identifier(name), WHITE_SPACE[-1]
-    starts_filled = f"{_starts_printable(text)} OR {text} >= {literal(chr(ord(last_space) + 1))}"
-    return F.expr(f"({starts_filled} OR btrim({text}, {literal(WHITE_SPACE)}) <> '') IS TRUE")
+    return F.coalesce(trim(name) != "", F.lit(False))
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -72,15 +69,6 @@ def look_up(key: Column, mapping: Mapping[Any, Any]) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
-def _is_bare(text: str) -> str:
-    """Whether both ends are printable ASCII: true of most values, and far cheaper than trimming."""
-    last_byte = f"substring(CAST({text} AS BINARY), -1)"
-    return f"{_starts_printable(text)} AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-
-
-def _starts_printable(text: str) -> str:
-    return f"({text} >= '!' AND {text} < chr(127))"
-
-
-def _is_one_of(text: str, tokens: Sequence[str]) -> str:
-    return f"array_contains(array({', '.join(map(literal, tokens))}), {text})"
+def _byte_among(text: str, position: int, choices: set[bytes]) -> str:
+    byte = f"substring(CAST({text} AS BINARY), {position}, 1)"
+    return f"contains(X'{b''.join(sorted(choices)).hex()}', {byte})"

@@ -1,9 +1,7 @@
 """Chi-square statistics and Cramer's V between categorical columns.
 
-With cell counts O, row totals R and column totals C, Pearson's statistic is
-``n * (sum(O * O / (R * C)) - 1)``. The sum runs over the occupied cells only and still accounts for
-the empty ones, so tables with millions of levels are never filled in. A 2x2 table gets Yates'
-continuity correction. V has no bias correction and is null if a side has fewer than two levels.
+A 2x2 table gets Yates' continuity correction. V has no bias correction and is null if a side has
+fewer than two levels. Any number of columns or pairs takes one scan.
 """
 
 import itertools
@@ -12,19 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numbers import clamp
-from tallyframe.plans.joins import join_on
-from tallyframe.plans.reshaping import (
-    melt_levels,
-    mirror_pairs,
-    text_array,
-    unless_grouped_add_null_row,
-)
-
-Pair = tuple[str, str]
-
-# A mean square contingency below this is what rounding leaves of exact independence.
-_ROUNDING_NOISE = 4e-16
+from tallyframe.operators.contingency import STATISTICS, label_tables, pair_tables
+from tallyframe.plans.reshaping import Pair, mirror_pairs
 
 
 def chi_square(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
@@ -81,36 +68,29 @@ def ranking_from_pairs(tables: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pair_associations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
-    """Any number of contingency tables from one scan.
+    """``by``, column_a, column_b, n, levels_a, levels_b, chi2, corrected and v for each pair.
 
-    The columns are ``by``, column_a, column_b, n, levels_a, levels_b, chi2, corrected and v. Pairs
-    that all end in the same boolean column take the shorter plan of ``label_associations``.
+    Pairs that all end in the same boolean column need no join.
     """
-    cols, targets = zip(*pairs)
-    if len(set(targets)) == 1 and dict(df.dtypes)[targets[0]] == "boolean":
-        tables = _label_tables(df, cols, targets[0], by).withColumns(
-            {"column_a": F.col("column_name"), "column_b": F.lit(targets[0])}
-        )
+    cols, (target, *others) = zip(*pairs)
+    if set(others) <= {target} and dict(df.dtypes)[target] == "boolean":
+        names = {"column_a": F.col("column_name"), "column_b": F.lit(target)}
+        tables = label_tables(df, cols, target, by).withColumns(names)
     else:
-        tables = _general_tables(df, pairs, by)
-    statistics = ["n", "levels_a", "levels_b", "chi2", "corrected", "v"]
-    return tables.select(*by, "column_a", "column_b", *statistics)
+        tables = pair_tables(df, pairs, by)
+    return tables.select(*by, "column_a", "column_b", *STATISTICS)
 
 
 def label_associations(
     df: DataFrame, cols: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each column against a 0/1 label: ``by``, column_name, n, positive_count, chi2 and v.
-
-    Both classes fit into one row per level, which spares the join of ``pair_associations``.
-    chi2 is null where v is.
-    """
-    tables = _label_tables(df, cols, label, by)
-    return tables.select(*by, "column_name", "n", "positive_count", _chi2_where_v_is_defined(), "v")
+    """Each column against a 0/1 label: ``by``, column_name, n, chi2 (null where v is) and v."""
+    tables = label_tables(df, cols, label, by)
+    return tables.select(*by, "column_name", "n", _chi2_where_v_is_defined(), "v")
 
 
 def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
-    """Whether a column is missing more often in one class of a 0/1 label.
+    """Whether a column is null more often in one class of a 0/1 label.
 
     The columns are column_name, missing_count, present_count, rate_missing and rate_present (the
     positive rate on each side), chi2 and v.
@@ -118,119 +98,15 @@ def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFram
 
     def side(name: str, level: str) -> list[Column]:
         here = F.col("level") == level
-        rows, positives = (F.sum(F.when(here, F.col(c))) for c in ("_rows", "_positives"))
+        rows, positives = (F.sum(F.when(here, F.col(c))) for c in ("row_count", "positive_count"))
         return [F.zeroifnull(rows).alias(f"{name}_count"), (positives / rows).alias(f"rate_{name}")]
 
-    gaps = df.select(label, *[F.col(name).isNull().alias(name) for name in cols])
+    gaps = df.select(label, *[F.isnull(name).alias(name) for name in cols])
     sides = [*side("missing", "true"), *side("present", "false")]
-    return _label_tables(gaps, cols, label, (), sides).select(
-        *["column_name", "missing_count", "present_count", "rate_missing", "rate_present"],
-        _chi2_where_v_is_defined(),
-        "v",
-    )
-
-
-def _general_tables(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
-    table = [*by, "_pair"]
-    cells = _cell_counts(df, pairs, by)
-    count, total_a, total_b = F.col("_count"), F.col("_total_a"), F.col("_total_b")
-
-    totals_a = cells.groupBy(*table, "_level_a").agg(F.sum(count).alias("_total_a"))
-    share = count / total_a
-    by_level_b = (
-        join_on(cells, totals_a, [*table, "_level_a"])
-        .groupBy(*table, "_level_b")
-        .agg(
-            F.sum(count).alias("_total_b"),
-            F.sum(count * share).alias("_weighted"),
-            F.sum(share).alias("_shares"),
-            F.min(total_a).alias("_total_a"),
-        )
-    )
-    names_a, names_b = (F.lit(list(side))[F.col("_pair")] for side in zip(*pairs))
-    tables = by_level_b.groupBy(*table).agg(
-        names_a.alias("column_a"),
-        names_b.alias("column_b"),
-        F.zeroifnull(F.sum(total_b)).alias("n"),
-        # The shares of each level of a add up to 1.
-        F.zeroifnull(F.round(F.sum("_shares"))).cast("long").alias("levels_a"),
-        F.count(total_b).alias("levels_b"),
-        (F.sum(F.col("_weighted") / total_b) - 1).alias("_contingency"),
-        F.min(total_a).alias("_smallest_a"),
-        F.min(total_b).alias("_smallest_b"),
-    )
-    return _with_statistics(tables)
-
-
-def _cell_counts(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
-    """``by``, _pair (its index), _level_a, _level_b and _count, which is null if a level is."""
-    names = list(dict.fromkeys(itertools.chain(*pairs)))
-    rows = df.select(*by, *[F.col(name).alias(f"_{i}") for i, name in enumerate(names)])
-    if len(pairs) > len(names):
-        # Categories repeat a lot, so equal rows are merged before each is copied to every pair.
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
-    else:
-        rows = rows.withColumn("_rows", F.lit(1))
-
-    levels = text_array([f"_{i}" for i in range(len(names))])
-    positions = [F.lit([names.index(name) for name in side]) for side in zip(*pairs)]
-    a, b = (F.col("_levels")[side[F.col("_pair")]] for side in positions)
-    complete = F.col("_level_a").isNotNull() & F.col("_level_b").isNotNull()
-    return (
-        unless_grouped_add_null_row(rows, by)
-        .select(*by, "_rows", levels.alias("_levels"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_pair"))
-        .withColumns({"_level_a": a, "_level_b": b})
-        .groupBy(*by, "_pair", "_level_a", "_level_b")
-        .agg(F.when(complete, F.sum("_rows")).alias("_count"))
-    )
-
-
-def _label_tables(
-    df: DataFrame, cols: Sequence[str], label: str, by: Sequence[str], extra: Sequence[Column] = ()
-) -> DataFrame:
-    """One row per table of a column against the label, with ``extra`` aggregates of its levels."""
-    counted = F.when(F.col("level").isNotNull(), F.col(label).cast("int"))
-    levels = melt_levels(unless_grouped_add_null_row(df, by), cols, [*by, label]).aggregate(
-        [*by, "level"],
-        F.nullifzero(F.count(counted)).alias("_rows"),
-        F.sum(counted).alias("_positives"),
-    )
-    rows, positives = F.col("_rows"), F.col("_positives")
-    classes = [positives, rows - positives]
-    sizes = [F.zeroifnull(F.sum(members)) for members in classes]
-    terms = [F.try_divide(F.sum(members / rows * members), F.sum(members)) for members in classes]
-    tables = levels.groupBy(*by, "column_name").agg(
-        F.zeroifnull(F.sum(rows)).alias("n"),
-        sizes[0].alias("positive_count"),
-        F.count(rows).alias("levels_a"),
-        (F.sign(sizes[0]) + F.sign(sizes[1])).alias("levels_b"),
-        (terms[0] + terms[1] - 1).alias("_contingency"),
-        F.min(rows).alias("_smallest_a"),
-        F.least(*sizes).alias("_smallest_b"),
-        *extra,
-    )
-    return _with_statistics(tables)
+    figures = ["missing_count", "present_count", "rate_missing", "rate_present"]
+    tables = label_tables(gaps, cols, label, extra=sides)
+    return tables.select("column_name", *figures, _chi2_where_v_is_defined(), "v")
 
 
 def _chi2_where_v_is_defined() -> Column:
     return F.expr("if(v IS NULL, NULL, chi2) AS chi2")
-
-
-def _with_statistics(tables: DataFrame) -> DataFrame:
-    """Turn _contingency (chi2 / n) and each side's smallest total into corrected, chi2 and v."""
-    n, contingency = F.col("n").cast("double"), F.col("_contingency")
-    fewest_levels = F.least("levels_a", "levels_b")
-    two_by_two = (F.col("levels_a") == 2) & (F.col("levels_b") == 2)
-    plain = F.when(contingency > _ROUNDING_NOISE, n * contingency).otherwise(0.0)
-
-    # All four cells of a 2x2 table are equally far from their expected counts, and chi2 is that
-    # distance squared, times the sum of the expected counts' reciprocals.
-    a, b = F.col("_smallest_a") / n, F.col("_smallest_b") / n
-    reciprocals = 1 / (n * a * (1 - a) * b * (1 - b))
-    yates = F.greatest(F.sqrt(plain / reciprocals) - 0.5, F.lit(0.0)) ** 2 * reciprocals
-
-    chi2 = F.when(two_by_two, yates).when(fewest_levels > 1, plain).when(n > 0, 0.0)
-    v = F.when(fewest_levels > 1, F.sqrt(F.col("chi2") / (n * (fewest_levels - 1))))
-    tested = tables.withColumns({"chi2": chi2, "corrected": two_by_two})
-    return tested.withColumn("v", clamp(v, 0.0, 1.0))

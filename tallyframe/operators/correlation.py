@@ -6,10 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numbers import as_measure, clamp
-from tallyframe.plans.reshaping import mirror_pairs, unless_grouped_add_null_row
-
-Pair = tuple[str, str]
+from tallyframe.functions.numbers import clamp
+from tallyframe.plans.reshaping import (
+    Pair,
+    melt_pairs,
+    mirror_pairs,
+    number_array,
+    unless_grouped_add_null_row,
+)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -34,35 +38,14 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -
     One scan gives ``by``, column_a, column_b, n, products (summed products of deviations), and for
     each side s in a and b: mean_s, squares_s (summed squared deviations), min_s and max_s.
     """
-    names = list(dict.fromkeys(itertools.chain(*pairs)))
-    positions = [F.lit([names.index(name) for name in side]) for side in zip(*pairs)]
-    index_a, index_b = (side[F.col("_pair")] for side in positions)
-    a, b = F.col("_values")[index_a], F.col("_values")[index_b]
-    complete = (
-        unless_grouped_add_null_row(df, by)
-        .select(*by, F.array(*map(as_measure, names)).alias("_values"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_pair"))
-        .withColumns({"_a": F.when(b.isNotNull(), a), "_b": F.when(a.isNotNull(), b)})
-    )
-
-    def side_moments(side: str) -> list[Column]:
-        value = f"_{side}"
-        return [
-            F.avg(value).alias(f"mean_{side}"),
-            F.regr_sxx(value, value).alias(f"squares_{side}"),
-            F.min(value).alias(f"min_{side}"),
-            F.max(value).alias(f"max_{side}"),
-        ]
-
-    moments = complete.groupBy(*by, "_pair").agg(
-        F.lit(names)[index_a].alias("column_a"),
-        F.lit(names)[index_b].alias("column_b"),
-        F.count("_a").alias("n"),
-        F.regr_sxy("_b", "_a").alias("products"),
-        *side_moments("a"),
-        *side_moments("b"),
-    )
-    return moments.drop("_pair")
+    moments = [
+        "regr_count(_b, _a) AS n",
+        "regr_sxy(_b, _a) AS products",
+        *_side_moments("a", "b"),
+        *_side_moments("b", "a"),
+    ]
+    values = melt_pairs(unless_grouped_add_null_row(df, by), pairs, number_array, by)
+    return values.aggregate(by, *map(F.expr, moments))
 
 
 def accumulate_moments(moments: DataFrame, period: str) -> DataFrame:
@@ -97,3 +80,13 @@ def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> Dat
     r = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
     exact = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
     return moments.select(*by, "column_a", "column_b", "n", F.when(varies, exact).alias("r"))
+
+
+def _side_moments(side: str, other: str) -> list[str]:
+    value = f"if(_{other} IS NULL, NULL, _{side})"
+    return [
+        f"avg({value}) AS mean_{side}",
+        f"regr_sxx(_{other}, _{side}) AS squares_{side}",
+        f"min({value}) AS min_{side}",
+        f"max({value}) AS max_{side}",
+    ]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.association import label_associations
+from tallyframe.operators.contingency import label_tables
 from tallyframe.operators.mean_tests import welch_ttest
 from tallyframe.plans.reshaping import melt_levels
 
@@ -40,12 +40,9 @@ def shift_tests(
         "t_stat",
         "p",
     )
-    categories = label_associations(rows, categorical, "_new").select(
-        "column_name",
-        (F.col("n") - F.col("positive_count")).alias("n_train"),
-        F.col("positive_count").alias("n_new"),
-        "v",
-    )
+    n_new = F.zeroifnull(F.sum("positive_count")).alias("n_new")
+    tables = label_tables(rows, categorical, "_new", extra=[n_new])
+    categories = tables.selectExpr("column_name", "n - n_new AS n_train", "n_new", "v")
     return numbers.unionByName(categories, allowMissingColumns=True)
 
 

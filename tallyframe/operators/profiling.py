@@ -19,7 +19,7 @@ def overview(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("row_count"),
         F.lit(len(df.columns) - 1).alias("column_count"),
         F.count(label).alias("labelled_count"),
-        (F.avg(label) * 100).alias("positive_percent"),
+        F.avg(F.col(label) * 100).alias("positive_percent"),
     )
 
 

@@ -1,6 +1,6 @@
 """Long tables, which let one scan and one aggregate serve any number of columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,40 +10,79 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import as_measure
 from tallyframe.functions.sql_text import identifier
 
+Pair = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Melted:
-    """A table with one row per input row and melted column.
+    """A table with one row per input row and melted column, or pair of columns.
 
-    The column is known by its position, ``_column``, which groups about twice as fast as a name.
+    Which one it is stands in ``_position``, a number that groups about twice as fast as a name.
+    ``names`` holds the columns that replace it in results, with their value at each position.
     """
 
     rows: DataFrame
-    names: Sequence[str]
+    names: Mapping[str, Sequence[str]]
 
     def aggregate(self, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-        """``keys``, column_name and the aggregates of each such group."""
-        return self._with_names(self.rows.groupBy(*keys, "_column").agg(*aggregates))
+        """``keys``, the name columns and the aggregates of each such group."""
+        return self.with_names(self.rows.groupBy(*keys, "_position").agg(*aggregates))
 
     def named(self) -> DataFrame:
-        """The rows, with column_name in place of the position."""
-        return self._with_names(self.rows)
+        """The rows, with names in place of the position."""
+        return self.with_names(self.rows)
 
-    def _with_names(self, df: DataFrame) -> DataFrame:
-        name = F.get(F.lit(list(self.names)), "_column").alias("column_name")
-        return df.select(*[name if column == "_column" else column for column in df.columns])
+    def with_names(self, df: DataFrame) -> DataFrame:
+        """Put the names in place of the position in a table derived from the rows."""
+        columns, at = list(df.columns), df.columns.index("_position")
+        columns[at : at + 1] = [
+            F.get(F.lit(list(values)), "_position").alias(name)
+            for name, values in self.names.items()
+        ]
+        return df.select(*columns)
 
 
 def melt_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
-    """Melt numeric columns into a double named value, next to the ``keep`` columns."""
-    values = F.posexplode(F.array(*map(as_measure, cols))).alias("_column", "value")
-    return Melted(df.select(*keep, values), cols)
+    """Melt numeric columns into column_name and the double value, next to ``keep``."""
+    values = F.posexplode(number_array(cols)).alias("_position", "value")
+    return Melted(df.select(*keep, values), {"column_name": cols})
 
 
 def melt_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
-    """Melt categorical columns into text named level, next to the ``keep`` columns."""
-    levels = F.posexplode(text_array(cols)).alias("_column", "level")
-    return Melted(df.select(*keep, levels), cols)
+    """Melt categorical columns into column_name and the text level, next to ``keep``."""
+    levels = F.posexplode(text_array(cols)).alias("_position", "level")
+    return Melted(df.select(*keep, levels), {"column_name": cols})
+
+
+def melt_pairs(
+    df: DataFrame,
+    pairs: Sequence[Pair],
+    as_array: Callable[[Sequence[str]], Column],
+    keep: Sequence[str] = (),
+) -> Melted:
+    """Melt pairs of columns into column_a, column_b and their values _a and _b, after ``keep``."""
+    cols = columns_of(pairs)
+    sides = dict(zip("ab", zip(*pairs)))
+
+    def value(names: Sequence[str]) -> Column:
+        return F.get("_values", F.get(F.lit([cols.index(name) for name in names]), "_position"))
+
+    rows = (
+        df.select(*keep, as_array(cols).alias("_values"))
+        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+        .select(*keep, "_position", *[value(names).alias(f"_{s}") for s, names in sides.items()])
+    )
+    return Melted(rows, {f"column_{side}": names for side, names in sides.items()})
+
+
+def columns_of(pairs: Sequence[Pair]) -> list[str]:
+    """The distinct column names in ``pairs``."""
+    return list(dict.fromkeys(name for pair in pairs for name in pair))
+
+
+def number_array(cols: Sequence[str]) -> Column:
+    """The values of numeric columns as one array of doubles, with NaN as null."""
+    return F.array(*map(as_measure, cols))
 
 
 def text_array(cols: Sequence[str]) -> Column:

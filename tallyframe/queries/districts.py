@@ -47,7 +47,7 @@ def district_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each cleaned category goes with the income class in each district."""
     rows = census.clean_strictly(_located_records(spark, data_dir))
-    return label_associations(rows, census.CATEGORICAL, "label", _DISTRICT).drop("positive_count")
+    return label_associations(rows, census.CATEGORICAL, "label", _DISTRICT)
 
 
 def top_education_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

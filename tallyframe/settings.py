@@ -23,7 +23,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tallyframe.broadcastBytes", 128 * _MEBIBYTE)
 
 # The largest group of an aggregated table, uncompressed, that a single task sorts.
-SORTED_GROUP_BYTES = Limit("spark.tallyframe.sortedGroupBytes", 16 * _MEBIBYTE)
+SORTED_GROUP_BYTES = Limit("spark.tallyframe.sortedGroupBytes", 8 * _MEBIBYTE)
 
 # The most rows of one key that a single task of a shuffle join receives.
 JOIN_KEY_ROWS = Limit("spark.tallyframe.joinKeyRows", 1_000_000)

@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyframe.filesystem import Location, require_input
 
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -40,14 +43,22 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(require_input(spark, path))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that works off a backlog in steps and takes a new file whatever its age.
+
+    By default, Spark would skip a file that is moved in with a timestamp more than a week old.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 10_000
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream a Parquet file or folder. A backlog is worked off ``files_per_batch`` at a time."""
+    """Stream a Parquet file or folder."""
     if Location(spark, require_input(spark, path)).is_file():
         # A file stream takes a single file only if it is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).load(path, "parquet", maxFilesPerTrigger=files_per_batch)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def schema_of(**types: T.DataType) -> T.StructType:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyframe.filesystem import require_input
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.staging import stage
-from tallyframe.sources.tables import small_table
+from tallyframe.sources.tables import file_stream, small_table
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -47,7 +47,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_whole_files``, as the files arrive."""
-    return _with_file(spark.readStream.text(require_input(spark, path), wholetext=True))
+    return _with_file(file_stream(spark).text(require_input(spark, path), wholetext=True))
 
 
 def _with_file(texts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -18,6 +19,9 @@ from tallyframe.streaming.sales import start_totals
 from tests import awkward_data
 from tests.support import assert_matches_sql, assert_rows, write_files
 
+# The timestamp of files that are moved into a folder long after they were written.
+LONG_AGO = 10**9
+
 STREAMS = {
     "stream_sales_validation": sales.ENTRIES,
     "stream_sales_totals": sales.RECORDS,
@@ -35,7 +39,10 @@ def arrivals(data_dir, table, count=3):
     folder = Path(table.path(data_dir))
     folder.mkdir()
     for number in range(count):
-        awkward_data.write_table(folder / f"{number}.parquet", table, rows[number::count])
+        file = folder / f"{number}.parquet"
+        awkward_data.write_table(file, table, rows[number::count])
+        if number:
+            os.utime(file, (LONG_AGO, LONG_AGO))
         yield str(folder)
 
 
@@ -80,6 +87,24 @@ def test_a_running_stream_keeps_only_its_newest_releases(
     assert_matches_sql(totals, "stream_sales_totals", awkward_dir)
 
 
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
+    source = str(tmp_path / "sales.parquet")
+    awkward_data.write_table(source, sales.RECORDS, [(1, "r", "c", 5, "m", None)] * 50_000)
+    [query] = start_totals(stream_parquet(spark, source, sales.RECORDS.schema), output)
+    query.awaitTermination()
+    states = [state.customMetrics for state in query.lastProgress.stateOperators]
+    assert 0 < sum(state.get("numDroppedDuplicateRows", 0) for state in states) < 50
+    assert_rows(current_release(spark, output).read_table("totals"), [("m", "r", "c", 1, 5)])
+
+
+def test_a_partitioned_folder_keeps_its_partition_column(spark, tmp_path, small_dir, output):
+    by_class = AUDITS.read(spark, small_dir).write.partitionBy("actual")
+    by_class.parquet(AUDITS.path(tmp_path))
+    assert main(["stream-model-scores", AUDITS.path(tmp_path), output]) == 0
+    scores = current_release(spark, output).read_table("scores")
+    assert_matches_sql(scores, "stream_daily_model_scores", small_dir)
+
+
 def test_scoring_keeps_its_first_model_across_restarts(spark, tmp_path, awkward_dir, output):
     model_dir, records = str(tmp_path / "model"), census.RECORDS.read(spark, awkward_dir)
     train_logistic(records, model_dir)
