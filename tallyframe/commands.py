@@ -3,6 +3,7 @@
 ``tallyframe.cli`` offers each one as a command, with its parameters as the options.
 """
 
+from datetime import datetime, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tallyframe.jobs import (
     variable_relationships,
     weight_analysis,
 )
-from tallyframe.sources.releases import new_release
+from tallyframe.sources.releases import publish
 from tallyframe.sources.tables import read_parquet, stream_parquet
 from tallyframe.sources.text_files import read_whole_files, stream_whole_files
 from tallyframe.streaming import audits as audit_streams
@@ -123,7 +124,8 @@ def score_intake(spark: SparkSession, source: str, model: str, output: str) -> N
 def add_census_months(
     spark: SparkSession, source: str, output: str, before_month: str | None = None
 ) -> None:
-    """Extend the history of correlations by the new months of a Parquet census table."""
+    """Extend the history of correlations by the months of a Parquet census that have ended."""
+    before_month = before_month or datetime.now(timezone.utc).strftime("%Y-%m")
     incremental_correlations.add_months(read_parquet(spark, source), output, before_month)
 
 
@@ -214,9 +216,7 @@ def stream_model_scores(
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run one of the ready-made queries on a data folder and publish it as a table of its name."""
-    result = queries.find(name)(spark, data_dir)
-    with new_release(spark, output) as release:
-        release.write_table(name, result)
+    publish(output, **{name: queries.find(name)(spark, data_dir)})
 
 
 def _read_census(

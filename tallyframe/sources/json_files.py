@@ -21,8 +21,9 @@ _STANDARD_JSON = {
 def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``records``, the typed records in each row's ``content``.
 
-    It is null unless the content is one complete JSON array of objects. Absent keys, and values
-    that do not fit their declared type, are null; undeclared keys are ignored.
+    Content that is one complete JSON array of objects is replaced by null; any other content stays
+    and has null records. Absent keys, and values that do not fit their declared type, are null.
+    Undeclared keys are ignored.
     """
     # Values other than text are read as variants, so that one bad value does not fail its file.
     loose = T.StructType(
@@ -44,7 +45,9 @@ def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     well_formed = F.col("_file.closed") & F.col("_file.malformed").isNull()
     readable = well_formed & (F.size("_file.values") == 1) & F.forall(items, F.isnotnull)
     records = F.transform(items, lambda item: F.struct(*[_typed(item, f) for f in schema]))
-    return parsed.select(*files.columns, F.when(readable, records).alias("records"))
+    unread = F.when(readable, None).otherwise(F.col("content"))
+    outcome = {"records": F.when(readable, records), "content": unread}
+    return parsed.withColumns(outcome).drop("_file")
 
 
 def explode_records(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:

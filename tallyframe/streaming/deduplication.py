@@ -7,8 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def drop_resent(stream: DataFrame, key: str) -> DataFrame:
@@ -31,11 +36,11 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     The keys of ``drop_resent`` would outgrow the default store, which lives on the heap.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

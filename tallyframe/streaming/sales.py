@@ -69,7 +69,7 @@ def start_json_ingest(
         key,
         F.when(readable, F.size("records")).otherwise(0).cast("long").alias("record_count"),
         total.alias("total"),
-        F.when(~readable, F.col("content")).alias("content"),
+        "content",
         F.when(readable, "loaded").otherwise("unreadable").alias("status"),
     )
     writers = {

@@ -170,7 +170,10 @@ def test_json_totals_are_ordered_and_unreadable_files_set_aside(tmp_path, output
         "b.json": '[{"region": "a", "amount": 3}]',
         "c.json": "export failed",
     }
-    assert main(["total-sales-json", write_files(tmp_path / "in", files), output]) == 0
+    source = write_files(tmp_path / "in", files)
+    assert main(["load-sales-json", source, output]) == 0
+    assert_rows(published("records").select("record_no", "amount"), [(1, 2), (2, 9), (1, 3)])
+    assert main(["total-sales-json", source, output]) == 0
     assert values_of(published("totals"), "total") == [9, 5]
     assert values_of(published("quarantine"), "content") == ["export failed"]
 
@@ -215,11 +218,11 @@ def test_sales_files_count_once_even_after_a_stop(spark, tmp_path, output, publi
     assert values_of(published("quarantine"), "errors") == ["amount:float_parsing"]
 
 
-def test_correlation_history_needs_no_earlier_records(spark, awkward_dir, output):
+def test_correlation_history_needs_no_earlier_records(spark, awkward_dir, output, published):
     records = census.RECORDS.read(spark, awkward_dir)
     later = records.filter("collected_at >= TIMESTAMP '2025-09-01T00:00:00Z'")
     assert add_months(records, output, before_month="2025-09").count() == 10
     assert add_months(later, output, before_month="2025-10").count() == 20
-    for _ in range(2):
-        history = add_months(later, output)
-    assert_matches_sql(history, "incremental_correlations", awkward_dir)
+    assert_matches_sql(add_months(later, output), "incremental_correlations", awkward_dir)
+    assert main(["add-census-months", census.RECORDS.path(awkward_dir), output]) == 0
+    assert_matches_sql(published("history"), "incremental_correlations", awkward_dir)

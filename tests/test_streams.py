@@ -15,7 +15,7 @@ from tallyframe.jobs.income_classifier import score_intake, train_logistic
 from tallyframe.sources.releases import Release, current_release
 from tallyframe.sources.tables import stream_parquet
 from tallyframe.streaming import sinks
-from tallyframe.streaming.sales import start_totals
+from tallyframe.streaming.sales import read_validation_outcomes, start_totals
 from tests import awkward_data
 from tests.support import assert_matches_sql, assert_rows, write_files
 
@@ -53,6 +53,25 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path, awkward_dir, output,
     assert_matches_sql(queries.find(name)(spark, str(tmp_path), output), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "name"),
+    [
+        ("stream-sales-totals", "totals", "stream_sales_totals"),
+        ("stream-income-rates", "rates", "stream_weekly_income_rates"),
+        ("stream-welch-tests", "tests", "stream_welch_tests"),
+    ],
+)
+def test_commands_keep_their_tables_current(spark, small_dir, output, command, table, name):
+    assert main([command, STREAMS[name].path(small_dir), output]) == 0
+    assert_matches_sql(current_release(spark, output).read_table(table), name, small_dir)
+
+
+def test_validation_command_routes_every_entry(spark, small_dir, output):
+    assert main(["stream-sales-validation", sales.ENTRIES.path(small_dir), output]) == 0
+    entries = sales.ENTRIES.read(spark, small_dir).select("entry_id")
+    assert_rows(read_validation_outcomes(spark, output).select("entry_id"), entries.collect())
+
+
 @pytest.mark.parametrize("published_before_stop", [True, False])
 def test_a_batch_that_was_cut_short_is_applied_once(
     spark, tmp_path, awkward_dir, output, monkeypatch, published_before_stop
@@ -107,7 +126,8 @@ def test_a_partitioned_folder_keeps_its_partition_column(spark, tmp_path, small_
 
 def test_scoring_keeps_its_first_model_across_restarts(spark, tmp_path, awkward_dir, output):
     model_dir, records = str(tmp_path / "model"), census.RECORDS.read(spark, awkward_dir)
-    train_logistic(records, model_dir)
+    source = census.RECORDS.path(awkward_dir)
+    assert main(["train-logistic", source, model_dir, "--source-format", "parquet"]) == 0
     intake = census.INTAKE.read(spark, awkward_dir)
     expected = score_intake(intake, model_dir, str(tmp_path / "batch"))
 
