@@ -114,9 +114,17 @@ def clean_leniently(records: DataFrame) -> DataFrame:
     return with_high_flag(fill_missing(kept, ["workclass", "occupation"]))
 
 
+def training_rows(records: DataFrame) -> DataFrame:
+    """Key, features and label of the ``labelled`` rows; fails if a column is missing.
+
+    The text is left as it is, since a model cleans its own input.
+    """
+    return select_features(labelled(conform_columns(records, [ROLES.key, *COLUMNS])), ROLES)
+
+
 def feature_table(records: DataFrame) -> DataFrame:
-    """The strictly cleaned input of the income models; fails if a column is missing."""
-    return select_features(clean_strictly(conform_columns(records, [ROLES.key, *COLUMNS])), ROLES)
+    """The ``training_rows`` as a model sees them, with their categories cleaned."""
+    return clean_strings(training_rows(records), CATEGORICAL)
 
 
 def income_gap_tests(

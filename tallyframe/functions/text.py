@@ -25,11 +25,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 MISSING_MARKERS = ("?",)
 
 
-def null_if_in_sql(text: str, tokens: Sequence[str]) -> str:
-    """SQL that is null where the whole of ``text`` is one of ``tokens``."""
-    return f"if({text} IN ({', '.join(map(literal, tokens))}), NULL, {text})" if tokens else text
-
-
 def clean_text_sql(text: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> str:
     """SQL that trims Unicode white space off ``text`` and then turns a marker into null.
 
@@ -39,7 +34,9 @@ def clean_text_sql(text: str, null_tokens: Sequence[str] = MISSING_MARKERS) -> s
     first_bytes = {item.encode()[:1] for item in [*WHITE_SPACE, *null_tokens]}
     last_bytes = {space.encode()[-1:] for space in WHITE_SPACE}
     suspect = f"{_byte_among(text, 1, first_bytes)} OR {_byte_among(text, -1, last_bytes)}"
-    cleaned = null_if_in_sql(f"btrim({text}, {literal(WHITE_SPACE)})", null_tokens)
+    cleaned = f"btrim({text}, {literal(WHITE_SPACE)})"
+    if null_tokens:
+        cleaned = f"if({cleaned} IN ({', '.join(map(literal, null_tokens))}), NULL, {cleaned})"
     return f"if({suspect}, {cleaned}, {text})"
 
 

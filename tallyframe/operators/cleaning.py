@@ -10,7 +10,14 @@ from pyspark.sql import types as T
 
 from tallyframe.errors import MissingColumnsError, UnknownLabelsError
 from tallyframe.functions.numbers import as_measure
-from tallyframe.functions.text import MISSING_MARKERS, WHITE_SPACE, clean_text, look_up
+from tallyframe.functions.sql_text import identifier, literal
+from tallyframe.functions.text import (
+    MISSING_MARKERS,
+    WHITE_SPACE,
+    clean_text,
+    clean_text_sql,
+    look_up,
+)
 from tallyframe.plans.ordering import with_place
 
 _LABELS_IN_MESSAGE = 50
@@ -64,7 +71,7 @@ def flag_equals(df: DataFrame, col: str, positive: Any, output: str = "flag") ->
 
 def label_text(col: str) -> Column:
     """A class label without its padding and trailing dots; null if it is missing."""
-    return F.rtrim(clean_text(col), F.lit("."))
+    return F.expr(f"trim(TRAILING '.' FROM {clean_text_sql(identifier(col))})")
 
 
 def encode_label(
@@ -110,7 +117,8 @@ def select_features(df: DataFrame, roles: Roles) -> DataFrame:
 
 def _label_class(col: str, mapping: Mapping[str, int]) -> Column:
     # Nearly all labels are clean, and looking them up as they are spares their trimming.
-    return F.coalesce(look_up(F.col(col), mapping), look_up(label_text(col), mapping))
+    trimmed = F.expr(f"trim(TRAILING '.' FROM btrim({identifier(col)}, {literal(WHITE_SPACE)}))")
+    return F.coalesce(look_up(F.col(col), mapping), look_up(trimmed, mapping))
 
 
 def _unknown_label_counts(df: DataFrame, col: str, mapping: Mapping[str, int]) -> DataFrame:

@@ -46,7 +46,8 @@ def combine_figures(*sections: DataFrame) -> DataFrame:
 def analysis_report(df: DataFrame, numeric: Sequence[str], group: str, label: str) -> DataFrame:
     """The figures of a report on a 0/1 label (1 is 'high', 0 is 'low'), rounded for print.
 
-    The sections are 'overview', 'summary', 'correlation', 'ttest' and 'top_<group>'.
+    The sections are 'overview', 'summary', 'correlation', 'ttest' and 'top_<group>'. Each is an
+    aggregate of just its own few columns, which are cheaper to read again than to cache.
     """
 
     def rounded(name: str, digits: int) -> Column:

@@ -56,4 +56,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     salted = with_pieces(rows).select(*rows.columns, own_salt)
     repeated = with_pieces(table).select(*table.columns, every_salt)
+    # Without the hint, Spark might broadcast the table after all, going by its compressed size.
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -45,9 +45,8 @@ def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     well_formed = F.col("_file.closed") & F.col("_file.malformed").isNull()
     readable = well_formed & (F.size("_file.values") == 1) & F.forall(items, F.isnotnull)
     records = F.transform(items, lambda item: F.struct(*[_typed(item, f) for f in schema]))
-    unread = F.when(readable, None).otherwise(F.col("content"))
-    outcome = {"records": F.when(readable, records), "content": unread}
-    return parsed.withColumns(outcome).drop("_file")
+    typed = with_evaluated(parsed, {"records": F.when(readable, records)}).drop("_file")
+    return typed.withColumn("content", F.when(F.isnull("records"), F.col("content")))
 
 
 def explode_records(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
