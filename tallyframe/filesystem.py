@@ -26,11 +26,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
-    def create_file(self, text: str = "") -> None:
-        """Write a small UTF-8 file; fails if it exists."""
+    def create_file(self, content: str | bytes = "") -> None:
+        """Write a small file, text as UTF-8; fails if it exists."""
         stream = self._storage.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
 

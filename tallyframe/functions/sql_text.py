@@ -1,11 +1,19 @@
 """Names and values written safely into SQL text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def identifier(name: str) -> str:
     """A quoted column name, which may hold hyphens, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def column(name: str) -> Column:
+    """The column with exactly this name; a dot in it does not reach into a struct."""
+    return F.col(identifier(name))
+
+
 def literal(text: str) -> str:
     """A string constant in which no quote, backslash or ${variable} means anything."""
     return f"CAST(X'{text.encode('utf-8').hex()}' AS STRING)"

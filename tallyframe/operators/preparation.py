@@ -16,11 +16,12 @@ from tallyframe.functions.numbers import as_measure
 from tallyframe.functions.text import look_up
 from tallyframe.operators.profiling import level_counts
 from tallyframe.operators.quantiles import count_values, exact_distributions, tally
-from tallyframe.operators.splitting import FOLDS, MOST_CLASSES
+from tallyframe.operators.splitting import FOLDS
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_place
 from tallyframe.plans.reshaping import first_per_group, melt_levels
 from tallyframe.plans.staging import collect_at_most, stage
+from tallyframe.settings import MOST_CLASSES
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,8 @@ def scale_out_of_fold(
 
 def class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
     """The number of rows in each class that occurs."""
-    sizes = collect_at_most(df.groupBy(label).count(), MOST_CLASSES, "classes")
+    most, what = MOST_CLASSES.value(df.sparkSession), f"classes for {MOST_CLASSES.key}"
+    sizes = collect_at_most(df.groupBy(label).count(), most, what)
     return {member: rows for member, rows in sizes if member is not None}
 
 

@@ -1,4 +1,4 @@
-"""Repeatable train/test splits and folds that keep the class shares.
+"""Repeatable train/test splits, folds and samples that keep the class shares.
 
 Every row has a *draw*, a seeded hash of its unique key, and each class is cut at fixed ranks of its
 draws. The result depends on the keys alone, not on how the rows are ordered or partitioned.
@@ -19,13 +19,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.errors import TooManyLevelsError
+from tallyframe.functions.sql_text import column
 from tallyframe.plans.ordering import with_place
 from tallyframe.plans.staging import collect_at_most
+from tallyframe.settings import MOST_CLASSES
 
 SEED = 42
 TEST_SIZE = 0.2
 FOLDS = 3
-MOST_CLASSES = 100
 
 _SLICE_BITS = 10
 
@@ -63,6 +65,21 @@ def stratified_folds(
     return df.withColumn("fold", part)
 
 
+def stratified_sample(
+    df: DataFrame, label: str, key: str, max_rows: int, balanced: bool = False, seed: int = SEED
+) -> DataFrame:
+    """At most ``max_rows`` rows, and all of them if there are no more.
+
+    The classes keep their shares, or get equal ones as far as their rows go if ``balanced``. The
+    choice is independent of splits and folds with the same seed.
+    """
+    if max_rows < 1:
+        raise ValueError("max_rows must be positive")
+    draw = F.xxhash64(_draw(key, seed))
+    part = _part(df, label, draw, lambda sizes: sample_quotas(sizes, max_rows, balanced))
+    return df.filter(part == 0)
+
+
 def stable_split(
     df: DataFrame, key: str, test_size: float = TEST_SIZE, seed: int = SEED
 ) -> DataFrame:
@@ -82,6 +99,21 @@ def split_quotas(sizes: Sequence[int], test_share: Fraction) -> list[list[int]]:
     return [[test, size - test] for test, size in zip(tests, sizes)]
 
 
+def sample_quotas(sizes: Sequence[int], max_rows: int, balanced: bool) -> list[list[int]]:
+    """The number of sampled rows and of other rows in each class."""
+    if sum(sizes) <= max_rows:
+        return [[size, 0] for size in sizes]
+    # The smallest class is served first, so that rounding never leaves it out.
+    quotas, rows_left = {}, sum(sizes)
+    for index in sorted(range(len(sizes)), key=sizes.__getitem__):
+        size = sizes[index]
+        share = Fraction(1, len(sizes) - len(quotas)) if balanced else Fraction(size, rows_left)
+        quotas[index] = min(size, math.ceil(share * max_rows))
+        max_rows -= quotas[index]
+        rows_left -= size
+    return [[quotas[index], size - quotas[index]] for index, size in enumerate(sizes)]
+
+
 def fold_quotas(sizes: Sequence[int], k: int) -> list[list[int]]:
     """The fold sizes of each class, as if all rows were dealt out in turn, class after class."""
     dealt = itertools.accumulate(sizes, initial=0)
@@ -98,27 +130,30 @@ def _checked_share(test_size: float) -> Fraction:
 
 
 def _draw(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), key)
+    return F.xxhash64(F.lit(seed), column(key))
 
 
 def _part(df: DataFrame, label: str, draw: Column, quotas: Quotas) -> Column:
     """The index of each row's part: how many of its class's cuts its draw has reached."""
     draws = df.select(
-        F.col(label).alias("label"),
+        column(label).alias("label"),
         F.shiftright(draw, 64 - _SLICE_BITS).alias("slice"),
         draw.alias("draw"),
     )
     part = F.lit(0)
     for member, first_draw in _draws_at(draws, _locate_cuts(draws, quotas)):
-        part += (F.col(label).eqNullSafe(member) & (draw >= first_draw)).cast("int")
+        part += (column(label).eqNullSafe(member) & (draw >= first_draw)).cast("int")
     return part
 
 
 def _locate_cuts(draws: DataFrame, quotas: Quotas) -> list[_Cut]:
     counts = draws.groupBy("label", "slice").count()
+    most, what = MOST_CLASSES.value(draws.sparkSession), f"classes for {MOST_CLASSES.key}"
     classes = defaultdict(dict)
-    for member, piece, rows in collect_at_most(counts, MOST_CLASSES << _SLICE_BITS, "classes"):
+    for member, piece, rows in collect_at_most(counts, most << _SLICE_BITS, what):
         classes[member][piece] = rows
+    if len(classes) > most:
+        raise TooManyLevelsError(f"Too many {what}")
 
     members = sorted(classes, key=repr)
     cuts = []

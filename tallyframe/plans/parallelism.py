@@ -1,7 +1,8 @@
-"""Keeping the whole cluster busy with few input files, or with many short actions."""
+"""Keeping the whole cluster busy with a small input, or with many short actions."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,19 +12,20 @@ Outcome = TypeVar("Outcome")
 
 _MOST_THREADS = 6
 
+# Spark gives every core a split of its own once a scan has this much for each.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly work, unless they come from enough files already."""
+    """Deal a small table out to all cores before costly work. A large one is never shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # The files are counted in the JVM, since DataFrame.inputFiles would fetch each name singly.
-    if df.isStreaming or len(df._jdf.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Outcome]]) -> list[Outcome]:
     """Run independent Spark actions at the same time and return their outcomes in order."""
     inherit_job_settings = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MOST_THREADS) as pool:
-        futures = [pool.submit(inherit_job_settings(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_settings(each)) for each in actions]
         return [future.result() for future in futures]

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from pyspark.sql import types as T
 
 from tallyframe.errors import TooManyLevelsError
 from tallyframe.filesystem import Location
+from tallyframe.functions.sql_text import column
 from tallyframe.settings import Limit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _BYTES_PER_FIELD = 8
 
+_scope_folder: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may leave it unset."""
@@ -40,12 +44,28 @@ def staging_path(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet and return the stored rows. They last until the application ends."""
-    path = staging_path(df.sparkSession)
+    """Write ``df`` as Parquet and return the stored rows.
+
+    They last until the enclosing ``staging_scope`` ends, or else the application.
+    """
+    scope = _scope_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else staging_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that the block stages as soon as it ends."""
+    folder = staging_path(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        Location(spark, folder).remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the block; lost parts are recomputed from their lineage."""
@@ -58,7 +78,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def fits(stored: DataFrame, limit: Limit, by: Sequence[str] = ()) -> bool:
     """Measure a stored table: is it, or each of its groups, within a limit of bytes?"""
-    sizes = stored.groupBy(*by).agg(F.sum(_row_bytes(stored.schema)).alias("_bytes"))
+    sizes = stored.groupBy(*map(column, by)).agg(F.sum(_row_bytes(stored.schema)).alias("_bytes"))
     return sizes.filter(F.col("_bytes") > limit.value(stored.sparkSession)).isEmpty()
 
 
@@ -81,7 +101,7 @@ def _row_bytes(schema: T.StructType) -> Column:
     size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            size += F.zeroifnull(F.octet_length(column(field.name)))
         elif not isinstance(field.dataType, T.AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+            size += F.zeroifnull(F.octet_length(F.to_json(column(field.name))))
     return size

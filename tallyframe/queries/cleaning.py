@@ -9,7 +9,7 @@ from tallyframe.jobs.census_loading import build_feature_table
 from tallyframe.operators import association
 from tallyframe.operators.cleaning import clean_strings, select_cohort, unexpected_labels
 from tallyframe.operators.profiling import positive_rates
-from tallyframe.queries._outputs import output_folder
+from tallyframe.sources.releases import output_folder
 
 
 def census_clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:

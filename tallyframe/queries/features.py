@@ -9,7 +9,7 @@ from tallyframe.operators import preparation, splitting
 from tallyframe.operators.cleaning import clean_strings
 from tallyframe.operators.drift import shift_tests, unseen_levels
 from tallyframe.operators.quantiles import SKETCH_ACCURACY
-from tallyframe.queries._outputs import output_folder
+from tallyframe.sources.releases import output_folder
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyframe.datasets import census, sales
 from tallyframe.functions.dates import utc_month
 from tallyframe.jobs.incremental_correlations import add_months
 from tallyframe.jobs.incremental_sales import add_lines
-from tallyframe.queries._outputs import output_folder
+from tallyframe.sources.releases import output_folder
 
 
 def incremental_sales_totals(

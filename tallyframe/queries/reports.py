@@ -7,7 +7,7 @@ from tallyframe.datasets.census_files import LINES, parse_deliveries, readable_r
 from tallyframe.jobs.income_report import publish_education_rates, publish_report
 from tallyframe.jobs.variable_relationships import publish_relationships
 from tallyframe.jobs.weight_analysis import publish_weight_analysis
-from tallyframe.queries._outputs import output_folder
+from tallyframe.sources.releases import output_folder
 
 
 def income_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

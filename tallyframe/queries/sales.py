@@ -18,7 +18,7 @@ from tallyframe.operators.cleaning import drop_missing
 from tallyframe.operators.profiling import sum_by_group
 from tallyframe.operators.quantiles import SKETCH_ACCURACY
 from tallyframe.operators.validation import failure_rates
-from tallyframe.queries._outputs import output_folder
+from tallyframe.sources.releases import output_folder
 
 
 def sales_json_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.datasets import census, sales
 from tallyframe.datasets.audits import AUDITS
 from tallyframe.jobs.income_classifier import train_logistic
-from tallyframe.queries._outputs import output_folder
-from tallyframe.sources.releases import current_release, find_release
+from tallyframe.sources.releases import current_release, find_release, output_folder
 from tallyframe.streaming import audits as audit_streams
 from tallyframe.streaming import census as census_streams
 from tallyframe.streaming import sales as sales_streams

@@ -1,4 +1,4 @@
-"""The size limits that choose between plans. Each can be changed as a Spark session setting."""
+"""Size limits that choose a plan or guard memory. Each can be changed as a session setting."""
 
 from dataclasses import dataclass
 
@@ -27,3 +27,6 @@ SORTED_GROUP_BYTES = Limit("spark.tallyframe.sortedGroupBytes", 8 * _MEBIBYTE)
 
 # The most rows of one key that a single task of a shuffle join receives.
 JOIN_KEY_ROWS = Limit("spark.tallyframe.joinKeyRows", 1_000_000)
+
+# The most classes that a label may have; a column with more is refused.
+MOST_CLASSES = Limit("spark.tallyframe.mostClasses", 1_000)
