@@ -225,7 +225,7 @@ def _judge(
     if further:
         rows = _with_findings_of(rows, further)
     rows = rows.withColumns(
-        {name: F.sort_array(F.array_distinct(name)) for name in ("item_ids", "matches")}
+        {"item_ids": F.sort_array(F.array_distinct("item_ids")), "matches": F.sort_array("matches")}
     )
     hits = F.col("n_hit")
     return rows.withColumn("n_hit", _covered_words(F.col("matches"))).withColumn(
