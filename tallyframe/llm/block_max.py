@@ -38,7 +38,7 @@ class BlockMaxIndex:
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` examples that share a term, nearest and then lowest first, and the cosines."""
+        """Up to ``k`` examples that share a term, nearest and then lowest first, with cosines."""
         first, last = self._term_offsets[terms], self._term_offsets[terms + 1]
         cuts, factors = ranges(first, last), np.repeat(weights, last - first)
         blocks = self._cut_block[cuts]

@@ -5,7 +5,7 @@ Adjacent turns of one role are merged into one message:
     <|im_start|>user
     first turn<|im_sep|>second turn<|im_end|>
 
-Every control string begins with ``<|``. Inside a text that pair is written ``<\|``, and one that has
+Every control string begins with ``<|``. Inside a text that pair is written ``<\|``, and one with
 backslashes in it already gets one more. So no text can forge a turn, and all can be read back.
 """
 

@@ -183,9 +183,8 @@ def _training_sample(
         sample = stage(sample.filter(F.col("text").rlike(r"\p{L}")).drop("key").distinct())
         share = max_bytes / max(sample.select("label").distinct().count(), 1)
         drawn = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-        placed = sample.withColumns(
-            {"place": F.row_number().over(drawn), "bytes": F.sum(F.octet_length("text")).over(drawn)}
-        )
+        so_far = {"place": F.row_number(), "bytes": F.sum(F.octet_length("text"))}
+        placed = sample.withColumns({name: each.over(drawn) for name, each in so_far.items()})
         table = placed.filter((F.col("bytes") <= share) | (F.col("place") == 1)).toArrow()
     return table.sort_by([("label", "ascending"), ("place", "ascending")])
 

@@ -60,12 +60,12 @@ class Forest:
 
     @cached_property
     def meeting_prefix(self) -> int:
-        """The longest prefix that gives a single pair the recall. Texts that share one must meet."""
+        """The longest prefix that gives a pair the recall. Texts that share one must meet."""
         lengths = range(self.depth, 0, -1)
         return next(each for each in lengths if self.miss(self.threshold, each) <= 1 - self.recall)
 
     def sketch(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text: a digest of its words, null if it has none, and its meeting node in each tree."""
+        """Per text: a digest of its words, null without any, and its meeting node in each tree."""
         words = _words(texts)
         hashes = _word_hashes(words)
         digests = [
@@ -109,7 +109,7 @@ class Forest:
         return links
 
     def _missed(self, links: Links, prefix: int, count: int) -> np.ndarray:
-        """Each text's expected unfound links: those like its found ones, and one at the threshold."""
+        """Each text's expected misses: links like its found ones, and one at the threshold."""
         miss = self.miss(links.similarity, prefix)
         ends = np.append(links.first, links.second)
         like_found = np.bincount(ends, np.tile(miss / (1 - miss), 2), count)

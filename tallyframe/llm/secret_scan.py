@@ -57,8 +57,8 @@ class Span(NamedTuple):
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add secrets, the kind, start and end of each ``Span``; a null or empty text has none.
 
-    Spans may overlap. They are ordered by start; on a tie the ``PATTERN_KINDS`` come first, in their
-    order. The span of an assignment runs from the name to the end of the value.
+    Spans may overlap. They are ordered by start; on a tie the ``PATTERN_KINDS`` come first, in
+    their order. The span of an assignment runs from the name to the end of the value.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:

@@ -49,7 +49,7 @@ def zipf_model(tokenizer: str | None = None) -> dict[bytes, float]:
     Such a vocabulary is in order of falling frequency, so Zipf's law turns ids into probabilities.
     The ranks are shifted by 256, as the single bytes come first in no such order.
     """
-    weights = {piece: 1 / (number + 256) for piece, number in read_vocabulary(tokenizer).ids.items()}
+    weights = {piece: 1 / (rank + 256) for piece, rank in read_vocabulary(tokenizer).ids.items()}
     total = math.fsum(weights.values())
     return {piece: math.log(weight / total) for piece, weight in weights.items()}
 

@@ -1,8 +1,8 @@
 """Toxicity from a text's nearest labelled examples, which are returned as evidence.
 
-Texts are TF-IDF vectors and are compared by their exact cosine. Abuse is a few words in a long text,
-so over all words two texts would be near for their topic alone. As is usual for nearest-neighbour
-text classifiers (Yang and Pedersen, 1997), the vectors therefore span only the terms that the labels
+Texts are TF-IDF vectors and are compared by their exact cosine. Abuse is a few words in a long
+text, so over all words two texts would be near for their topic alone. As is usual for such
+classifiers (Yang and Pedersen, 1997), the vectors therefore span only the terms that the labels
 show to matter. The neighbours vote, nearer ones with more weight, and a curve fitted on held-back
 examples turns the vote into a probability.
 """
@@ -240,7 +240,7 @@ def _calibrated_model(
 
 
 def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt scaling: slope and intercept, weakly drawn to a curve that takes votes at face value."""
+    """Platt scaling: slope and intercept, weakly drawn to taking the votes at face value."""
     face_value, pull = np.array([8.0, -4.0]), 0.1
     inputs = np.column_stack([votes, np.ones_like(votes)])
     # With this bound on the curvature in place of the Hessian, every step lowers the loss.
