@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words from the benchmark; empty ones stay."""
+    """Drop documents that are a twentieth or more benchmark passages; empty ones stay."""
     return drop_contaminated(spread(docs), BENCHMARK.read_as_stored(spark, sf_dir))
 
 
