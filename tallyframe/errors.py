@@ -23,11 +23,11 @@ class MissingColumnsError(InputError):
 
 
 class UnknownLabelsError(InputError):
-    """A label column holds values that belong to no class."""
+    """A label column holds ``count`` values of no class; the table at ``path`` lists them all."""
 
-    def __init__(self, labels: Iterable[str | None], more: bool = False) -> None:
-        self.labels = list(labels)
-        super().__init__(f"Unknown labels: {self.labels}{' and more' if more else ''}")
+    def __init__(self, first_labels: Iterable[str | None], count: int, path: str) -> None:
+        self.labels, self.count, self.path = list(first_labels), count, path
+        super().__init__(f"{count} unknown labels, all listed in {path}; the first: {self.labels}")
 
 
 class TooManyLevelsError(InputError):

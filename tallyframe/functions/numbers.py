@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.sql_text import identifier
 from tallyframe.functions.text import trim
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def measure_sql(name: str) -> str:
@@ -28,7 +28,7 @@ def parse_decimal(name: str) -> Column:
     """
     trimmed = trim(name)
     number = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    return F.when(trimmed.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

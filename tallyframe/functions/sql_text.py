@@ -1,5 +1,7 @@
 """Names and values written safely into SQL text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(identifier(name))
 
 
+def columns(names: Iterable[str]) -> list[Column]:
+    """The ``column`` of each name."""
+    return [column(name) for name in names]
+
+
 def literal(text: str) -> str:
     """A string constant in which no quote, backslash or ${variable} means anything."""
     return f"CAST(X'{text.encode('utf-8').hex()}' AS STRING)"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row
 
 from tallyframe.datasets import census
 from tallyframe.operators.cleaning import conform_columns
-from tallyframe.operators.profiling import rate_by_group
-from tallyframe.operators.reporting import SUMMARY_METRICS, analysis_report
+from tallyframe.operators.profiling import rank_rates
+from tallyframe.operators.reporting import SUMMARY_METRICS, analysis_report, group_tallies
 from tallyframe.plans.parallelism import side_by_side
 from tallyframe.sources.releases import new_release, publish
 
@@ -23,11 +23,12 @@ def publish_report(records: DataFrame, output: str) -> DataFrame:
     Publishes ``figures``, which is returned, the same as ``report.md``, and ``education_rates``.
     """
     cleaned = census.clean_leniently(conform_columns(records, census.COLUMNS))
+    tallies = group_tallies(cleaned, "education", "high")
     report, rates = side_by_side(
         records.sparkSession,
         [
-            partial(analysis_report, cleaned, census.MEASURES, "education", "high"),
-            partial(_education_rates, cleaned),
+            partial(analysis_report, cleaned, census.MEASURES, "education", "high", tallies),
+            partial(_education_rates, tallies),
         ],
     )
     with new_release(records.sparkSession, output) as release:
@@ -38,7 +39,7 @@ def publish_report(records: DataFrame, output: str) -> DataFrame:
 
 def publish_education_rates(records: DataFrame, output: str) -> DataFrame:
     """Publish and return only ``education_rates``: the high-income rates, lowest first."""
-    rates = _education_rates(census.clean_leniently(records))
+    rates = _education_rates(group_tallies(census.clean_leniently(records), "education", "high"))
     return publish(output, education_rates=rates)["education_rates"]
 
 
@@ -64,9 +65,9 @@ def render_markdown(figures: Iterable[Row]) -> str:
     return introduction + "".join(f"\n## {title}\n\n{body}\n" for title, body in chapters.items())
 
 
-def _education_rates(cleaned: DataFrame) -> DataFrame:
-    rates = rate_by_group(cleaned, ["education"], "high").drop("column_name")
-    return rates.withColumnsRenamed({"level": "education", "rate": "high_rate"}).orderBy("place")
+def _education_rates(tallies: DataFrame) -> DataFrame:
+    rates = rank_rates(tallies.select("education", "row_count", "rate"), "education")
+    return rates.withColumnRenamed("rate", "high_rate").orderBy("place")
 
 
 def _table(section: Section, subjects: Sequence[str], metrics: Sequence[str]) -> str:

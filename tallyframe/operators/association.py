@@ -10,8 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.contingency import STATISTICS, label_tables, pair_tables
-from tallyframe.plans.reshaping import Pair, mirror_pairs
+from tallyframe.functions.sql_text import column, columns
+from tallyframe.operators.contingency import (
+    STATISTICS,
+    counted_label_tables,
+    label_tables,
+    pair_tables,
+)
+from tallyframe.plans.reshaping import Pair, fan_out, mirror_pairs
 
 
 def chi_square(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
@@ -20,12 +26,13 @@ def chi_square(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFra
     chi2 is 0 if a side has one level, and null without rows.
     """
     tables = pair_associations(df, [(a, b)], by)
-    return tables.select(*by, "n", "levels_a", "levels_b", "chi2", "corrected")
+    return tables.select(*columns(by), "n", "levels_a", "levels_b", "chi2", "corrected")
 
 
 def cramers_v(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
     """``by``, n, levels_a, levels_b, chi2 and v. Pass the column with more levels as ``a``."""
-    return pair_associations(df, [(a, b)], by).select(*by, "n", "levels_a", "levels_b", "chi2", "v")
+    tables = pair_associations(df, [(a, b)], by)
+    return tables.select(*columns(by), "n", "levels_a", "levels_b", "chi2", "v")
 
 
 def association_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -78,7 +85,7 @@ def pair_associations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
         tables = label_tables(df, cols, target, by).withColumns(names)
     else:
         tables = pair_tables(df, pairs, by)
-    return tables.select(*by, "column_a", "column_b", *STATISTICS)
+    return tables.select(*columns(by), "column_a", "column_b", *STATISTICS)
 
 
 def label_associations(
@@ -86,7 +93,7 @@ def label_associations(
 ) -> DataFrame:
     """Each column against a 0/1 label: ``by``, column_name, n, chi2 (null where v is) and v."""
     tables = label_tables(df, cols, label, by)
-    return tables.select(*by, "column_name", "n", _chi2_where_v_is_defined(), "v")
+    return tables.select(*columns(by), "column_name", "n", _chi2_where_v_is_defined(), "v")
 
 
 def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
@@ -96,15 +103,31 @@ def missingness_bias(df: DataFrame, cols: Sequence[str], label: str) -> DataFram
     positive rate on each side), chi2 and v.
     """
 
-    def side(name: str, level: str) -> list[Column]:
-        here = F.col("level") == level
+    def side(name: str) -> list[Column]:
+        here = F.col("level") == name
         rows, positives = (F.sum(F.when(here, F.col(c))) for c in ("row_count", "positive_count"))
         return [F.zeroifnull(rows).alias(f"{name}_count"), (positives / rows).alias(f"rate_{name}")]
 
-    gaps = df.select(label, *[F.isnull(name).alias(name) for name in cols])
-    sides = [*side("missing", "true"), *side("present", "false")]
+    def counts(positive: Column) -> Column:
+        return F.array(F.count(positive), F.zeroifnull(F.sum(positive)))
+
+    # One wide aggregate counts every column's gaps; only its single row is turned into levels.
+    positive = column(label).cast("int")
+    gaps = F.array(*[counts(F.when(column(name).isNull(), positive)) for name in cols])
+    totals = df.agg(counts(positive).alias("all"), gaps.alias("gaps"))
+    name = F.get(F.lit(list(cols)), "index").alias("column_name")
+    sizes = {"missing": "gap[{0}]", "present": "all[{0}] - gap[{0}]"}
+    levels = fan_out(
+        {
+            "level": level,
+            "row_count": F.nullifzero(F.expr(size.format(0))),
+            "positive_count": F.expr(size.format(1)),
+        }
+        for level, size in sizes.items()
+    )
+    counted = totals.select("all", F.posexplode("gaps").alias("index", "gap")).select(name, levels)
     figures = ["missing_count", "present_count", "rate_missing", "rate_present"]
-    tables = label_tables(gaps, cols, label, extra=sides)
+    tables = counted_label_tables(counted, extra=[*side("missing"), *side("present")])
     return tables.select("column_name", *figures, _chi2_where_v_is_defined(), "v")
 
 

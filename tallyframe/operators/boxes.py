@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.operators.cleaning import drop_missing
 from tallyframe.operators.quantiles import quartile_columns, tally
 from tallyframe.plans.joins import lookup_join
@@ -32,7 +33,8 @@ def box_summary(
         "greatest(max(value) FILTER (WHERE value <= _upper), max(q3)) AS whisker_high",
         "sum(if(value < _lower OR value > _upper, copies, 0)) AS outlier_count",
     ]
-    return lookup_join(values, _fences(boxes, by), by).groupBy(*by).agg(*map(F.expr, figures))
+    fenced = lookup_join(values, _fences(boxes, by), by)
+    return fenced.groupBy(*columns(by)).agg(*map(F.expr, figures))
 
 
 def outlier_rows(
@@ -41,10 +43,10 @@ def outlier_rows(
     """The rows strictly outside their group's fences, with side ('low' or 'high') and fence."""
     rows = drop_missing(df, [col])
     fences = _fences(tally(rows, [col], 4, by, accuracy).distributions, by)
-    value, lower, upper = F.col(col), F.col("_lower"), F.col("_upper")
-    fenced = lookup_join(rows, fences.select(*by, lower, upper), by)
+    value, lower, upper = column(col), F.col("_lower"), F.col("_upper")
+    fenced = lookup_join(rows, fences.select(*columns(by), lower, upper), by)
     return fenced.filter(~value.between(lower, upper)).select(
-        *df.columns,
+        *columns(df.columns),
         F.when(value < lower, "low").otherwise("high").alias("side"),
         F.when(value < lower, lower).otherwise(upper).alias("fence"),
     )
@@ -55,5 +57,5 @@ def _fences(distributions: DataFrame, by: Sequence[str]) -> DataFrame:
         raise ValueError("A box plot needs at least one grouping column")
     q1, q3 = F.col("q1"), F.col("q3")
     reach = FENCE_DISTANCE * (q3 - q1)
-    boxes = distributions.select(*by, *quartile_columns())
+    boxes = distributions.select(*columns(by), *quartile_columns())
     return stage(boxes.withColumns({"_lower": q1 - reach, "_upper": q3 + reach}))

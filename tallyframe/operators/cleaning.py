@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tallyframe.errors import MissingColumnsError, UnknownLabelsError
 from tallyframe.functions.numbers import as_measure
-from tallyframe.functions.sql_text import identifier, literal
+from tallyframe.functions.sql_text import column, columns, identifier, literal
 from tallyframe.functions.text import (
     MISSING_MARKERS,
     WHITE_SPACE,
@@ -19,6 +19,7 @@ from tallyframe.functions.text import (
     look_up,
 )
 from tallyframe.plans.ordering import with_place
+from tallyframe.sources.releases import new_release, output_folder
 
 _LABELS_IN_MESSAGE = 50
 
@@ -55,18 +56,18 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     fractional = _fractional_columns(df)
     for name in cols:
         # Unlike DataFrame.dropna, a plain null check is pushed down into the scan.
-        df = df.filter((as_measure(name) if name in fractional else F.col(name)).isNotNull())
+        df = df.filter((as_measure(name) if name in fractional else column(name)).isNotNull())
     return df
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str], value: str = "Unknown") -> DataFrame:
     """Keep the missing values of categorical columns as a level of their own."""
-    return df.fillna(value, subset=list(cols))
+    return df.fillna(value, subset=list(map(identifier, cols)))
 
 
 def flag_equals(df: DataFrame, col: str, positive: Any, output: str = "flag") -> DataFrame:
     """Add ``output``: 1 where ``col`` is exactly ``positive``, else 0, also where it is null."""
-    return df.withColumn(output, F.col(col).eqNullSafe(positive).cast("int"))
+    return df.withColumn(output, column(col).eqNullSafe(positive).cast("int"))
 
 
 def label_text(col: str) -> Column:
@@ -89,36 +90,45 @@ def encode_label(
 
 def unexpected_labels(df: DataFrame, col: str, mapping: Mapping[str, int]) -> DataFrame:
     """The distinct label texts that map to no class: place (sorted, null last), col, row_count."""
-    placed = with_place(_unknown_label_counts(df, col, mapping), [], [F.asc_nulls_last(col)])
-    return placed.select("place", col, "row_count")
+    placed = with_place(_unknown_label_counts(df, col, mapping), [], [column(col).asc_nulls_last()])
+    return placed.select("place", column(col), "row_count")
 
 
-def require_known_labels(df: DataFrame, col: str, mapping: Mapping[str, int]) -> None:
-    """Raise ``UnknownLabelsError``, naming the first labels in order, if any maps to no class."""
-    unknown = _unknown_label_counts(df, col, mapping).orderBy(F.asc_nulls_last(col))
-    if labels := [row[col] for row in unknown.take(_LABELS_IN_MESSAGE + 1)]:
-        raise UnknownLabelsError(labels[:_LABELS_IN_MESSAGE], len(labels) > _LABELS_IN_MESSAGE)
+def require_known_labels(
+    df: DataFrame, col: str, mapping: Mapping[str, int], output: str | None = None
+) -> None:
+    """If any label maps to no class, publish them all and then raise ``UnknownLabelsError``.
+
+    The table is ``unknown_labels`` in ``output``, by default a new folder on the shared storage.
+    """
+    if df.filter(_label_class(col, mapping).isNull()).isEmpty():
+        return
+    with new_release(df.sparkSession, output_folder(df.sparkSession, output)) as release:
+        unknown = release.write_table("unknown_labels", unexpected_labels(df, col, mapping))
+    first = [row[col] for row in unknown.orderBy("place").take(_LABELS_IN_MESSAGE)]
+    raise UnknownLabelsError(first, unknown.count(), release.path("unknown_labels"))
 
 
 def select_cohort(
     df: DataFrame, label: str, value: Any, col: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The non-missing values of ``col`` in one class, after the ``keep`` columns."""
-    return drop_missing(df.filter(F.col(label) == value), [col]).select(*keep, col)
+    return drop_missing(df.filter(column(label) == value), [col]).select(columns([*keep, col]))
 
 
 def select_features(df: DataFrame, roles: Roles) -> DataFrame:
     """Project to a model's input: key, categorical and numeric features, and an integer label."""
     df = conform_columns(df, [roles.key, *roles.categorical, *roles.numeric, roles.label])
     fractional = _fractional_columns(df)
-    numbers = [as_measure(c).alias(c) if c in fractional else F.col(c) for c in roles.numeric]
-    return df.select(roles.key, *roles.categorical, *numbers, F.col(roles.label).cast("int"))
+    numbers = [as_measure(c).alias(c) if c in fractional else column(c) for c in roles.numeric]
+    label = column(roles.label).cast("int").alias(roles.label)
+    return df.select(*columns([roles.key, *roles.categorical]), *numbers, label)
 
 
 def _label_class(col: str, mapping: Mapping[str, int]) -> Column:
     # Nearly all labels are clean, and looking them up as they are spares their trimming.
     trimmed = F.expr(f"trim(TRAILING '.' FROM btrim({identifier(col)}, {literal(WHITE_SPACE)}))")
-    return F.coalesce(look_up(F.col(col), mapping), look_up(trimmed, mapping))
+    return F.coalesce(look_up(column(col), mapping), look_up(trimmed, mapping))
 
 
 def _unknown_label_counts(df: DataFrame, col: str, mapping: Mapping[str, int]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import clamp
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.plans.joins import join_on
 from tallyframe.plans.reshaping import (
     Pair,
@@ -38,13 +39,13 @@ def pair_tables(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) ->
     """``by``, column_a, column_b and the statistics, for columns with any number of levels."""
     melted = melt_pairs(_weighted_rows(df, pairs, by), pairs, text_array, [*by, "_rows"])
     table = [*by, "_position"]
-    cells = melted.rows.groupBy(*table, "_a", "_b").agg(
+    cells = melted.rows.groupBy(*columns(table), "_a", "_b").agg(
         F.expr("if(_a IS NULL OR _b IS NULL, NULL, sum(_rows)) AS _count")
     )
-    totals_a = cells.groupBy(*table, "_a").agg(F.expr("sum(_count) AS _total_a"))
+    totals_a = cells.groupBy(*columns(table), "_a").agg(F.expr("sum(_count) AS _total_a"))
     levels_b = (
         join_on(cells, totals_a, [*table, "_a"])
-        .groupBy(*table, "_b")
+        .groupBy(*columns(table), "_b")
         .agg(
             F.expr("sum(_count) AS _total_b"),
             F.expr("sum(_count / _total_a * _count) AS _weighted"),
@@ -52,7 +53,7 @@ def pair_tables(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) ->
             F.expr("min(_total_a) AS _smallest_a"),
         )
     )
-    tables = levels_b.groupBy(*table).agg(
+    tables = levels_b.groupBy(*columns(table)).agg(
         F.expr("zeroifnull(sum(_total_b)) AS n"),
         # The shares of each level of a add up to 1.
         F.expr("zeroifnull(bigint(round(sum(_shares)))) AS levels_a"),
@@ -76,16 +77,23 @@ def label_tables(
     Both classes fit into one row per level, which spares the join of ``pair_tables``. ``extra``
     are further aggregates of those rows: level, row_count and positive_count.
     """
-    rows = unless_grouped_add_null_row(df.withColumn("_label", F.col(label).cast("int")), by)
+    rows = unless_grouped_add_null_row(df.withColumn("_label", column(label).cast("int")), by)
     levels = melt_levels(rows, cols, [*by, "_label"]).aggregate(
         [*by, "level"],
         F.expr("if(level IS NULL, NULL, nullifzero(count(_label))) AS row_count"),
         F.expr("if(level IS NULL, NULL, sum(_label)) AS positive_count"),
     )
+    return counted_label_tables(levels, by, extra)
+
+
+def counted_label_tables(
+    levels: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """``label_tables`` from the row_count (null for none) and positive_count of each level."""
     classes = ("positive_count", "(row_count - positive_count)")
     sizes = [F.expr(f"zeroifnull(sum({count}))") for count in classes]
     terms = [F.expr(f"try_divide(sum({c} / row_count * {c}), sum({c}))") for c in classes]
-    tables = levels.groupBy(*by, "column_name").agg(
+    tables = levels.groupBy(*columns(by), "column_name").agg(
         F.expr("zeroifnull(sum(row_count)) AS n"),
         F.expr("count(row_count) AS levels_a"),
         sum((size > 0).cast("long") for size in sizes).alias("levels_b"),
@@ -101,7 +109,7 @@ def _weighted_rows(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> D
     """Add _rows. Categories repeat a lot, so equal rows are merged if many pairs will copy them."""
     cols = columns_of(pairs)
     if len(pairs) > len(cols):
-        rows = df.groupBy(*by, *cols).agg(F.count("*").alias("_rows"))
+        rows = df.groupBy(columns([*by, *cols])).agg(F.count("*").alias("_rows"))
     else:
         rows = df.withColumn("_rows", F.lit(1))
     return unless_grouped_add_null_row(rows, by)

@@ -3,10 +3,11 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import clamp
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.plans.reshaping import (
     Pair,
     melt_pairs,
@@ -48,38 +49,49 @@ def pair_moments(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -
     return values.aggregate(by, *map(F.expr, moments))
 
 
+def merge_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the ``pair_moments`` of a few separate sets of rows into those of their union."""
+    keys = [*by, "column_a", "column_b"]
+    return _pooled(moments, Window.partitionBy(*columns(keys))).dropDuplicates(keys)
+
+
 def accumulate_moments(moments: DataFrame, period: str) -> DataFrame:
-    """Merge each period's ``pair_moments`` with all earlier ones (Chan et al., 1979)."""
-    so_far = Window.partitionBy("column_a", "column_b").orderBy(period)
+    """Merge each period's ``pair_moments`` with all earlier ones."""
+    return _pooled(moments, Window.partitionBy("column_a", "column_b").orderBy(column(period)))
+
+
+def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by``, column_a, column_b, n and r; r is null if either column is constant."""
+    # Rounding can leave a constant column with a tiny variance, so its range decides.
+    varies = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
+    r = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
+    exact = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
+    defined = F.when(varies, exact).alias("r")
+    return moments.select(*columns(by), "column_a", "column_b", "n", defined)
+
+
+def _pooled(moments: DataFrame, frame: WindowSpec) -> DataFrame:
+    """Give each row the moments of all the rows in its window frame (Chan et al., 1979)."""
     n = F.col("n")
 
     def total(value: Column) -> Column:
-        return F.sum(value).over(so_far)
+        return F.sum(value).over(frame)
 
     def merged(within: str, first: Column, second: Column) -> Column:
         centring = F.try_divide(total(n * first) * total(n * second), total(n))
         return total(F.col(within) + n * first * second) - centring
 
     # Means are measured from the first one, so that large values do not cancel each other.
-    origins = {side: F.first(f"mean_{side}", ignorenulls=True).over(so_far) for side in "ab"}
+    origins = {side: F.first(f"mean_{side}", ignorenulls=True).over(frame) for side in "ab"}
     shifted = moments.withColumns({f"_{s}": F.col(f"mean_{s}") - origins[s] for s in "ab"})
-    columns = {"n": total(n), "products": merged("products", F.col("_a"), F.col("_b"))}
+    pooled = {"n": total(n), "products": merged("products", F.col("_a"), F.col("_b"))}
     for side in "ab":
         shift = F.col(f"_{side}")
-        columns[f"mean_{side}"] = F.try_divide(total(n * F.col(f"mean_{side}")), total(n))
-        columns[f"squares_{side}"] = merged(f"squares_{side}", shift, shift)
-        columns[f"min_{side}"] = F.min(f"min_{side}").over(so_far)
-        columns[f"max_{side}"] = F.max(f"max_{side}").over(so_far)
-    return shifted.withColumns(columns).select(*moments.columns)
-
-
-def correlations_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``by``, column_a, column_b, n and r; r is null if either column is constant."""
-    # Rounding can leave a constant column with a tiny variance, so its range decides.
-    varies = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
-    r = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
-    exact = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
-    return moments.select(*by, "column_a", "column_b", "n", F.when(varies, exact).alias("r"))
+        pooled[f"mean_{side}"] = F.try_divide(total(n * F.col(f"mean_{side}")), total(n))
+        pooled[f"squares_{side}"] = merged(f"squares_{side}", shift, shift)
+        pooled[f"min_{side}"] = F.min(f"min_{side}").over(frame)
+        pooled[f"max_{side}"] = F.max(f"max_{side}").over(frame)
+    return shifted.withColumns(pooled).select(*columns(moments.columns))
 
 
 def _side_moments(side: str, other: str) -> list[str]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import columns
 from tallyframe.operators.contingency import label_tables
 from tallyframe.operators.mean_tests import welch_ttest
 from tallyframe.plans.reshaping import melt_levels
@@ -47,5 +48,5 @@ def shift_tests(
 
 
 def _stacked(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    old = train.select(*cols, F.lit(0).alias("_new"))
-    return old.unionByName(df.select(*cols, F.lit(1).alias("_new")))
+    old = train.select(*columns(cols), F.lit(0).alias("_new"))
+    return old.unionByName(df.select(*columns(cols), F.lit(1).alias("_new")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import as_measure
+from tallyframe.functions.sql_text import column
 from tallyframe.functions.text import look_up
 from tallyframe.operators.profiling import level_counts
 from tallyframe.operators.quantiles import count_values, exact_distributions, tally
@@ -72,7 +73,7 @@ def fit_scalings(train: DataFrame, cols: Sequence[str]) -> dict[str, Scaling]:
 def impute_mode(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill the missing categories of ``df`` with the training modes."""
     modes = fit_modes(train, cols)
-    return df.withColumns({name: F.coalesce(name, F.lit(mode)) for name, mode in modes.items()})
+    return df.withColumns({name: F.coalesce(column(name), F.lit(modes[name])) for name in cols})
 
 
 def impute_median(
@@ -109,7 +110,7 @@ def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str], key: str) -> D
     widths = dict.fromkeys(cols, 0) | dict(levels.groupBy("column_name").count().collect())
     values = melt_levels(df, cols, [key]).named()
     return lookup_join(values, levels, ["column_name", "level"], "left").select(
-        key,
+        column(key),
         "column_name",
         look_up(F.col("column_name"), widths).alias("width"),
         (F.col("place") - 1).cast("int").alias("hot_index"),
@@ -120,7 +121,7 @@ def scale_out_of_fold(
     df: DataFrame, cols: Sequence[str], fold: str = "fold", k: int = FOLDS
 ) -> DataFrame:
     """Fill and scale each row by the ``Scaling`` of the other folds, all fitted in one scan."""
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col(fold))
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), column(fold))
     counts = stage(
         count_values(df, cols, [fold])
         .withColumn("held_out", F.explode(others))
@@ -133,14 +134,14 @@ def scale_out_of_fold(
     for row in rows:
         name = row.column_name
         value = Scaling.from_distribution(row).apply(as_measure(name))
-        scaled[name] = F.when(F.col(fold) == row.held_out, value).otherwise(scaled[name])
+        scaled[name] = F.when(column(fold) == row.held_out, value).otherwise(scaled[name])
     return df.withColumns(scaled)
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
     """The number of rows in each class that occurs."""
     most, what = MOST_CLASSES.value(df.sparkSession), f"classes for {MOST_CLASSES.key}"
-    sizes = collect_at_most(df.groupBy(label).count(), most, what)
+    sizes = collect_at_most(df.groupBy(column(label)).count(), most, what)
     return {member: rows for member, rows in sizes if member is not None}
 
 
@@ -148,7 +149,7 @@ def class_weight(label: str, sizes: Mapping[Any, int]) -> Column:
     """rows / (classes * rows of this class), which gives every class the same total weight."""
     rows = sum(sizes.values())
     weights = {member: rows / (len(sizes) * size) for member, size in sizes.items()}
-    return look_up(F.col(label), weights) if weights else F.lit(None).cast("double")
+    return look_up(column(label), weights) if weights else F.lit(None).cast("double")
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:

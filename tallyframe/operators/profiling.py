@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import as_measure
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.operators.cleaning import drop_missing
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.ordering import with_place
@@ -15,20 +16,20 @@ from tallyframe.plans.staging import stage
 
 def overview(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """row_count, column_count (without the label), labelled_count and positive_percent."""
-    return df.groupBy(*by).agg(
+    return df.groupBy(*columns(by)).agg(
         F.count("*").alias("row_count"),
         F.lit(len(df.columns) - 1).alias("column_count"),
-        F.count(label).alias("labelled_count"),
-        F.avg(F.col(label) * 100).alias("positive_percent"),
+        F.count(column(label)).alias("labelled_count"),
+        F.avg(column(label) * 100).alias("positive_percent"),
     )
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """column_name and missing_count of the columns that hold a null or NaN."""
     kinds = dict(df.dtypes)
-    values = {c: as_measure(c) if kinds[c] in ("float", "double") else F.col(c) for c in cols}
+    values = {c: as_measure(c) if kinds[c] in ("float", "double") else column(c) for c in cols}
     counts = df.agg(*[F.count_if(value.isNull()).alias(c) for c, value in values.items()])
-    listed = counts.unpivot([], list(cols), "column_name", "missing_count")
+    listed = counts.unpivot([], columns(cols), "column_name", "missing_count")
     return listed.filter(F.col("missing_count") > 0)
 
 
@@ -52,10 +53,10 @@ def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFr
 
 def positive_rates(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """``keys``, row_count, positive_count and rate for a 0/1 label; a null key is a group."""
-    return df.groupBy(*keys).agg(
-        F.count(label).alias("row_count"),
-        F.count_if(F.col(label) == 1).alias("positive_count"),
-        F.avg(label).alias("rate"),
+    return df.groupBy(*columns(keys)).agg(
+        F.count(column(label)).alias("row_count"),
+        F.count_if(column(label) == 1).alias("positive_count"),
+        F.avg(column(label)).alias("rate"),
     )
 
 
@@ -65,10 +66,15 @@ def rate_by_group(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     Places count within the column from the lowest rate; ties go by level.
     """
     rates = melt_levels(df, cols, [label]).aggregate(
-        ["level"], F.count(label).alias("row_count"), F.avg(label).alias("rate")
+        ["level"], F.count(column(label)).alias("row_count"), F.avg(column(label)).alias("rate")
     )
-    known = rates.filter(F.isnotnull("level")).select("column_name", "level", "row_count", "rate")
-    return with_place(known, ["column_name"], [F.asc_nulls_last("rate"), "level"])
+    ordered = rates.select("column_name", "level", "row_count", "rate")
+    return rank_rates(ordered, "level", ["column_name"])
+
+
+def rank_rates(rates: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """The non-missing levels of a table of rates, with their places from the lowest rate."""
+    return with_place(drop_missing(rates, [group]), by, [F.asc_nulls_last("rate"), group])
 
 
 def top_group(df: DataFrame, group: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -76,18 +82,25 @@ def top_group(df: DataFrame, group: str, label: str, by: Sequence[str] = ()) ->
 
     A tie goes to the smallest level.
     """
-    rates = positive_rates(drop_missing(df, [group, label]), [*by, group], label)
-    return first_per_group(rates.drop("positive_count"), by, [-F.col("rate"), F.col(group)])
+    return top_rate(positive_rates(df, [*by, group], label), group, by).drop("positive_count")
+
+
+def top_rate(rates: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """The row of ``top_group`` in a table that has the rate of each level already."""
+    known = drop_missing(rates, [group, "rate"])
+    return first_per_group(known, by, [-F.col("rate"), column(group)])
 
 
 def sum_by_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``keys``, row_count and total, in no order; a null key is a group."""
-    return df.groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum(value).alias("total"))
+    return df.groupBy(*columns(keys)).agg(
+        F.count("*").alias("row_count"), F.sum(column(value)).alias("total")
+    )
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``sum_by_group`` with each group's place: largest total first, ties by key, nulls last."""
-    order = [F.desc_nulls_last("total"), *[F.asc_nulls_last(key) for key in keys]]
+    order = [F.desc_nulls_last("total"), *[column(key).asc_nulls_last() for key in keys]]
     return with_place(sum_by_group(df, keys, value), [], order)
 
 
@@ -97,10 +110,11 @@ def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
     The result has one row per cell, so it suits columns with few levels. The association
     operators never list empty cells and take any number of levels.
     """
-    cells = stage(drop_missing(df, [a, b]).groupBy(a, b).agg(F.count("*").alias("row_count")))
-    headings = stage(with_place(cells.select(b).distinct(), [], [b], "_slot"))
-    slots = F.sequence(F.lit(1).cast("long"), F.lit(headings.count()))
+    pair = columns([a, b])
+    cells = stage(drop_missing(df, [a, b]).groupBy(pair).agg(F.count("*").alias("row_count")))
+    headings = stage(with_place(cells.select(column(b)).distinct(), [], [b], "_slot"))
+    slots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(headings.count())))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    grid = cells.select(a).distinct().repartition(cores).select(a, F.explode(slots).alias("_slot"))
-    zeros = lookup_join(grid, headings, ["_slot"]).select(a, b, F.lit(0).alias("row_count"))
-    return cells.unionByName(zeros).groupBy(a, b).agg(F.sum("row_count").alias("row_count"))
+    grid = cells.select(column(a)).distinct().repartition(cores).withColumn("_slot", slots)
+    zeros = lookup_join(grid, headings, ["_slot"]).select(*pair, F.lit(0).alias("row_count"))
+    return cells.unionByName(zeros).groupBy(pair).agg(F.sum("row_count").alias("row_count"))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.plans.ordering import with_running_sums
 from tallyframe.plans.reshaping import Melted, melt_numbers, unless_grouped_add_null_row
 from tallyframe.plans.staging import stage
@@ -63,7 +64,7 @@ def describe_numeric(
     """``by``, column_name, value_count, mean, std (of a sample), q1, median and q3."""
     std = F.expr("if(value_count > 1, sqrt(squares / (value_count - 1)), NULL) AS std")
     return tally(df, cols, 4, by, accuracy).distributions.select(
-        *by, "column_name", "value_count", "mean", std, *quartile_columns()
+        *columns(by), "column_name", "value_count", "mean", std, *quartile_columns()
     )
 
 
@@ -88,7 +89,7 @@ def exact_distributions(stored: DataFrame, parts: int, by: Sequence[str] = ()) -
     mean = "try_divide(sum_total, count_total)"
     return (
         with_running_sums(stored, keys, ["value"], measures)
-        .groupBy(*keys)
+        .groupBy(*columns(keys))
         .agg(
             F.expr("zeroifnull(sum(if(value IS NULL, copies, 0))) AS missing_count"),
             F.expr("max(count_total) AS value_count"),
@@ -102,7 +103,7 @@ def exact_distributions(stored: DataFrame, parts: int, by: Sequence[str] = ()) -
 def _melt_values(
     df: DataFrame, cols: Sequence[str], by: Sequence[str], label: str | None
 ) -> Melted:
-    counts = {"copies": F.lit(1)} | ({"positives": F.col(label)} if label else {})
+    counts = {"copies": F.lit(1)} | ({"positives": column(label)} if label else {})
     rows = unless_grouped_add_null_row(df.withColumns(counts), by)
     return melt_numbers(rows, cols, [*by, *counts])
 

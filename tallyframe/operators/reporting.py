@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import round_half_even
+from tallyframe.functions.sql_text import column
 from tallyframe.operators.correlation import correlation_matrix
 from tallyframe.operators.mean_tests import welch_ttest
-from tallyframe.operators.profiling import overview, top_group
+from tallyframe.operators.profiling import top_rate
 from tallyframe.operators.quantiles import describe_numeric
 from tallyframe.plans.reshaping import fan_out
+from tallyframe.plans.staging import stage
 
 SUMMARY_METRICS = ("mean", "std", "q1", "median", "q3")
 
@@ -43,12 +45,30 @@ def combine_figures(*sections: DataFrame) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, sections)
 
 
-def analysis_report(df: DataFrame, numeric: Sequence[str], group: str, label: str) -> DataFrame:
+def group_tallies(df: DataFrame, group: str, label: str) -> DataFrame:
+    """Stored, for each level and null: all_rows, row_count (with a label), positives and rate."""
+    tallies = df.groupBy(column(group)).agg(
+        F.count("*").alias("all_rows"),
+        F.count(column(label)).alias("row_count"),
+        F.sum(column(label)).alias("positives"),
+        F.avg(column(label)).alias("rate"),
+    )
+    return stage(tallies)
+
+
+def analysis_report(
+    df: DataFrame, numeric: Sequence[str], group: str, label: str, tallies: DataFrame | None = None
+) -> DataFrame:
     """The figures of a report on a 0/1 label (1 is 'high', 0 is 'low'), rounded for print.
 
-    The sections are 'overview', 'summary', 'correlation', 'ttest' and 'top_<group>'. Each is an
-    aggregate of just its own few columns, which are cheaper to read again than to cache.
+    The sections are 'overview', 'summary', 'correlation', 'ttest' and 'top_<group>'. The first and
+    the last come from the ``group_tallies``, which a caller who has them may pass as ``tallies``.
     """
+    tallies = group_tallies(df, group, label) if tallies is None else tallies
+    overview = tallies.selectExpr(
+        "zeroifnull(sum(all_rows)) AS row_count",
+        "try_divide(100 * sum(positives), sum(row_count)) AS positive_percent",
+    )
 
     def rounded(name: str, digits: int) -> Column:
         return round_half_even(F.col(name), digits)
@@ -65,9 +85,9 @@ def analysis_report(df: DataFrame, numeric: Sequence[str], group: str, label: st
     top = {"high_rate": F.col("rate")}
     measure = F.col("column_name")
     return combine_figures(
-        figures(overview(df, label), "overview", F.lit("all"), size),
+        figures(overview, "overview", F.lit("all"), size),
         figures(describe_numeric(df, numeric), "summary", measure, summary),
         matrix_figures(correlation_matrix(df, numeric), "correlation", rounded("r", 3)),
         figures(welch_ttest(df, numeric, label, 1, 0), "ttest", measure, tests),
-        figures(top_group(df, group, label), f"top_{group}", F.col(group), top),
+        figures(top_rate(tallies, group), f"top_{group}", column(group), top),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_decimal
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.functions.text import is_filled, look_up
 from tallyframe.plans.reshaping import fan_out, with_evaluated
 
@@ -43,7 +44,7 @@ class Text:
     required: bool = True
 
     def value(self) -> Column:
-        return F.when(is_filled(self.name), F.col(self.name))
+        return F.when(is_filled(self.name), column(self.name))
 
     def failure(self, value: Column) -> Column:
         return F.when(F.lit(self.required) & value.isNull(), VALUE_ERROR)
@@ -75,13 +76,26 @@ class Number:
 def valid_records(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The rows that pass every rule, with their ruled fields typed and the others unchanged."""
     passed = _checked(df, rules).filter(~F.col("_failed"))
-    return passed.withColumns({rule.name: _value(rule) for rule in rules}).select(*df.columns)
+    typed = passed.withColumns({rule.name: _value(rule) for rule in rules})
+    return typed.select(*columns(df.columns))
 
 
 def invalid_records(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
-    """The other rows as they came, with ``errors``: each failure as 'field:code', joined by ';'."""
+    """The other rows as they came, with errors and message.
+
+    errors lists each failure as 'field:code', joined by ';'. message explains each one in words and
+    quotes its input.
+    """
+
+    def explained(rule: FieldRule) -> Column:
+        code, text = _failure(rule), F.coalesce(column(rule.name), F.lit(""))
+        parts = F.lit(rule.name), code, look_up(code, rule.messages()), text
+        return F.when(code.isNotNull(), F.format_string("%s:%s: %s, but is '%s'", *parts))
+
     errors = F.concat_ws(";", *[F.concat(F.lit(f"{rule.name}:"), _failure(rule)) for rule in rules])
-    return _checked(df, rules).filter("_failed").select(*df.columns, errors.alias("errors"))
+    message = F.concat_ws("; ", *map(explained, rules))
+    failed = _checked(df, rules).filter("_failed")
+    return failed.select(*columns(df.columns), errors.alias("errors"), message.alias("message"))
 
 
 def rejected_records(df: DataFrame, rules: Sequence[FieldRule], keys: Sequence[str]) -> DataFrame:
@@ -90,12 +104,13 @@ def rejected_records(df: DataFrame, rules: Sequence[FieldRule], keys: Sequence[s
         {
             "field_name": rule.name,
             "rule": _failure(rule),
-            "input_value": F.col(rule.name),
+            "input_value": column(rule.name),
             "message": look_up(_failure(rule), rule.messages()),
         }
         for rule in rules
     )
-    return _checked(df, rules).filter("_failed").select(*keys, findings).filter(F.isnotnull("rule"))
+    failed = _checked(df, rules).filter("_failed")
+    return failed.select(*columns(keys), findings).filter(F.isnotnull("rule"))
 
 
 def failure_rates(df: DataFrame, rules: Sequence[FieldRule], by: Sequence[str] = ()) -> DataFrame:
@@ -111,9 +126,9 @@ def failure_rates(df: DataFrame, rules: Sequence[FieldRule], by: Sequence[str] =
     )
     return (
         _checked(df, rules)
-        .groupBy(*by)
+        .groupBy(*columns(by))
         .agg(F.count("*").alias("_rows"), counts.alias("_counts"))
-        .select(*by, "_rows", findings)
+        .select(*columns(by), "_rows", findings)
         .filter("failure_count > 0")
         .withColumn("failure_rate", F.expr("failure_count / _rows"))
         .drop("_rows")
@@ -128,7 +143,7 @@ def _checked(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
 
 
 def _value(rule: FieldRule) -> Column:
-    return F.col(f"_typed_{rule.name}")
+    return column(f"_typed_{rule.name}")
 
 
 def _failure(rule: FieldRule) -> Column:

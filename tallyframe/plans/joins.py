@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.plans.staging import fits, stage
 from tallyframe.settings import BROADCAST_BYTES, JOIN_KEY_ROWS
 
@@ -18,7 +19,7 @@ def join_on(
 ) -> DataFrame:
     """Equi-join in which null matches null, as it does in a grouping. Keeps the left keys."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
@@ -37,7 +38,7 @@ def lookup_join(
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     per_task = JOIN_KEY_ROWS.value(rows.sparkSession)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    key_hash = F.xxhash64(*columns(keys)).alias("_key_hash")
     hot_keys = stage(
         rows.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / per_task).alias("_pieces"))
@@ -54,7 +55,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     pieces = F.coalesce("_pieces", F.lit(1))
     own_salt = F.pmod(F.spark_partition_id(), pieces).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    salted = with_pieces(rows).select(*rows.columns, own_salt)
-    repeated = with_pieces(table).select(*table.columns, every_salt)
+    salted = with_pieces(rows).select(*columns(rows.columns), own_salt)
+    repeated = with_pieces(table).select(*columns(table.columns), every_salt)
     # Without the hint, Spark might broadcast the table after all, going by its compressed size.
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

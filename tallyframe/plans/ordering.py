@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sql_text import column, columns
 from tallyframe.plans.joins import join_on
 from tallyframe.plans.staging import fits, stage
 from tallyframe.settings import SORTED_GROUP_BYTES
@@ -26,6 +27,7 @@ def with_running_sums(
     ``m_before`` sums it over the earlier rows of the group and ``m_total`` over all of them.
     ``order`` must tell the rows of a group apart, so aggregate equal rows first.
     """
+    order = [column(each) if isinstance(each, str) else each for each in order]
     if fits(stored, SORTED_GROUP_BYTES, by):
         return _window_sums(stored, by, order, measures)
     return _ranged_sums(stored, by, order, measures)
@@ -34,11 +36,11 @@ def with_running_sums(
 def with_place(df: DataFrame, by: Sequence[str], order: Order, name: str = "place") -> DataFrame:
     """Number the rows of each group from 1 in the given order."""
     counted = with_running_sums(stage(df), by, order, {"_rows": F.lit(1)})
-    return counted.select(*df.columns, (F.col("_rows_before") + 1).alias(name))
+    return counted.select(*columns(df.columns), (F.col("_rows_before") + 1).alias(name))
 
 
 def _window_sums(df: DataFrame, by: Sequence[str], order: Order, measures: Measures) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy(*order)
+    ordered = Window.partitionBy(*columns(by)).orderBy(*order)
     frames = {
         "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
         "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
@@ -54,14 +56,14 @@ def _window_sums(df: DataFrame, by: Sequence[str], order: Order, measures: Measu
 
 def _ranged_sums(df: DataFrame, by: Sequence[str], order: Order, measures: Measures) -> DataFrame:
     # Range bounds come from a sample, so they are fixed in storage before being read twice.
-    ranged = stage(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = df.repartitionByRange(*columns(by), *order)
+    ranged = stage(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     shifts = _shifts_between_ranges(ranged, by, measures)
     sums = [f"{name}_{kind}" for name in measures for kind in ("before", "total")]
     local = _window_sums(ranged, piece, order, measures)
-    return join_on(local, F.broadcast(shifts), piece, "left").select(
-        *df.columns, *[(F.col(name) + F.zeroifnull(f"{name}_shift")).alias(name) for name in sums]
-    )
+    shifted = [(F.col(name) + F.zeroifnull(f"{name}_shift")).alias(name) for name in sums]
+    return join_on(local, F.broadcast(shifts), piece, "left").select(*columns(df.columns), *shifted)
 
 
 def _shifts_between_ranges(ranged: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
@@ -70,7 +72,7 @@ def _shifts_between_ranges(ranged: DataFrame, by: Sequence[str], measures: Measu
     Only the first and the last group of a range can continue elsewhere, so there are at most two
     rows per partition.
     """
-    pieces = ranged.groupBy(*by, "_range").agg(
+    pieces = ranged.groupBy(*columns(by), "_range").agg(
         *[F.zeroifnull(F.sum(measure)).alias(name) for name, measure in measures.items()]
     )
     piece_sums = {"_pieces": F.lit(1)} | {name: F.col(name) for name in measures}
@@ -78,7 +80,7 @@ def _shifts_between_ranges(ranged: DataFrame, by: Sequence[str], measures: Measu
         _window_sums(pieces, by, ["_range"], piece_sums)
         .filter("_pieces_total > 1")
         .select(
-            *by,
+            *columns(by),
             "_range",
             *[F.expr(f"{name}_before AS {name}_before_shift") for name in measures],
             *[F.expr(f"{name}_total - {name} AS {name}_total_shift") for name in measures],

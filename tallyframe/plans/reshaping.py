@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import as_measure
-from tallyframe.functions.sql_text import identifier
+from tallyframe.functions.sql_text import columns, identifier
 
 Pair = tuple[str, str]
 
@@ -26,7 +26,7 @@ class Melted:
 
     def aggregate(self, keys: Sequence[str], *aggregates: Column) -> DataFrame:
         """``keys``, the name columns and the aggregates of each such group."""
-        return self.with_names(self.rows.groupBy(*keys, "_position").agg(*aggregates))
+        return self.with_names(self.rows.groupBy(*columns(keys), "_position").agg(*aggregates))
 
     def named(self) -> DataFrame:
         """The rows, with names in place of the position."""
@@ -34,24 +34,24 @@ class Melted:
 
     def with_names(self, df: DataFrame) -> DataFrame:
         """Put the names in place of the position in a table derived from the rows."""
-        columns, at = list(df.columns), df.columns.index("_position")
-        columns[at : at + 1] = [
+        selected, at = columns(df.columns), df.columns.index("_position")
+        selected[at : at + 1] = [
             F.get(F.lit(list(values)), "_position").alias(name)
             for name, values in self.names.items()
         ]
-        return df.select(*columns)
+        return df.select(selected)
 
 
 def melt_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
     """Melt numeric columns into column_name and the double value, next to ``keep``."""
     values = F.posexplode(number_array(cols)).alias("_position", "value")
-    return Melted(df.select(*keep, values), {"column_name": cols})
+    return Melted(df.select(*columns(keep), values), {"column_name": cols})
 
 
 def melt_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> Melted:
     """Melt categorical columns into column_name and the text level, next to ``keep``."""
     levels = F.posexplode(text_array(cols)).alias("_position", "level")
-    return Melted(df.select(*keep, levels), {"column_name": cols})
+    return Melted(df.select(*columns(keep), levels), {"column_name": cols})
 
 
 def melt_pairs(
@@ -67,10 +67,11 @@ def melt_pairs(
     def value(names: Sequence[str]) -> Column:
         return F.get("_values", F.get(F.lit([cols.index(name) for name in names]), "_position"))
 
+    values = [value(names).alias(f"_{side}") for side, names in sides.items()]
     rows = (
-        df.select(*keep, as_array(cols).alias("_values"))
+        df.select(*columns(keep), as_array(cols).alias("_values"))
         .withColumn("_position", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
-        .select(*keep, "_position", *[value(names).alias(f"_{s}") for s, names in sides.items()])
+        .select(*columns(keep), "_position", *values)
     )
     return Melted(rows, {f"column_{side}": names for side, names in sides.items()})
 
@@ -112,7 +113,8 @@ def mirror_pairs(df: DataFrame) -> DataFrame:
     a, b = F.col("column_a"), F.col("column_b")
     orders = F.array(F.struct(a, b), F.struct(b.alias("column_a"), a.alias("column_b")))
     others = [name for name in df.columns if name not in ("column_a", "column_b")]
-    return df.select(*others, F.inline(F.array_distinct(orders))).select(*df.columns)
+    mirrored = df.select(*columns(others), F.inline(F.array_distinct(orders)))
+    return mirrored.select(*columns(df.columns))
 
 
 def with_evaluated(df: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
@@ -130,6 +132,7 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -
     """
     others = [name for name in df.columns if name not in by]
     ranks = [value.alias(f"_order_{position}") for position, value in enumerate(order)]
-    first = df.groupBy(*by).agg(F.min(F.struct(*ranks, *others)).alias("_first"))
+    ranked = F.struct(*ranks, *columns(others))
+    first = df.groupBy(*columns(by)).agg(F.min(ranked).alias("_first"))
     fields = [F.col("_first")[name].alias(name) for name in others]
-    return first.filter(F.col("_first").isNotNull()).select(*by, *fields)
+    return first.filter(F.col("_first").isNotNull()).select(*columns(by), *fields)

@@ -31,6 +31,11 @@ class Release:
     spark: SparkSession
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of the folder, which no other run of this output has."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """Where the table or document ``name`` lies."""
         return f"{self.folder}/{name}"

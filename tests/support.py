@@ -24,8 +24,8 @@ def values_of(df, column):
 
 def write_files(folder, texts):
     """Write UTF-8 files into a folder, exactly as given, and return its path."""
-    folder.mkdir(exist_ok=True)
     for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode("utf-8"))
     return str(folder)
 
@@ -56,6 +56,16 @@ def assert_rows(df, expected, tolerance=1e-9):
         assert all(_close(*field) for field in fields), f"{got} != {wanted}"
 
 
+def f1_of(actual, predicted):
+    """The F1 of class 1 for two pandas columns of 0 and 1."""
+    return 2 * (actual * predicted).sum() / (actual.sum() + predicted.sum())
+
+
+def gain_over_always_positive(calls):
+    """How far the F1 of the columns actual and predicted exceeds that of always calling 1."""
+    return f1_of(calls.actual, calls.predicted) - f1_of(calls.actual, calls.actual.notna())
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the block."""

@@ -10,9 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyframe.datasets import census
+from tallyframe.errors import TooManyLevelsError
 from tallyframe.operators import splitting
 from tallyframe.queries import features
+from tallyframe.settings import MOST_CLASSES
 from tallyframe.sources.tables import small_table
+from tests import support
 from tests.support import assert_rows
 
 CLASS_SIZES = st.lists(st.integers(1, 10**12), min_size=1, max_size=5)
@@ -95,3 +98,20 @@ def test_each_fold_is_scaled_by_the_other_folds_alone(spark, data_dir):
         expected = (own.fillna(others.median()) - filled.mean()) / filled.std(ddof=0).replace(0, 1)
         scaled = keyed.loc[own.index, own.columns].astype(float)
         np.testing.assert_allclose(scaled, expected, rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("max_rows", "balanced", "sizes"),
+    [(50, False, [45, 4, 1]), (50, True, [23, 24, 3]), (5_000, False, [900, 80, 3])],
+)
+def test_a_sample_shares_its_bound_among_the_classes(spark, max_rows, balanced, sizes):
+    rows = spark.range(983).selectExpr("id", "int(id >= 900) + int(id >= 980) AS label")
+    sample = splitting.stratified_sample(rows, "label", "id", max_rows, balanced)
+    assert_rows(sample.groupBy("label").count(), enumerate(sizes))
+
+
+@pytest.mark.parametrize("size", [3, 30_000])
+def test_the_limit_on_classes_is_the_same_at_every_size(spark, size):
+    rows = spark.range(size).selectExpr("id", "id % 3 AS label")
+    with support.settings(spark, {MOST_CLASSES.key: "2"}), pytest.raises(TooManyLevelsError):
+        splitting.stratified_split(rows, "label", "id")
