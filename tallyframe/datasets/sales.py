@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.csv import split_fields
 from tallyframe.operators.validation import Number, Text
 from tallyframe.plans.reshaping import with_evaluated
+from tallyframe.sources.csv_records import assemble_records
 from tallyframe.sources.tables import Table, schema_of
 from tallyframe.sources.text_files import read_lines
 
@@ -54,9 +55,9 @@ JSON_FILES = Table(
 )
 
 
-def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
     """The lines of sales CSV files: file_id (the file's path), line_no and line."""
-    return read_lines(spark, *paths).withColumnRenamed("file", "file_id")
+    return read_lines(spark, *paths, line_end=line_end).withColumnRenamed("file", "file_id")
 
 
 def entries_from_lines(lines: DataFrame) -> DataFrame:
@@ -64,9 +65,19 @@ def entries_from_lines(lines: DataFrame) -> DataFrame:
 
     Absent fields are null and surplus ones are ignored.
     """
-    fields = split_fields(F.col("line"), skip_spaces=False)
-    return with_evaluated(lines.filter(F.col("line_no") != 1), {"_fields": fields}).select(
+    return _entries(lines, "line_no", "line")
+
+
+def entries_from_spanning_lines(lines: DataFrame) -> DataFrame:
+    """Like ``entries_from_lines``, and with start_line, where quoted fields may span lines."""
+    return _entries(assemble_records(lines, ["file_id"]), "record_no", "record", "start_line")
+
+
+def _entries(records: DataFrame, number: str, text: str, *keep: str) -> DataFrame:
+    fields = split_fields(F.col(text), skip_spaces=False)
+    return with_evaluated(records.filter(F.col(number) != 1), {"_fields": fields}).select(
         "file_id",
-        (F.col("line_no") - 1).alias("row_no"),
+        (F.col(number) - 1).alias("row_no"),
+        *keep,
         *[F.get("_fields", index).alias(name) for index, name in enumerate(FIELDS)],
     )

@@ -20,6 +20,13 @@ class Location:
         """Whether the path is a single file."""
         return self._storage.isFile(self._path)
 
+    def folder_depth(self) -> int:
+        """How deep the folder lies that this path names, or that holds its file or its matches."""
+        folder = self._storage.makeQualified(self._path)
+        while not self._storage.isDirectory(folder):
+            folder = folder.getParent()
+        return folder.depth()
+
     def child_names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self._storage.exists(self._path):
@@ -41,6 +48,12 @@ class Location:
         self._storage.mkdirs(self._path)
         self._storage.deleteOnExit(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give a folder that this run has made its final name, which must be free."""
+        target = self._path.getParent().suffix(f"/{name}")
+        if self._storage.exists(target) or not self._storage.rename(self._path, target):
+            raise OSError(f"Cannot rename {self._path.toString()} to {name}")
+
     def remove(self) -> None:
         """Remove a folder that this run has made."""
         self._storage.delete(self._path, True)

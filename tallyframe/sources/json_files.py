@@ -1,5 +1,6 @@
 """Files that hold one JSON array of flat records, possibly after an assignment like 'sales = '."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.text import BYTE_ORDER_MARK
 from tallyframe.plans.reshaping import with_evaluated
+from tallyframe.sources.releases import publish
+from tallyframe.sources.tables import schema_of
 from tallyframe.sources.text_files import read_whole_files
 
 _PREAMBLE = rf"(?U)\A{BYTE_ORDER_MARK}?(?:\s*+[A-Za-z0-9_]++\s*+=\s*+)?"
@@ -25,26 +28,20 @@ def parse_record_arrays(files: DataFrame, schema: T.StructType) -> DataFrame:
     and has null records. Absent keys, and values that do not fit their declared type, are null.
     Undeclared keys are ignored.
     """
-    # Values other than text are read as variants, so that one bad value does not fail its file.
-    loose = T.StructType(
-        [T.StructField(f.name, f.dataType if _is_text(f) else T.VariantType()) for f in schema]
-    )
-    envelope = (
-        T.StructType()
-        .add("values", T.ArrayType(T.ArrayType(loose)))
-        .add("closed", T.BooleanType())
-        .add("malformed", T.StringType())
-    )
-    # Spark ignores whatever follows the first JSON value. Inside an envelope, all of the content
-    # has to be read before the closing key is.
+    # Spark ignores whatever follows the first JSON value. So the content is put into an array,
+    # before a seal that it cannot know, and is one value only if the seal comes second.
+    seal = uuid.uuid4().hex
+    as_text = schema_of(**dict.fromkeys([*schema.names, seal], T.StringType()))
+    envelope = schema_of(**{seal: T.ArrayType(T.ArrayType(as_text))}, malformed=T.StringType())
     body = F.regexp_replace("content", _PREAMBLE, "")
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = with_evaluated(files, {"_file": F.from_json(wrapped, envelope, _STANDARD_JSON)})
-
-    items = F.get("_file.values", 0)
-    well_formed = F.col("_file.closed") & F.col("_file.malformed").isNull()
-    readable = well_formed & (F.size("_file.values") == 1) & F.forall(items, F.isnotnull)
-    records = F.transform(items, lambda item: F.struct(*[_typed(item, f) for f in schema]))
+    sealed = F.concat(F.lit(f'{{"{seal}":['), body, F.lit(f',[{{"{seal}":"end"}}]]}}'))
+    parsed = with_evaluated(files, {"_file": F.from_json(sealed, envelope, _STANDARD_JSON)})
+
+    items, after = (F.get(F.col("_file")[seal], index) for index in (0, 1))
+    complete = F.isnull("_file.malformed") & F.get(after, 0)[seal].isNotNull()
+    sources = F.from_json(body, "array<string>")
+    records = F.zip_with(items, sources, lambda item, source: _record(item, source, schema))
+    readable = complete & F.forall(items, F.isnotnull)
     typed = with_evaluated(parsed, {"records": F.when(readable, records)}).drop("_file")
     return typed.withColumn("content", F.when(F.isnull("records"), F.col("content")))
 
@@ -60,17 +57,29 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("records").isNull()).drop("records")
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the records of the readable files at ``path``: file, record_no and ``schema``."""
-    return explode_records(parse_record_arrays(read_whole_files(spark, path), schema), ["file"])
+def read_json_records(
+    spark: SparkSession, path: str, schema: T.StructType, quarantine: str | None = None
+) -> DataFrame:
+    """Read the records of the files at ``path``: file, record_no and ``schema``.
+
+    An unreadable or empty file fails the read when it is reached. Given a ``quarantine`` folder,
+    such files are published there as the table ``files`` instead.
+    """
+    parsed = parse_record_arrays(read_whole_files(spark, path), schema)
+    if quarantine:
+        publish(quarantine, files=unreadable_files(parsed))
+    else:
+        problem = F.format_string("Not one JSON array of objects: %s", "file")
+        parsed = parsed.withColumn("records", F.coalesce("records", F.raise_error(problem)))
+    return explode_records(parsed, ["file"])
 
 
-def _is_text(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.StringType)
+def _record(as_text: Column, source: Column, schema: T.StructType) -> Column:
+    """Each value but text is parsed from the record on its own, so a bad one nulls only itself."""
 
+    def value(field: T.StructField) -> Column:
+        is_text = isinstance(field.dataType, T.StringType)
+        holder = as_text if is_text else F.from_json(source, T.StructType([field]))
+        return holder[field.name].alias(field.name)
 
-def _typed(item: Column, field: T.StructField) -> Column:
-    value = item[field.name]
-    if isinstance(field.dataType, T.IntegralType):
-        value = F.when(F.schema_of_variant(value) == "BIGINT", value)
-    return value.try_cast(field.dataType).alias(field.name)
+    return F.struct(*map(value, schema))

@@ -1,54 +1,102 @@
-"""Text files as tables, line by line or whole."""
+"""Text files as tables, line by line or whole. A folder is read with all the folders in it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.filesystem import require_input
+from tallyframe.filesystem import Location, require_input
 from tallyframe.plans.joins import lookup_join
 from tallyframe.plans.staging import stage
-from tallyframe.sources.tables import file_stream, small_table
+from tallyframe.sources.tables import file_stream
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of UTF-8 files: file, line_no (from 1) and line, without its LF or CRLF.
+def scan_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
+    """The lines of UTF-8 files, straight from the scan: file, line, _split and _position.
 
-    A large file is still read in parallel: lines are numbered within each split and then shifted
-    by the line counts of the file's earlier splits.
+    A line ends at ``line_end``, by default at LF, CRLF or CR. _split is the offset at which its
+    task began to read the file, and _position orders the lines of a split.
     """
-    # Where splits begin depends on the cluster's size of the moment, so the scan is stored once.
-    scanned = stage(
-        spark.read.text([require_input(spark, path) for path in paths]).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    texts = _reader(spark).text([require_input(spark, path) for path in paths], lineSep=line_end)
+    return texts.select(
+        _file(),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_position"),
     )
-    splits = scanned.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Put line_no, from 1, in place of _split and _position in a table with a row for every line.
+
+    Lines are numbered within each split and then shifted by the line counts of the file's earlier
+    splits. Where splits begin depends on the cluster's size of the moment, so the rows are stored.
+    """
+    stored = stage(scanned)
+    splits = stored.groupBy("file", "_split").agg(
+        F.count("*").alias("lines"), F.max("_position").alias("last")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last_position")).alias("shift"))
-    return lookup_join(scanned, stage(shifts), ["file", "split"]).select(
-        "file", (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("_split")) - F.col("last")
+    shifts = stage(splits.select("file", "_split", shift.alias("_shift")))
+    numbered = lookup_join(stored, shifts, ["file", "_split"])
+    return numbered.withColumn("line_no", F.expr("_position + _shift")).drop(
+        "_split", "_position", "_shift"
     )
 
 
+def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
+    """file, line_no (from 1) and line, without its end. A large file is read in parallel."""
+    lines = number_lines(scan_lines(spark, *paths, line_end=line_end))
+    return lines.select("file", "line_no", "line")
+
+
+def first_lines(scanned: DataFrame) -> DataFrame:
+    """file and line for line 1 of each file of ``scan_lines``, found in its first split."""
+    first = F.min_by("line", "_position").alias("line")
+    return scanned.filter(F.col("_split") == 0).groupBy("file").agg(first)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The column file for every file at ``path``, even an empty one, which no scan would show."""
-    files = spark.read.text(require_input(spark, path)).inputFiles()
-    return small_table(spark, "file string", [(file,) for file in files])
+    """file and its unescaped path for each non-empty file. None of them is opened."""
+    listing = _reader(spark).format("binaryFile").load(require_input(spark, path))
+    return listing.select(_file(), "path")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """file and an empty content for each file without a byte, which no scan would show."""
+    filled, jvm = list_files(spark, path), spark._jvm
+    # The names go from Spark's file index into a table without leaving the JVM.
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    as_scanned = F.regexp_replace("value", "^([^:]+):///", "$1:/").alias("file")
+    files = DataFrame(listed.toDF(), spark).select(as_scanned)
+    return files.join(filled, "file", "left_anti").withColumn("content", F.lit(""))
+
+
+def relative_path(spark: SparkSession, path: str) -> Column:
+    """The column file as a path below the folder ``path``, or below the one where it is sought."""
+    depth = Location(spark, path).folder_depth()
+    below = F.regexp_replace("file", f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty UTF-8 file: file and content."""
-    return _with_file(spark.read.text(require_input(spark, path), wholetext=True))
+    """One row per UTF-8 file, empty ones included: file and content."""
+    texts = _reader(spark).text(require_input(spark, path), wholetext=True)
+    return _with_file(texts).unionByName(empty_files(spark, path))
 
 
 def stream_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_whole_files``, as the files arrive."""
-    return _with_file(file_stream(spark).text(require_input(spark, path), wholetext=True))
+    """Like ``read_whole_files``, as the files arrive, but without the empty ones."""
+    reader = file_stream(spark).option("recursiveFileLookup", True)
+    return _with_file(reader.text(require_input(spark, path), wholetext=True))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
 
 
 def _with_file(texts: DataFrame) -> DataFrame:
-    return texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+    return texts.select(_file(), F.col("value").alias("content"))

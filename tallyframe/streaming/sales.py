@@ -1,17 +1,19 @@
 """Sales as they arrive: validation, running totals and the ingestion of JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.datasets import sales
+from tallyframe.filesystem import Location
 from tallyframe.jobs.sales_totals import TOTALS, sale_totals
 from tallyframe.jobs.sales_validation import ACCEPTED, REJECTED, outcomes
 from tallyframe.operators.validation import invalid_records, valid_records
 from tallyframe.sources.exports import CSV_OPTIONS, JSON_OPTIONS, read_rejects_json, read_valid_csv
 from tallyframe.sources.json_files import explode_records, parse_record_arrays
+from tallyframe.sources.text_files import empty_files
 from tallyframe.streaming.deduplication import drop_resent, state_on_disk
-from tallyframe.streaming.sinks import append_files, upsert_table
+from tallyframe.streaming.sinks import append_files, append_tables, upsert_table
 
 RECORDS = "records"
 UPLOADS = "uploads"
@@ -53,27 +55,49 @@ def start_totals(
 
 
 def start_json_ingest(
-    files: DataFrame, output: str, interval: str | None = None, key: str = "file"
+    files: DataFrame,
+    output: str,
+    interval: str | None = None,
+    key: str = "file",
+    folder: str | None = None,
 ) -> list[StreamingQuery]:
     """Append the typed ``records`` of each file, and a row about the file to the log ``uploads``.
 
-    The log holds ``key``, status, record_count and total. Its partition ``status=unreadable`` is
-    the quarantine: only there is the file's content kept.
+    The log holds ``key``, status, record_count and total. Its partitions ``status=unreadable`` are
+    the quarantine: only there is the file's content kept. A stream of real files has no row for an
+    empty one, so name its ``folder`` to have those logged as well.
     """
+
+    def writers(parsed: DataFrame) -> dict[str, DataFrameWriter]:
+        uploads = parsed
+        if folder:
+            empty = _unlogged_empty_files(parsed.sparkSession, folder, f"{output}/{UPLOADS}")
+            uploads = parsed.unionByName(empty, allowMissingColumns=True)
+        return {
+            RECORDS: explode_records(parsed, [key]).write,
+            UPLOADS: _upload_log(uploads, key).write.partitionBy("status"),
+        }
+
     parsed = parse_record_arrays(files.select(key, "content"), sales.JSON_RECORD_SCHEMA)
+    return [append_tables(parsed, writers, output, UPLOADS, interval)]
+
+
+def _upload_log(parsed: DataFrame, key: str) -> DataFrame:
     readable = F.col("records").isNotNull()
     total = F.aggregate(
         "records.amount", F.lit(None).cast("long"), lambda a, b: F.coalesce(a + b, a, b)
     )
-    log = parsed.select(
+    return parsed.select(
         key,
         F.when(readable, F.size("records")).otherwise(0).cast("long").alias("record_count"),
         total.alias("total"),
         "content",
         F.when(readable, "loaded").otherwise("unreadable").alias("status"),
     )
-    writers = {
-        RECORDS: explode_records(parsed, [key]).writeStream.format("parquet"),
-        UPLOADS: log.writeStream.format("parquet").partitionBy("status"),
-    }
-    return [append_files(writer, output, name, interval) for name, writer in writers.items()]
+
+
+def _unlogged_empty_files(spark: SparkSession, folder: str, log: str) -> DataFrame:
+    empty = empty_files(spark, folder)
+    if not Location(spark, log).exists():
+        return empty
+    return empty.join(spark.read.schema("file string").parquet(log), "file", "left_anti")

@@ -1,14 +1,18 @@
-"""The two ways in which a stream keeps an output current: appending files, and upserting rows."""
+"""The ways in which a stream keeps an output current: appending files, and upserting rows."""
 
+import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.filesystem import Location
+from tallyframe.plans.parallelism import side_by_side
+from tallyframe.plans.staging import cached
 from tallyframe.sources.releases import Release, find_release, new_release
 
 # A reader of an upserted table has this many batches to finish before its release is removed.
@@ -22,6 +26,34 @@ def append_files(
     return _start(writer.option("path", f"{output}/{name}"), output, name, interval)
 
 
+def append_tables(
+    rows: DataFrame,
+    writers: Callable[[DataFrame], Mapping[str, DataFrameWriter]],
+    output: str,
+    name: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start appending to several Parquet folders of ``output``, computing each batch only once.
+
+    A batch is written under a hidden name and then renamed to ``batch=<number>``. Where renaming a
+    folder is atomic, a batch that is repeated after a stop thus adds nothing twice.
+    """
+    spark = rows.sparkSession
+
+    def write_once(table: str, writer: DataFrameWriter, partition: str) -> None:
+        if not Location(spark, f"{output}/{table}/{partition}").exists():
+            hidden = f"{output}/{table}/_{uuid.uuid4().hex}"
+            writer.parquet(hidden)
+            Location(spark, hidden).rename(partition)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            tables = writers(batch).items()
+            side_by_side(spark, [partial(write_once, *each, f"batch={number}") for each in tables])
+
+    return _start(rows.writeStream.foreachBatch(write_batch), output, name, interval)
+
+
 def upsert_table(
     aggregate: DataFrame,
     keys: Sequence[str],

@@ -54,6 +54,8 @@ UPLOADS = [
     *['{"region": "a"}', "[1, 2]", "[null]", '[{"amount": 1}, 2]', '[[{"amount": 1}]]', '["a"]'],
     *['[{"amount": 1}', '[{"amount": 1}] trailing', '[{"amount": 1}][]', '[{"amount": 1}]}'],
     *["[{'amount': 1}]", "[{amount: 1}]", '""', '[""]', '[], "other": []', '[],"closed":true}'],
+    *['[{"amount":1}]],"x":[', '[{"amount":1}]],"closed":true} junk', "[],[{}]]} junk"],
+    '[{"amount":{"a":1,"a":2}},{"amount":2}]',
 ]
 
 

@@ -1,21 +1,29 @@
 """Readers, exports and releases on real files. The broken files are made up for these tests."""
 
+import csv
 import gzip
+import io
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import types as T
 
+from tallyframe.datasets.census_files import read_census_csv
 from tallyframe.datasets.sales import JSON_RECORD_SCHEMA
 from tallyframe.errors import MissingInputError
-from tallyframe.sources import exports
+from tallyframe.functions.csv import split_fields
+from tallyframe.plans.staging import staging_scope
+from tallyframe.sources import csv_records, exports
 from tallyframe.sources.csv_files import read_csv, read_csv_fallback
+from tallyframe.sources.csv_inference import read_inferred_csv
 from tallyframe.sources.json_files import read_json_records
 from tallyframe.sources.releases import current_release, find_release, new_release
 from tallyframe.sources.tables import schema_of, small_table
 from tallyframe.sources.text_files import read_lines
-from tests.awkward_data import BOM, LEVELS
-from tests.support import assert_rows, settings, write_files
+from tests.awkward_data import BOM, HEADER, LEVELS, census_line
+from tests.support import assert_rows, settings, values_of, write_files
 
 SCHEMA = schema_of(hours_per_week=T.LongType(), job=T.StringType())
 
@@ -60,15 +68,60 @@ def test_headerless_copy_is_read_only_without_the_headed_file(spark, tmp_path):
         read("absent.csv", "gone.csv")
 
 
-def test_json_arrays_are_read_with_or_without_an_assignment(spark, tmp_path):
+def test_census_files_are_stored_once_and_freed_with_their_scope(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": "\n".join([HEADER, *[census_line()] * 50])})
+    with staging_scope(spark):
+        records = read_census_csv(spark, source, strict=True)
+        assert records.count() == 50
+        scope = Path(records.inputFiles()[0].removeprefix("file:")).parents[1]
+        sizes = [spark.read.parquet(str(table)).count() for table in scope.iterdir()]
+    assert [size for size in sizes if size > 1] == [51]
+    assert not scope.exists()
+
+
+def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
+    files = {
+        "a.csv": "sepal.length, id, code, void, ID, line_no\n1, +07, 5, NA, a, 9\n",
+        "b.csv": "code,sepal.length,id\n12d,2.5e0\t,9007199254740993\n",
+    }
+    rows = read_inferred_csv(spark, write_files(tmp_path / "in", files)).drop("file", "line_no")
+    assert rows.schema.simpleString() == (
+        "struct<code:string,sepal.length:double,id:bigint,void:string,ID_5:string,line_no_6:bigint>"
+    )
+    assert_rows(rows, [("5", 1.0, 7, None, "a", 9), ("12d", 2.5, 2**53 + 1, None, None, None)])
+
+
+def test_records_that_span_lines_are_those_of_the_csv_module(
+    spark, tmp_path, monkeypatch, either_size
+):
+    monkeypatch.setattr(csv_records, "_LINES_PER_BLOCK", 3)
+    draw = random.Random(4)
+    fields = ["a", '5" x', '""', '"b,c"', '"\n"', '"""\n""\n\n\n\n\n\n\n,"', '"d\r\n,""e"', '"f"g"']
+    text = "".join(",".join(draw.choices(fields, k=3)) + "\r\n" for _ in range(80))
+    reader, expected = csv.reader(io.StringIO(text, newline="")), []
+    for number in range(1, 81):
+        expected.append((number, reader.line_num + 1, next(reader)))
+
+    lines = read_lines(spark, write_files(tmp_path / "in", {"a.csv": BOM + text}), line_end="\n")
+    records = csv_records.assemble_records(lines, ["file"])
+    assert_rows(records.select("record_no", "start_line", split_fields(records.record)), expected)
+
+
+def test_json_arrays_are_read_and_other_files_fail_or_are_set_aside(spark, tmp_path, output):
     files = {
         "plain.json": '[{"region": "a", "amount": 1},\n {"region": "b", "amount": "many"}]',
         "assigned.json": f'{BOM}sales = [{{"month": "2025-01", "amount": 3}}]\n',
         "cut.json": '[{"amount": 1}, {"amo',
+        "no bytes.json": "",
     }
-    rows = read_json_records(spark, write_files(tmp_path / "in", files), JSON_RECORD_SCHEMA)
+    source = write_files(tmp_path / "in", files)
+    with pytest.raises(SparkRuntimeException, match="Not one JSON array"):
+        read_json_records(spark, source, JSON_RECORD_SCHEMA).collect()
+    rows = read_json_records(spark, source, JSON_RECORD_SCHEMA, quarantine=output)
     expected = [(1, "a", None, 1, None), (2, "b", None, None, None), (1, None, None, 3, "2025-01")]
     assert_rows(rows.drop("file"), expected)
+    contents = values_of(current_release(spark, output).read_table("files"), "content")
+    assert sorted(contents) == ["", files["cut.json"]]
 
 
 @pytest.mark.parametrize(
