@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.datasets import census
-from tallyframe.models.preprocessing import feature_entries, fit_preprocessor
-from tallyframe.models.scoring import persist_model
+from tallyframe.models.feature_space import feature_entries, fit_feature_space
 from tallyframe.operators import preparation, splitting
 from tallyframe.operators.cleaning import clean_strings
 from tallyframe.operators.drift import shift_tests, unseen_levels
@@ -72,9 +71,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """New respondents' feature vectors, entry by entry. The fitted preprocessing is saved."""
     records, intake = _tables(spark, data_dir)
-    fitted = fit_preprocessor(records, census.CATEGORICAL, census.NUMERIC)
-    saved = persist_model(spark, fitted, output_folder(spark, output))
-    return feature_entries(saved, intake, "intake_id")
+    output = output_folder(spark, output)
+    fit_feature_space(records, census.CATEGORICAL, census.NUMERIC, output)
+    return feature_entries(intake, "intake_id", output)
 
 
 def intake_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,6 @@ JOIN_KEY_ROWS = Limit("spark.tallyframe.joinKeyRows", 1_000_000)
 
 # The most classes that a label may have; a column with more is refused.
 MOST_CLASSES = Limit("spark.tallyframe.mostClasses", 1_000)
+
+# The largest one-hot vocabulary of an MLlib model, which is sent to every task.
+VOCABULARY_BYTES = Limit("spark.tallyframe.vocabularyBytes", 32 * _MEBIBYTE)

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from tallyframe import queries
+from tallyframe.datasets import census
+from tallyframe.models.classifiers import BOUNDED, Logistic, training_set
+from tallyframe.models.scoring import predict
+from tests.support import settings
 
 
 def executed_plan(spark, name, data_dir):
@@ -56,3 +60,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     plan = executed_plan(spark, "binary_scores", small_dir)
     assert "PushedFilters: [IsNotNull(model_name), In(actual, [0,1]), In(predicted, [0,1])]" in plan
     assert "ReadSchema: struct<model_name:string,actual:int,predicted:int>" in plan
+
+
+def test_training_shuffles_once_and_scoring_never(spark, small_dir):
+    records = census.RECORDS.read(spark, small_dir)
+    with training_set(census.training_rows(records), census.ROLES, BOUNDED) as prepared:
+        assert prepared.rows._jdf.queryExecution().analyzed().toString().count("Repartition") == 1
+        model = Logistic().fit(prepared)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        scored = predict(model, records)
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+        assert scored.rdd.getNumPartitions() > 20
