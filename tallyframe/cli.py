@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from tallyframe import commands
 from tallyframe.errors import InputError
+from tallyframe.plans.staging import staging_scope
 from tallyframe.session import create_session
 
 log = logging.getLogger("tallyframe")
@@ -19,8 +20,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = create_session(f"tallyframe {command.__name__}")
     try:
-        command(create_session(f"tallyframe {command.__name__}"), **options)
+        with staging_scope(spark):
+            command(spark, **options)
     except InputError as error:
         log.error("%s", error)
         return 1
@@ -55,4 +58,5 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., None
             choices = typing.get_args(parameter.annotation)
             parser.add_argument(option, choices=choices, default=parameter.default)
         else:
-            parser.add_argument(option, default=parameter.default)
+            kind = int if parameter.annotation is int else str
+            parser.add_argument(option, type=kind, default=parameter.default)

@@ -3,7 +3,7 @@
 ``tallyframe.cli`` offers each one as a command, with its parameters as the options.
 """
 
-from datetime import datetime, timezone
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tallyframe.datasets.audits import AUDITS
 from tallyframe.datasets.census_files import check_headers, read_census_csv, read_delivery_lines
 from tallyframe.jobs import (
     census_loading,
+    csv_profile,
     income_classifier,
     income_report,
     incremental_correlations,
@@ -24,9 +25,10 @@ from tallyframe.jobs import (
     variable_relationships,
     weight_analysis,
 )
+from tallyframe.models.classifiers import BOUNDED, MAX_TRAINING_ROWS
 from tallyframe.sources.releases import publish
 from tallyframe.sources.tables import read_parquet, stream_parquet
-from tallyframe.sources.text_files import read_whole_files, stream_whole_files
+from tallyframe.sources.text_files import read_lines, read_whole_files, stream_whole_files
 from tallyframe.streaming import audits as audit_streams
 from tallyframe.streaming import census as census_streams
 from tallyframe.streaming import sales as sales_streams
@@ -63,7 +65,7 @@ def build_features(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Project the census to the input of the income models."""
-    records = _read_census(spark, source, source_format, strict=True)
+    records = _read_census(spark, source, output, source_format, strict=True)
     census_loading.build_feature_table(records, output)
 
 
@@ -71,28 +73,31 @@ def report_education_rates(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Publish the high-income rate of each education level."""
-    income_report.publish_education_rates(_read_census(spark, source, source_format), output)
+    records = _read_census(spark, source, output, source_format)
+    income_report.publish_education_rates(records, output)
 
 
 def report_income(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Publish the income report as tables and as Markdown."""
-    income_report.publish_report(_read_census(spark, source, source_format), output)
+    income_report.publish_report(_read_census(spark, source, output, source_format), output)
 
 
 def report_relationships(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Publish the correlations and associations between census columns."""
-    variable_relationships.publish_relationships(_read_census(spark, source, source_format), output)
+    records = _read_census(spark, source, output, source_format)
+    variable_relationships.publish_relationships(records, output)
 
 
 def report_weights(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Publish the analysis of population weight against income."""
-    weight_analysis.publish_weight_analysis(_read_census(spark, source, source_format), output)
+    records = _read_census(spark, source, output, source_format)
+    weight_analysis.publish_weight_analysis(records, output)
 
 
 def train_classifier(
@@ -102,17 +107,19 @@ def train_classifier(
     source_format: CensusFormat = "csv",
     headerless: str | None = None,
     quarantine_unknown: bool = False,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> None:
     """Choose, save and evaluate the income classifier."""
-    records = _read_census(spark, source, source_format, headerless, strict=True)
-    income_classifier.train_classifier(records, output, quarantine_unknown)
+    records = _read_census(spark, source, output, source_format, headerless, strict=True)
+    training = replace(BOUNDED, max_training_rows=max_training_rows)
+    income_classifier.train_classifier(records, output, quarantine_unknown, training=training)
 
 
 def train_logistic(
     spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
 ) -> None:
     """Fit and save the logistic income classifier on all labelled records."""
-    records = _read_census(spark, source, source_format, strict=True)
+    records = _read_census(spark, source, output, source_format, strict=True)
     income_classifier.train_logistic(records, output)
 
 
@@ -121,17 +128,39 @@ def score_intake(spark: SparkSession, source: str, model: str, output: str) -> N
     income_classifier.score_intake(read_parquet(spark, source), model, output)
 
 
-def add_census_months(
-    spark: SparkSession, source: str, output: str, before_month: str | None = None
+def evaluate_deliveries(
+    spark: SparkSession, source: str, model: str, output: str, headerless: str | None = None
 ) -> None:
-    """Extend the history of correlations by the months of a Parquet census that have ended."""
-    before_month = before_month or datetime.now(timezone.utc).strftime("%Y-%m")
-    incremental_correlations.add_months(read_parquet(spark, source), output, before_month)
+    """Test a saved classifier on labelled census CSV deliveries, delivery by delivery."""
+    lines = read_delivery_lines(spark, source, headerless)
+    income_classifier.evaluate_on_deliveries(lines, model, output)
 
 
-def validate_sales(spark: SparkSession, source: str, output: str) -> None:
+def rank_columns(
+    spark: SparkSession, source: str, output: str, source_format: CensusFormat = "csv"
+) -> None:
+    """Rank the census columns by how much the income classifier needs them."""
+    records = _read_census(spark, source, output, source_format, strict=True)
+    income_classifier.rank_columns(records, output)
+
+
+def add_census_files(spark: SparkSession, source: str, output: str) -> None:
+    """Merge the Parquet census files that are new in a folder into the history of correlations."""
+    incremental_correlations.add_folder(spark, source, output)
+
+
+def profile_csv(spark: SparkSession, source: str, output: str) -> None:
+    """Infer the column types of any headed CSV files, with their sizes, gaps and means."""
+    csv_profile.publish_profile(read_lines(spark, source), ["file"], output)
+
+
+def validate_sales(spark: SparkSession, source: str, output: str, multiline: bool = False) -> None:
     """Part the rows of sales CSV files into accepted CSV and rejected JSON."""
-    sales_validation.validate_files(sales.read_csv_lines(spark, source), output)
+    if multiline:
+        lines = sales.read_csv_lines(spark, source, line_end="\n")
+        sales_validation.validate_multiline_files(lines, output)
+    else:
+        sales_validation.validate_files(sales.read_csv_lines(spark, source), output)
 
 
 def load_sales_json(spark: SparkSession, source: str, output: str) -> None:
@@ -179,7 +208,8 @@ def stream_sales_json(
     spark: SparkSession, source: str, output: str, interval: str | None = None
 ) -> None:
     """Ingest the JSON sales files that arrive in a folder."""
-    await_all(sales_streams.start_json_ingest(stream_whole_files(spark, source), output, interval))
+    files = stream_whole_files(spark, source)
+    await_all(sales_streams.start_json_ingest(files, output, interval, folder=source))
 
 
 def stream_income_rates(
@@ -222,10 +252,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
 def _read_census(
     spark: SparkSession,
     source: str,
+    output: str,
     source_format: CensusFormat,
     headerless: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     if source_format == "parquet":
         return read_parquet(spark, source)
-    return read_census_csv(spark, source, headerless, strict)
+    return read_census_csv(spark, source, headerless, strict, f"{output}/overlong")

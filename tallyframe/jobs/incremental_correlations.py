@@ -1,57 +1,41 @@
-"""The history of the report's correlations, extended month by month.
+"""The history of the report's correlations, kept current as census files arrive.
 
-A release holds ten rows of ``moments`` for every loaded month. They stand in for that month's
-records from then on, so ``history``, the correlations through each month, never needs them again.
+A release holds ten rows of ``moments`` for each UTC month of collected_at. They stand in for that
+month's records from then on. New records, however late, are merged into the moments of their own
+month, and ``history``, the correlations through each month, is rebuilt from the moments alone.
 """
 
-from datetime import datetime, timedelta, timezone
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.datasets import census
 from tallyframe.functions.dates import utc_month
+from tallyframe.jobs.loaded_files import FILES_PER_RUN, merge_new_files, merge_new_rows
+from tallyframe.operators import correlation
 from tallyframe.operators.cleaning import drop_missing
-from tallyframe.operators.correlation import (
-    accumulate_moments,
-    correlations_from_moments,
-    distinct_pairs,
-    pair_moments,
-)
-from tallyframe.sources.releases import find_release, new_release
+from tallyframe.sources.releases import Release, current_release
 
 _MONTH = "through_month"
 
 
-def add_months(records: DataFrame, output: str, before_month: str | None = None) -> DataFrame:
-    """Load the UTC months of collected_at after the last loaded one, and return the history.
-
-    A month is loaded once, so pass the first one that is still open, as 'YYYY-MM', in
-    ``before_month``. Any number of new months takes one scan, which skips the older records.
-    """
-    spark, collected_at = records.sparkSession, F.col("collected_at")
-    rows = drop_missing(census.clean_leniently(records), ["collected_at"])
-    if before_month:
-        rows = rows.filter(collected_at < _start_of(before_month))
-
-    previous = find_release(spark, output)
-    stored = previous.read_table("moments") if previous else None
-    if previous and (last_month := stored.agg(F.max(_MONTH)).collect()[0][0]):
-        rows = rows.filter(collected_at >= _end_of(last_month))
-
-    dated = rows.withColumn(_MONTH, utc_month(collected_at))
-    moments = pair_moments(dated, distinct_pairs(census.MEASURES), [_MONTH])
-    if previous:
-        moments = moments.unionByName(stored)
-    with new_release(spark, output) as release:
-        moments = release.write_table("moments", moments)
-        history = correlations_from_moments(accumulate_moments(moments, _MONTH), [_MONTH])
-        return release.write_table("history", history)
+def add_records(records: DataFrame, output: str) -> DataFrame:
+    """Merge in the records of each file_id that is not loaded yet, and return the history."""
+    merge_new_rows(records, output, _merge)
+    return current_release(records.sparkSession, output).read_table("history")
 
 
-def _start_of(month: str) -> datetime:
-    return datetime.strptime(month, "%Y-%m").replace(tzinfo=timezone.utc)
+def add_folder(
+    spark: SparkSession, folder: str, output: str, files_per_run: int = FILES_PER_RUN
+) -> None:
+    """Merge in the new Parquet files of ``folder``, ``files_per_run`` at a time."""
+    merge_new_files(spark, folder, spark.read.parquet, output, _merge, files_per_run)
 
 
-def _end_of(month: str) -> datetime:
-    return (_start_of(month) + timedelta(days=31)).replace(day=1)
+def _merge(records: DataFrame, previous: Release | None, release: Release) -> None:
+    rows = drop_missing(census.clean_leniently(records), ["collected_at"])
+    dated = rows.withColumn(_MONTH, utc_month("collected_at"))
+    moments = correlation.pair_moments(dated, correlation.distinct_pairs(census.MEASURES), [_MONTH])
+    if previous:
+        both = moments.unionByName(previous.read_table("moments"))
+        moments = correlation.merge_moments(both, [_MONTH])
+    so_far = correlation.accumulate_moments(release.write_table("moments", moments), _MONTH)
+    release.write_table("history", correlation.correlations_from_moments(so_far, [_MONTH]))

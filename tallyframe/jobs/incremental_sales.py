@@ -1,65 +1,59 @@
 """Monthly sales totals by region that grow run by run, each CSV file counting once.
 
-A release holds the ``totals``, the ``loaded_files`` that went into them, and the invalid lines of
-that run as ``quarantine``. They become current together, so a run that stops leaves no trace in
-either and can simply be repeated.
+A release holds the ``totals``. The invalid lines of each run are appended to the folder
+``quarantine`` beside the releases, so that they outlive the expiry of old releases.
 """
 
-import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import sales
-from tallyframe.filesystem import require_input
+from tallyframe.jobs.loaded_files import (
+    FILES_PER_RUN,
+    LOADED_FILES,
+    merge_new_files,
+    merge_new_rows,
+)
 from tallyframe.jobs.sales_totals import TOTALS, sale_totals
 from tallyframe.operators.validation import invalid_records, valid_records
 from tallyframe.plans.joins import lookup_join
-from tallyframe.plans.staging import stage
-from tallyframe.sources.releases import Release, find_release, publish
-
-LOADED_FILES = "loaded_files"
+from tallyframe.plans.parallelism import side_by_side
+from tallyframe.sources.releases import Release, current_release
 
 _KEYS = ("month", "region")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def add_lines(lines: DataFrame, output: str) -> DataFrame:
     """Merge in the whole files in ``lines`` that are not loaded yet, and return the totals."""
-    previous = find_release(lines.sparkSession, output)
-    files = stage(_not_loaded(lines.select("file_id").distinct(), previous))
-    if previous and files.isEmpty():
-        return previous.read_table(TOTALS)
-    new_lines = lookup_join(lines, files, ["file_id"]) if previous else lines
-    return _merge(new_lines, files, previous, output)
+    merge_new_rows(lines, output, partial(_merge, output))
+    return current_release(lines.sparkSession, output).read_table(TOTALS)
 
 
-def add_folder(spark: SparkSession, folder: str, output: str, files_per_run: int = 10_000) -> None:
-    """Merge in the new files of ``folder``, ``files_per_run`` at a time. Others are not opened."""
-    listing = spark.read.format("binaryFile").load(require_input(spark, folder))
-    offered = stage(listing.select(F.col("_metadata.file_path").alias("file_id"), "path"))
-    while True:
-        previous = find_release(spark, output)
-        files = stage(_not_loaded(offered, previous).orderBy("path").limit(files_per_run))
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
-        if not paths:
-            return
-        _merge(sales.read_csv_lines(spark, *paths), files.select("file_id"), previous, output)
+def add_folder(
+    spark: SparkSession, folder: str, output: str, files_per_run: int = FILES_PER_RUN
+) -> None:
+    """Merge in the new files of ``folder``, ``files_per_run`` at a time."""
+    read = partial(sales.read_csv_lines, spark)
+    merge_new_files(spark, folder, read, output, partial(_merge, output), files_per_run)
 
 
-def _not_loaded(files: DataFrame, previous: Release | None) -> DataFrame:
-    if previous is None:
-        return files
-    return files.join(previous.read_table(LOADED_FILES), "file_id", "left_anti")
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The invalid lines of all loaded files, once each: those of stopped runs are left out."""
+    runs = current_release(spark, output).read_table(LOADED_FILES).select("run").distinct()
+    return lookup_join(spark.read.parquet(f"{output}/quarantine"), runs, ["run"])
 
 
-def _merge(lines: DataFrame, files: DataFrame, previous: Release | None, output: str) -> DataFrame:
+def _merge(output: str, lines: DataFrame, previous: Release | None, release: Release) -> None:
     entries = sales.entries_from_lines(lines)
     totals = sale_totals(valid_records(entries, sales.RULES), _KEYS)
     if previous:
-        files = files.unionByName(previous.read_table(LOADED_FILES))
         both = totals.unionByName(previous.read_table(TOTALS)).groupBy(*_KEYS)
         totals = both.agg(*[F.sum(name).alias(name) for name in ("sale_count", "total")])
-
     invalid = invalid_records(entries, sales.RULES)
-    return publish(output, totals=totals, loaded_files=files, quarantine=invalid)[TOTALS]
+    writes = [
+        partial(release.write_table, TOTALS, totals),
+        partial(invalid.write.parquet, f"{output}/quarantine/run={release.name}"),
+    ]
+    side_by_side(release.spark, writes)

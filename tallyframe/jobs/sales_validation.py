@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import sales
-from tallyframe.operators.validation import invalid_records, rejected_records, valid_records
+from tallyframe.operators.validation import Text, invalid_records, rejected_records, valid_records
 from tallyframe.plans.parallelism import side_by_side
 from tallyframe.sources.exports import (
     read_rejects_json,
@@ -23,16 +23,27 @@ REJECTED = "rejected"
 def validate_files(lines: DataFrame, output: str) -> DataFrame:
     """Send every data line of the CSV files to exactly one of two outputs.
 
-    Publishes ``accepted`` as CSV and ``rejected`` as JSON, both with file and row number, and
-    returns the ``outcomes`` that they hold.
+    Publishes ``accepted`` as CSV and ``rejected`` as JSON, both with file and row number and the
+    latter with a message, and returns the ``outcomes`` that they hold.
     """
-    entries = sales.entries_from_lines(lines)
-    with new_release(lines.sparkSession, output) as release:
-        writes = [
-            partial(_write_accepted, valid_records(entries, sales.RULES), release),
-            partial(_write_rejected, invalid_records(entries, sales.RULES), release),
-        ]
-        return outcomes(*side_by_side(release.spark, writes))
+    return outcomes(*_publish_both(sales.entries_from_lines(lines), output))
+
+
+def validate_multiline_files(lines: DataFrame, output: str) -> DataFrame:
+    """Like ``validate_files``, for files whose quoted fields may span lines, cut at LF alone.
+
+    Returns file_id, row_no, start_line, category (null if blank), accepted and message.
+    """
+    accepted, rejected = _publish_both(sales.entries_from_spanning_lines(lines), output)
+    rows = accepted.drop("amount").unionByName(rejected, allowMissingColumns=True)
+    return rows.select(
+        "file_id",
+        "row_no",
+        "start_line",
+        Text("category").value().alias("category"),
+        F.isnull("message").alias("accepted"),
+        "message",
+    )
 
 
 def export_valid_entries(entries: DataFrame, output: str) -> DataFrame:
@@ -55,6 +66,16 @@ def outcomes(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     return passed.unionByName(failed, allowMissingColumns=True)
 
 
+def _publish_both(entries: DataFrame, output: str) -> list[DataFrame]:
+    """Publish the accepted and the rejected entries, and return them as stored."""
+    with new_release(entries.sparkSession, output) as release:
+        writes = [
+            partial(_write_accepted, valid_records(entries, sales.RULES), release),
+            partial(_write_rejected, invalid_records(entries, sales.RULES), release),
+        ]
+        return side_by_side(release.spark, writes)
+
+
 def _write_accepted(rows: DataFrame, release: Release) -> DataFrame:
     write_valid_csv(rows, release.path(ACCEPTED))
     return read_valid_csv(release.spark, release.path(ACCEPTED), rows.schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.datasets import census, sales
 from tallyframe.functions.dates import utc_month
-from tallyframe.jobs.incremental_correlations import add_months
+from tallyframe.jobs.incremental_correlations import add_records
 from tallyframe.jobs.incremental_sales import add_lines
 from tallyframe.sources.releases import output_folder
 
@@ -23,8 +23,12 @@ def incremental_sales_totals(
 def incremental_correlations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The correlations through each month, after a backfill and then the load of the last month."""
+    """The correlations through each month, after a backfill and then the load of the last month.
+
+    Each month of the table is offered as a file of its own.
+    """
     records, output = census.RECORDS.read(spark, data_dir), output_folder(spark, output)
     last_month = records.agg(utc_month(F.max("collected_at"))).collect()[0][0]
-    add_months(records, output, before_month=last_month)
-    return add_months(records, output)
+    loads = records.withColumn("file_id", utc_month("collected_at")).dropna(subset=["file_id"])
+    add_records(loads.filter(F.col("file_id") < last_month), output)
+    return add_records(loads, output)

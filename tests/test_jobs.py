@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyframe.cli import main
@@ -11,11 +12,16 @@ from tallyframe.errors import MissingColumnsError, UnknownLabelsError
 from tallyframe.jobs import incremental_sales
 from tallyframe.jobs.census_loading import build_feature_table
 from tallyframe.jobs.income_classifier import train_classifier
-from tallyframe.jobs.incremental_correlations import add_months
 from tallyframe.queries.classifiers import income_classifier_job
 from tallyframe.sources.releases import Release, current_release, find_release
 from tests.awkward_data import BOM, HEADER, census_line
-from tests.support import assert_matches_sql, assert_rows, values_of, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    gain_over_always_positive,
+    values_of,
+    write_files,
+)
 
 SALES_HEADER = "month,region,amount,category"
 
@@ -63,6 +69,41 @@ def test_strict_load_takes_whole_deliveries_and_explains_refusals(tmp_path, outp
     ]
 
 
+@pytest.mark.parametrize("command", ["load-census-strictly", "load-census-leniently"])
+def test_files_of_one_name_in_different_folders_are_different_deliveries(
+    tmp_path, output, published, command
+):
+    def backwards(line):
+        return ",".join(reversed(line.split(", ")))
+
+    row = census_line(age="39", fnlwgt="77516")
+    files = {
+        "day=1/census.csv": lines(HEADER, row),
+        "day=2/census.csv": lines(backwards(HEADER), backwards(row)),
+        "late/a+b c/census.csv": lines(HEADER, row),
+    }
+    assert main([command, write_files(tmp_path / "in", files), output]) == 0
+    records = published("records").select("delivery_id", "age", "fnlwgt")
+    assert_rows(records, [(name, 39, 77516) for name in files])
+
+
+def test_a_report_stores_the_lines_that_it_skips(spark, tmp_path, output):
+    overlong = census_line() + ", extra"
+    source = write_files(tmp_path / "in", {"a.csv": lines(HEADER, "", overlong, census_line())})
+    assert main(["report-education-rates", source, output]) == 0
+    skipped = current_release(spark, f"{output}/overlong").read_table("lines")
+    assert_rows(skipped.drop("file"), [(3, overlong)])
+
+
+def test_unknown_csv_files_are_profiled_one_by_one(tmp_path, output, published):
+    files = {"a.csv": lines("n, t", "1, x", "+03", "1,2,3"), "b.csv": lines("n,void", "0.5,NaN")}
+    assert main(["profile-csv", write_files(tmp_path / "in", files), output]) == 0
+    expected = [(1, "n", "bigint", 2, 0, 2.0), (2, "t", "string", 2, 1, None)]
+    expected += [(1, "n", "double", 1, 0, 0.5), (2, "void", None, 1, 1, None)]
+    assert_rows(published("profile").drop("file"), expected)
+    assert values_of(published("quarantine"), "line") == ["1,2,3"]
+
+
 def test_lenient_load_quarantines_overlong_lines(tmp_path, output, published):
     overlong = census_line() + ","
     text = lines(HEADER, census_line(occupation="?"), overlong, census_line(native_country="NA"))
@@ -118,20 +159,25 @@ def test_feature_table_and_quarantine_hold_every_record(spark, awkward_dir, outp
     assert_rows(both, records.select("record_id").collect())
 
 
-def test_classifier_job_stops_on_unknown_labels_by_default(spark, small_dir, output):
-    with pytest.raises(UnknownLabelsError):
-        train_classifier(census.RECORDS.read(spark, small_dir), output)
+def test_classifier_job_stores_every_unknown_label_before_it_stops(spark, small_dir, output):
+    records = census.RECORDS.read(spark, small_dir)
+    junk = records.withColumn("income", (records.record_id % 79).cast("string"))
+    with pytest.raises(UnknownLabelsError, match=f"79 unknown labels.*{output}") as raised:
+        train_classifier(junk, output)
+    stored = spark.read.parquet(raised.value.path)
+    assert sorted(values_of(stored, "income")) == sorted(map(str, range(79)))
+    assert find_release(spark, output) is None
 
 
 def test_classifier_job_publishes_a_usable_model_and_its_evaluation(
-    spark, small_dir, tmp_path, output, published
+    spark, small_dir, medium_dir, census_csv, tmp_path, output, published
 ):
-    calls = income_classifier_job(spark, small_dir, output).toPandas()
+    calls = income_classifier_job(spark, medium_dir, output).toPandas()
     overview, scores = published("overview").first(), published("scores").first()
     assert published("quarantine").count() == overview.unknown_label_count > 0
     assert len(calls) == scores.case_count == -(-overview.labelled_count // 5)
     assert scores.accuracy == pytest.approx((calls.actual == calls.predicted).mean())
-    assert scores.f1 > 0.5
+    assert scores.f1 > 0.5 and gain_over_always_positive(calls) > 0.15
     assert set(calls.model_family) == {published("candidates").filter("best").first().model_family}
     assert (published("confusion_matrix").count(), published("class_report").count()) == (4, 5)
 
@@ -139,6 +185,8 @@ def test_classifier_job_publishes_a_usable_model_and_its_evaluation(
     assert main(["score-intake", census.INTAKE.path(small_dir), output, scored]) == 0
     predictions = current_release(spark, scored).read_table("predictions")
     assert predictions.count() == census.INTAKE.read(spark, small_dir).count()
+    assert main(["evaluate-deliveries", census_csv, output, scored]) == 0
+    assert current_release(spark, scored).read_table("delivery_scores").first().row_count == 41
 
 
 def test_sales_validation_puts_each_line_into_one_output(spark, tmp_path, output):
@@ -162,6 +210,18 @@ def test_sales_validation_puts_each_line_into_one_output(spark, tmp_path, output
         ("a.csv", 3, "month:value_error"),
         ("a.csv", 4, "amount:greater_than"),
     ]
+    assert rejects[1]["message"] == "amount:greater_than: amount must be greater than 0, but is '0'"
+
+
+def test_sales_fields_may_span_lines(spark, tmp_path, output):
+    rows = ['m,r,1,"two\r\nlines"', 'm,r,2,12" disc', "", 'm,"a\n\nb","1\n2",']
+    source = write_files(tmp_path / "in", {"a.csv": lines(BOM + SALES_HEADER, *rows)})
+    assert main(["validate-sales", source, output, "--multiline"]) == 0
+    release, shown = current_release(spark, output), ["row_no", "start_line"]
+    accepted = spark.read.csv(release.path("accepted"), header=True, multiLine=True, escape='"')
+    assert_rows(accepted.select(*shown), [("1", "2"), ("2", "4")])
+    rejected = spark.read.json(release.path("rejected"))
+    assert_rows(rejected.select(*shown, "amount"), [(3, 5, None), (4, 6, "1\n2")])
 
 
 def test_json_totals_are_ordered_and_unreadable_files_set_aside(tmp_path, output, published):
@@ -169,13 +229,14 @@ def test_json_totals_are_ordered_and_unreadable_files_set_aside(tmp_path, output
         "a.json": 'sales = [{"region": "a", "amount": 2}, {"region": "b", "amount": 9}]',
         "b.json": '[{"region": "a", "amount": 3}]',
         "c.json": "export failed",
+        "d.json": "",
     }
     source = write_files(tmp_path / "in", files)
     assert main(["load-sales-json", source, output]) == 0
     assert_rows(published("records").select("record_no", "amount"), [(1, 2), (2, 9), (1, 3)])
     assert main(["total-sales-json", source, output]) == 0
     assert values_of(published("totals"), "total") == [9, 5]
-    assert values_of(published("quarantine"), "content") == ["export failed"]
+    assert sorted(values_of(published("quarantine"), "content")) == ["", "export failed"]
 
 
 @pytest.mark.parametrize(
@@ -215,14 +276,25 @@ def test_sales_files_count_once_even_after_a_stop(spark, tmp_path, output, publi
     for _ in range(2):
         incremental_sales.add_folder(spark, str(folder), output, files_per_run=1)
     assert_rows(published("totals"), [("m", "r", 3, 21.0)])
-    assert values_of(published("quarantine"), "errors") == ["amount:float_parsing"]
 
+    write_files(folder, {"clean.csv": lines(SALES_HEADER, "m,r,1,")})
+    incremental_sales.add_folder(spark, str(folder), output)
+    rejects = incremental_sales.read_quarantine(spark, output).collect()
+    assert sorted((Path(row.file_id).name, row.errors) for row in rejects) == [
+        ("b.csv", "amount:float_parsing"),
+        ("c.csv", "amount:float_parsing"),
+    ]
 
-def test_correlation_history_needs_no_earlier_records(spark, awkward_dir, output, published):
-    records = census.RECORDS.read(spark, awkward_dir)
-    later = records.filter("collected_at >= TIMESTAMP '2025-09-01T00:00:00Z'")
-    assert add_months(records, output, before_month="2025-09").count() == 10
-    assert add_months(later, output, before_month="2025-10").count() == 20
-    assert_matches_sql(add_months(later, output), "incremental_correlations", awkward_dir)
-    assert main(["add-census-months", census.RECORDS.path(awkward_dir), output]) == 0
-    assert_matches_sql(published("history"), "incremental_correlations", awkward_dir)
+
+def test_late_census_rows_reach_their_months_without_rereading(
+    medium_dir, tmp_path, output, published
+):
+    records, folder = pq.read_table(census.RECORDS.path(medium_dir)), tmp_path / "in"
+    size = len(records) // 3 + 1
+    folder.mkdir()
+    for start in range(0, len(records), size):
+        file = folder / f"{start}.parquet"
+        pq.write_table(records.slice(start, size), file)
+        assert main(["add-census-files", str(folder), output]) == 0
+        file.write_text("no longer readable")
+    assert_matches_sql(published("history"), "incremental_correlations", medium_dir)

@@ -1,27 +1,41 @@
-"""Classifiers against an exact solver, a plain tree walk, held-out scores and saved copies."""
+"""Classifiers against an exact solver, single fits, held-out scores and saved copies."""
+
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyframe.datasets import census
-from tallyframe.errors import InputError
+from tallyframe.errors import InputError, TooManyLevelsError
 from tallyframe.models.classifiers import (
+    BOUNDED,
     ConvergenceWarning,
     Forest,
     Logistic,
-    fit_forest,
+    Training,
+    fit,
     fit_logistic,
     logistic_terms,
 )
+from tallyframe.models.importance import column_importance
 from tallyframe.models.preprocessing import feature_names, fit_preprocessor
-from tallyframe.models.pruning import Limits, pruned_probabilities
 from tallyframe.models.scoring import load_model, persist_model, predict
 from tallyframe.models.selection import grid_search, out_of_fold_predictions
 from tallyframe.operators.cleaning import Roles, clean_strings
-from tallyframe.queries import classifiers, streams
+from tallyframe.operators.splitting import stratified_folds
+from tallyframe.queries import classifiers, features, streams
+from tallyframe.settings import VOCABULARY_BYTES
+from tallyframe.sources.releases import current_release
 from tallyframe.sources.tables import small_table
-from tests.support import assert_rows, values_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    f1_of,
+    gain_over_always_positive,
+    settings,
+    values_of,
+)
 
 ROLES = Roles("key", ["colour", "size"], ["score", "hours-a week"], "label")
 
@@ -60,11 +74,6 @@ class ExactLogistic:
         return 1 / (1 + np.exp(-self.design(rows) @ self.optimum))
 
 
-def gain_over_always_positive(calls):
-    f1 = 2 * (calls.actual * calls.predicted).sum() / (calls.actual.sum() + calls.predicted.sum())
-    return f1 - 2 * calls.actual.mean() / (1 + calls.actual.mean())
-
-
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def solved_census(spark, request):
     data_dir = request.getfixturevalue(request.param)
@@ -126,27 +135,64 @@ def test_each_fold_is_predicted_from_the_other_folds_alone(people, people_frame)
         np.testing.assert_allclose(held_out.probability, expected, atol=1e-3)
 
 
-def test_pruned_probabilities_are_those_of_walking_each_tree(spark, people, output):
-    model = fit_forest(people, ROLES, trees=5, max_depth=8)
-    model.stages[-1].save(output)
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{output}/data").collect()}
+def test_a_candidates_fold_score_is_that_of_fitting_it_alone(people):
+    forests = [Forest(3, 2, trees=5), Forest(12, 5, trees=5)]
+    search = grid_search(people, ROLES, forests, k=2)
+    folded = stratified_folds(people, "label", "key", k=2)
+    for forest, scores in zip(forests, search.fold_f1):
+        alone = fit(forest, folded.filter("fold = 1"), ROLES, BOUNDED)
+        calls = predict(alone, folded.filter("fold = 0")).toPandas()
+        assert scores[0] == pytest.approx(f1_of(calls.label, calls.predicted))
+
+
+def test_the_row_bound_limits_fits_but_never_what_is_scored(people):
+    bounded = Training(max_training_rows=100)
+    fitted = fit_logistic(people, ROLES, training=bounded).stages[-1]
+    assert fitted.summary.predictions.count() == 100
+    scored = out_of_fold_predictions(people, ROLES, [Logistic()], 2, bounded)
+    assert sorted(values_of(scored, "key")) == list(range(900))
+
+
+def test_only_mllib_models_have_a_limit_on_their_levels(spark, awkward_dir, as_if_large):
+    with settings(spark, {VOCABULARY_BYTES.key: "100"}):
+        vectors = features.feature_vectors(spark, awkward_dir)
+        assert_matches_sql(vectors, "feature_vectors", awkward_dir)
+        with pytest.raises(TooManyLevelsError, match=VOCABULARY_BYTES.key):
+            classifiers.logistic_coefficients(spark, awkward_dir)
 
-    def vote(tree, vector, limits):
-        node = nodes[tree, 0]
-        for _ in range(limits.max_depth):
-            if node.leftChild >= 0 and node.rawCount >= limits.min_split:
-                left = vector[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
-                node = nodes[tree, node.leftChild if left else node.rightChild]
-        return node.impurityStats[1] / sum(node.impurityStats)
 
-    grid = [Limits(8, 2), Limits(8, 40), Limits(3, 2), Limits(0, 2)]
-    pruned = pruned_probabilities(model, people, ["key"], grid)
-    vectors = model.transform(people).select("key", "features").collect()
-    for limits, result in zip(grid, pruned):
-        walked = [(key, np.mean([vote(t, x, limits) for t in range(5)])) for key, x in vectors]
-        assert_rows(result, walked)
-    for result, own in zip(pruned, [model, fit_forest(people, ROLES, 5, 8, min_split=40)]):
-        assert_rows(result, predict(own, people).select("key", "probability").collect())
+def test_importance_is_the_rise_of_the_exact_minimum(spark, small_dir):
+    train = census.feature_table(census.RECORDS.read(spark, small_dir)).toPandas()
+    rows = classifiers.income_column_importance_job(spark, small_dir).orderBy("place").collect()
+    assert [row.place for row in rows] == [None, *range(1, 15)]
+    assert [row.rise for row in rows[1:]] == sorted((row.rise for row in rows[1:]), reverse=True)
+    for row in rows:
+        exact = ExactLogistic(train.assign(**{row.left_out: None}), census.ROLES)
+        assert row.feature_count == len(exact.optimum) - 1
+        assert row.objective == pytest.approx(exact.objective(exact.optimum), rel=1e-5)
+        assert row.rise == row.objective - rows[0].objective
+        assert row.f1 == pytest.approx(f1_of(exact.y, exact.probabilities(train) > 0.5), abs=0.01)
+
+
+def test_importance_needs_both_classes_and_a_second_column(people):
+    with pytest.raises(InputError, match="both classes"):
+        column_importance(people.filter("label = 0"), ROLES)
+    with pytest.raises(InputError, match="but size"):
+        column_importance(people, replace(ROLES, categorical=["size"], numeric=[]))
+
+
+def test_deliveries_are_scored_as_by_the_optimum_unless_refused(spark, solved_census, output):
+    data_dir, exact = solved_census
+    scores = classifiers.delivery_model_evaluation_job(spark, data_dir, output).toPandas()
+    rows = current_release(spark, f"{output}/load").read_table("records").toPandas()
+    rows["called"] = exact.probabilities(rows) > 0.5
+    expected = rows.groupby("delivery_id").agg({"line_no": "size", "label": "sum", "called": "sum"})
+    found = scores.set_index("delivery_id").sort_index()
+    assert (found.row_count == expected.line_no).all()
+    assert (found.high_count == expected.label).all()
+    assert (found.tp + found.fp - expected.called).abs().sum() <= len(rows) / 100
+    refused = values_of(current_release(spark, output).read_table("refusals"), "delivery_id")
+    assert refused and not set(refused) & set(found.index)
 
 
 def test_search_refits_the_first_of_the_best_candidates(spark, people):
@@ -158,13 +204,6 @@ def test_search_refits_the_first_of_the_best_candidates(spark, people):
     assert dict(logistic_terms(search.model)) == pytest.approx(on_all_rows, abs=1e-3)
 
 
-def test_forests_too_large_to_share_are_fitted_one_by_one(people, monkeypatch):
-    monkeypatch.setattr("tallyframe.models.selection.MOST_NODES", 0)
-    forests = [Forest(max_depth=depth, trees=3) for depth in (1, 2)]
-    counts = out_of_fold_predictions(people, ROLES, forests, k=2).groupBy("candidate").count()
-    assert_rows(counts, [(1, 900), (2, 900)])
-
-
 def test_saving_again_replaces_the_model(spark, people, output):
     for c in (0.001, 1.0):
         fitted = fit_logistic(people, ROLES, c)
@@ -193,8 +232,8 @@ def test_both_regressions_beat_always_calling_high_income(spark, medium_dir):
         assert gain_over_always_positive(calls[calls.setting == setting]) > 0.15
 
 
-def test_standard_grid_marks_and_saves_its_winner(spark, awkward_dir, output):
-    grid = classifiers.model_grid_search(spark, awkward_dir, output)
+def test_standard_grid_marks_and_saves_a_useful_winner(spark, medium_dir, awkward_dir, output):
+    grid = classifiers.model_grid_search(spark, medium_dir, output)
     assert_rows(
         grid.select(grid.columns[:5]),
         [
@@ -206,5 +245,7 @@ def test_standard_grid_marks_and_saves_its_winner(spark, awkward_dir, output):
     scores = grid.toPandas()
     np.testing.assert_allclose(scores.mean_f1, scores[["f1_a", "f1_b", "f1_c"]].mean(axis=1))
     assert scores.index[scores.best].tolist() == [scores.mean_f1.idxmax()]
+    labels = census.training_rows(census.RECORDS.read(spark, medium_dir)).toPandas().label
+    assert scores.mean_f1.max() > f1_of(labels, labels.notna()) + 0.15
     intake = census.INTAKE.read(spark, awkward_dir)
     assert None not in values_of(predict(load_model(spark, output), intake), "probability")

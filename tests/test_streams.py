@@ -139,12 +139,17 @@ def test_scoring_keeps_its_first_model_across_restarts(spark, tmp_path, awkward_
 
 
 def test_json_files_are_ingested_as_they_arrive(spark, tmp_path, output):
-    # The cut-off upload is made up for the test.
-    for name, text in {"a.json": 'x = [{"amount": 2},\n{"amount": 3}]', "b.json": '[{"am'}.items():
+    # The empty and the cut-off upload are made up for the test.
+    files = {"a.json": 'x = [{"amount": 2},\n{"amount": 3}]', "b.json": "", "c.json": '[{"am'}
+    for name, text in files.items():
         assert main(["stream-sales-json", write_files(tmp_path / "in", {name: text}), output]) == 0
     records = spark.read.parquet(f"{output}/records")
     assert_rows(records.select("record_no", "amount"), [(1, 2), (2, 3)])
     assert_rows(
         spark.read.parquet(f"{output}/uploads").drop("file"),
-        [(2, 5, None, "loaded"), (0, None, '[{"am', "unreadable")],
+        [
+            (2, 5, None, 0, "loaded"),
+            (0, None, "", 1, "unreadable"),
+            (0, None, '[{"am', 2, "unreadable"),
+        ],
     )
