@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4_000
 MAX_TRAINING_BYTES = 12 * batches.MEBIBYTE
 TARGET_PRECISION = 0.99
+MAX_FALSE_REJECTIONS = 0.005
 
 _GRAM_SIZES = (2, 3, 4)
 _BUCKET_BITS = 18
@@ -39,6 +40,9 @@ _OUTPUT_RATE = 0.01
 _CALIBRATION_STRIDE = 5
 _CALIBRATION_PASSAGES = 4_000
 
+# An accepted language must be clearly likelier than all others together.
+_LOWEST_THRESHOLD = 0.55
+
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
@@ -49,7 +53,7 @@ class LanguageModel:
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
-    threshold: float = 0.5
+    threshold: float = _LOWEST_THRESHOLD
 
     def predict(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """The language of each text, its probability, and whether that is too low to rely on."""
@@ -81,13 +85,16 @@ def fit_language_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
     target_precision: float = TARGET_PRECISION,
+    max_false_rejections: float = MAX_FALSE_REJECTIONS,
 ) -> LanguageModel:
     """Learn the non-null labels from a repeatable sample of whole texts.
 
     The languages share ``max_rows`` rows and ``max_bytes`` of text equally; each has one text at
     least. The key only draws the sample. Copies count once, and texts without a letter not at all.
-    The threshold is the lowest, from 0.5, at which the accepted held-back passages are right with
-    ``target_precision``.
+
+    The threshold is the lowest at which the accepted held-back texts are right with
+    ``target_precision``. Wrong labels can put that out of reach, so it is never raised further than
+    rejects ``max_false_rejections`` of the texts that are called rightly.
     """
     sample = _training_sample(docs, key, text, label, max_rows, max_bytes)
     coded = sample["label"].combine_chunks().dictionary_encode()
@@ -104,12 +111,16 @@ def fit_language_model(
     if not languages:
         return model
 
-    passages = _Passages(letter_words(sample["text"].combine_chunks()), labels, random)
+    words = letter_words(sample["text"].combine_chunks())
+    passages = _Passages(words, labels, random)
     held_back = sample["place"].to_numpy() % _CALIBRATION_STRIDE == 0
     _train(model, passages, np.flatnonzero(~held_back))
     if not held_back.any():
         return model
-    return _calibrated(model, passages, np.flatnonzero(held_back), target_precision)
+    model = _calibrated(model, passages, np.flatnonzero(held_back))
+    probabilities = _softmax(model.logits(passages.subwords, words.codes, words.offsets))[held_back]
+    calls = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels[held_back]
+    return replace(model, threshold=_threshold(*calls, target_precision, max_false_rejections))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -209,10 +220,8 @@ def _train(model: LanguageModel, passages: _Passages, texts: np.ndarray) -> None
             np.subtract.at(row, buckets, step[rows])
 
 
-def _calibrated(
-    model: LanguageModel, passages: _Passages, texts: np.ndarray, target_precision: float
-) -> LanguageModel:
-    """Scale the logits to the least log loss on held-back texts, then set the threshold."""
+def _calibrated(model: LanguageModel, passages: _Passages, texts: np.ndarray) -> LanguageModel:
+    """Scale the logits to the least log loss on passages of held-back texts."""
     codes, offsets, labels = passages.draw(texts, _CALIBRATION_PASSAGES)
     logits = model.logits(passages.subwords, codes, offsets)
     # Slightly smoothed targets keep the scale finite when no passage is misjudged.
@@ -222,13 +231,20 @@ def _calibrated(
         np.geomspace(0.1, 10, 81),
         key=lambda scale: (targets * np.log(_softmax(scale * logits) + 1e-300)).sum(),
     )
-
-    scores = _softmax(scale * logits).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    right = np.cumsum(logits.argmax(axis=1)[surest_first] == labels[surest_first])
-    precise = np.flatnonzero(right >= target_precision * np.arange(1, len(labels) + 1))
-    rejected = scores[surest_first[precise.max(initial=-1) + 1 :]]
-    return replace(model, output=scale * model.output, threshold=rejected.max(initial=0.5))
+    return replace(model, output=scale * model.output)
+
+
+def _threshold(
+    scores: np.ndarray, right: np.ndarray, target_precision: float, max_false_rejections: float
+) -> float:
+    """Reject the least sure calls, one by one, for as long as that is needed and allowed."""
+    threshold = _LOWEST_THRESHOLD
+    for score in np.unique(scores[scores > threshold]):
+        precise = right[scores > threshold].mean() >= target_precision
+        if precise or right[scores <= score].sum() > max_false_rejections * right.sum():
+            break
+        threshold = score
+    return float(threshold)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -50,21 +50,30 @@ def test_the_model_does_not_depend_on_partitions(training, model):
 def test_rejection_keeps_the_target_precision_between_similar_languages(spark):
     draw = random.Random(13)
 
-    def rows(size):
-        for key in range(800):
-            language = "ab"[key % 2]
-            own = [language * 3 if draw.random() < 0.2 else each for each in words(draw, size())]
-            yield key, " ".join(own), language
-
-    fitted = fit_language_model(small_table(spark, SCHEMA, rows(lambda: 80)))
-    texts = small_table(spark, SCHEMA, rows(lambda: round(64 ** draw.random())))
-    calls = identify_language(texts, fitted).toPandas()
+    def table():
+        rows = []
+        for key in range(2_000):
+            language, shared = "ab"[key % 2], words(draw, round(64 ** draw.random()))
+            own = [language * 3 if draw.random() < 0.2 else each for each in shared]
+            rows.append((key, " ".join(own), language))
+        return small_table(spark, SCHEMA, rows)
+
+    fitted = fit_language_model(table(), max_false_rejections=0.5)
+    calls = identify_language(table(), fitted).toPandas()
     right = calls.lang == calls.lang_pred
     assert right[~calls.rejected].mean() > 0.97 > right.mean()
     assert calls.rejected.mean() < 0.5
     assert calls.score.mean() == pytest.approx(right.mean(), abs=0.05)
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    draw, languages = random.Random(14), ["ka", "ol"] * 300
+    texts = [prose(draw, 3, language) for language in languages]
+    labels = [draw.choice([language] * 9 + ["ka", "ol"]) for language in languages]
+    docs = small_table(spark, SCHEMA, zip(range(600), texts, labels))
+    assert drop_rejected(docs, fit_language_model(docs)).count() > 590
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     docs = odd_documents(spark, "score", "rejected", "lang_pred")
     rows = identify_language(docs, model).collect()
