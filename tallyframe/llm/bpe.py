@@ -34,6 +34,9 @@ def encode_texts(
     token_ids is an array, or with ``packed`` the ids as little-endian unsigned 32-bit integers, the
     way training loaders map them into memory. A special string in a text becomes its own id, and no
     special token is added. ``round_trip`` also adds decoded, the text that the ids decode to.
+
+    Nothing is truncated or padded. Repeated rows stay, columns with the added names are replaced,
+    and no rows give no rows.
     """
     vocabulary = read_vocabulary(tokenizer)
     machines = docs.sparkSession.sparkContext.broadcast((Encoder(vocabulary), Decoder(vocabulary)))

@@ -42,8 +42,8 @@ def format_conversations(
     conversations have piece 0 only.
 
     Rows are ordered by turn, ties by role and then text, and repeated rows all stay. A null turn
-    counts as 0, a null role or text as empty, and the null keys form one conversation. Other
-    columns are ignored.
+    counts as 0, a null role or text as empty, and the null keys form one conversation. No text is
+    cut, however long. Other columns are ignored, and no rows give no rows.
     """
     number = F.zeroifnull(column(turn))
     entry = F.struct(

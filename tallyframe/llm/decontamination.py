@@ -53,6 +53,9 @@ def find_contamination(
     one of them, while item_ids lists all items with any match, sorted. n_hit counts the words in
     matches. A document is contaminated if it has hits and they make up ``min_hit_percent`` of its
     words or more. A null or empty text has no words and is clean, as all are without a benchmark.
+
+    A text longer than a shard is a shard of its own. Repeated rows stay, columns with the added
+    names are replaced, and no rows give no rows.
     """
     added = ("n_words", "n_hit", "item_ids", "matches", "contaminated")
     rows = docs.drop(*added)

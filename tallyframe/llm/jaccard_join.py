@@ -10,6 +10,7 @@
    never one per pair.
 
 A pair of nodes belongs to exactly one tile, so no link is counted twice, and nothing is capped.
+Copies cost linear work. Different texts that are all alike cost what their links do, the square.
 """
 
 from collections.abc import Callable
@@ -45,7 +46,8 @@ def jaccard_join(
 
     n_links counts the other rows that are similar to it, copies and repeated rows included. A class
     holds all rows that chains of links connect, and class_id is its smallest key, null only if it
-    has no other. A text without words, as a null one, is similar to nothing.
+    has no other. A text without words, as a null one, is similar to nothing. Texts are compared
+    whole, a pair at exactly the threshold is linked, and no rows give no rows.
     """
     corpus = _sign(docs, key, text, forest, block_bytes)
     rows = lookup_join(corpus.rows, corpus.classes(), ["words"], "left")

@@ -130,6 +130,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     model's threshold, as one in an unknown script does not. A null text or one without a letter is
     ``UNDETERMINED`` with score 0 and rejected. A model that had no labelled rows finds every text
     undetermined, but has no ground to reject those with letters.
+
+    Texts are read whole. Repeated rows stay, columns with the added names are replaced, and no rows
+    give no rows.
     """
     prediction = _prediction(docs, model, text)
     return batches.with_fields(docs, prediction, "lang_pred", "score", "rejected")

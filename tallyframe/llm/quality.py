@@ -97,8 +97,9 @@ def score_quality(
 ) -> DataFrame:
     """The rows of ``text_signals`` with votes (one per rule), p_good and good.
 
-    good is true from ``min_probability`` on, so a tie is good. The texts are read once. Every row,
-    repeated or not, counts towards the accuracies.
+    good is true from ``min_probability`` on, so a tie is good. Texts of any length are read once
+    and whole; a null or empty one is voted on with counts of 0. Every row, repeated or not, counts
+    towards the accuracies and gets a result. Other columns are ignored, and no rows give no rows.
     """
     signals = stage(text_signals(docs, key, text))
     probability = fit_label_model(signals, rules).probability()

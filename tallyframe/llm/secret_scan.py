@@ -59,6 +59,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans may overlap. They are ordered by start; on a tie the ``PATTERN_KINDS`` come first, in
     their order. The span of an assignment runs from the name to the end of the value.
+
+    Texts are scanned whole. Repeated rows stay, a column named secrets is replaced, and no rows
+    give no rows.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:

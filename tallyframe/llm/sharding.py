@@ -32,7 +32,8 @@ def write_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Publish ``shards``, with a Parquet folder per shard, and their ``directory``.
 
-    Returns both as stored. The texts are shuffled once.
+    Returns both as stored. The texts are shuffled once. Every row is written, repeats and nulls
+    included, with all its columns but one named shard. An empty table gives no shards.
     """
     spark = docs.sparkSession
     with new_release(spark, output) as release:

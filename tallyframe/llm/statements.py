@@ -33,17 +33,20 @@ WITH docs AS (
            least(len(words), 13) AS width
     FROM benchmark WHERE len(words) > 0
 ), item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i : i + width - 1], ' ')
-                            FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width, unnest([array_to_string(words[i : i + width - 1], ' ')
+                                   FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items
-), doc_windows AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i : i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS run
+), doc_words AS (
+    SELECT doc_id, width, unnest(words) AS word, generate_subscripts(words, 1) AS start
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM docs)
+), doc_windows AS (
+    SELECT doc_id, width, start, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    ) AS run
+    FROM doc_words
 ), hit_words AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
-    FROM doc_windows JOIN item_windows USING (run)
+    FROM doc_windows JOIN item_windows USING (run, width)
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

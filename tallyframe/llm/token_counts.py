@@ -35,6 +35,9 @@ def count_tokens(
     The model gives each piece its log probability and must have all 256 single bytes; the default
     is ``zipf_model()``. No piece spans two pre-tokens, and special strings are ordinary text. Of
     equally likely segmentations the shortest counts. A null or empty text has 0 for both.
+
+    Texts are counted whole. Repeated rows stay, columns with the added names are replaced, and no
+    rows give no rows.
     """
     model = UnigramModel(zipf_model() if log_probabilities is None else log_probabilities)
     shared = docs.sparkSession.sparkContext.broadcast(model)

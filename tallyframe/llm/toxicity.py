@@ -136,6 +136,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     neighbours lists the key, cosine and label of the nearest examples; a tie goes to the example
     that was indexed first. A text without any of the model's terms, as a null or empty one, has no
     neighbours and the score of held-back examples like it. Without examples, all scores are near 0.
+
+    Texts are scored whole. Repeated rows stay, columns with the added names are replaced, and no
+    rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     verdict = batches.per_text(docs, text, lambda texts: shared.value.judge(texts), _VERDICT)

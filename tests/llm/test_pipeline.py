@@ -2,6 +2,8 @@
 
 import inspect
 import random
+import re
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyframe.llm import queries, statements
 from tallyframe.llm.bpe import decode_tokens
+from tallyframe.llm.tables import BENCHMARK, DOCUMENTS
 from tests.llm.samples import ODD_TEXTS, TABLES, odd_documents, prose, write_corpus
 from tests.support import assert_rows, values_of
 
@@ -103,3 +106,11 @@ def test_secrets_are_listed_by_start(spark, tmp_path):
     assert values_of(found, "spans") == ["assign:2:34,hex:10:34"]
     assert_rows(found.select("n_assign", "n_access", "n_hex"), [(1, 0, 1)])
     assert found.filter("base_sha256 = sha2(spans, 256)").count() == 1
+
+
+def test_the_readme_example_runs(spark, small_dir, output, capsys):
+    readme = (Path(corpus_pipeline.__file__).parent / "README.md").read_text(encoding="utf-8")
+    example = re.search("```python\n(from tallyframe.llm.*?)```", readme, re.DOTALL)[1]
+    docs, benchmark = DOCUMENTS.read(spark, small_dir), BENCHMARK.read(spark, small_dir)
+    exec(example, {"docs": docs, "benchmark": benchmark, "output": output})
+    assert "sum(n_tokens)" in capsys.readouterr().out
