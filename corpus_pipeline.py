@@ -38,12 +38,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null doc_id sorts last. Texts without words belong to no group and stay.
     """
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are a twentieth or more benchmark passages; empty ones stay."""
-    return drop_contaminated(spread(docs), BENCHMARK.read_as_stored(spark, sf_dir))
+    return drop_contaminated(docs, BENCHMARK.read_as_stored(spark, sf_dir))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     lossless tells whether the ids decode to the very text.
     """
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encode_texts(spread(docs), round_trip=True).select(
+    return encode_texts(docs, round_trip=True).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless")
     )
 
