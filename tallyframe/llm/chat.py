@@ -11,7 +11,7 @@ backslashes in it already gets one more. So no text can forge a turn, and all ca
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.sql_text import column
@@ -34,12 +34,13 @@ def format_conversations(
     loss_role: str = "assistant",
     turns_per_piece: int = TURNS_PER_PIECE,
 ) -> DataFrame:
-    """The key, piece, n_messages, formatted and loss_spans of each conversation.
+    """The key, piece, part, n_messages, formatted and loss_spans of each conversation.
 
     loss_spans holds start and end (code points from 0, end exclusive) of every text of
     ``loss_role`` in formatted. So that no task gathers an endless conversation, each range of
-    ``turns_per_piece`` turn numbers is a row, and a complete transcript, of its own; most
-    conversations have piece 0 only.
+    ``turns_per_piece`` turn numbers is a piece, and a piece that ties have swollen beyond that many
+    rows is cut into parts. Each is a row, and a complete transcript, of its own. Most conversations
+    are just part 0 of piece 0.
 
     Rows are ordered by turn, ties by role and then text, and repeated rows all stay. A null turn
     counts as 0, a null role or text as empty, and the null keys form one conversation. No text is
@@ -50,9 +51,11 @@ def format_conversations(
         number.alias("turn"), whole_text(role).alias("role"), whole_text(text).alias("text")
     )
     piece = F.floor(number / turns_per_piece)
+    place = F.row_number().over(Window.partitionBy("key", "piece").orderBy("entry"))
     messages = (
         turns.select(column(key).alias("key"), piece.alias("piece"), entry.alias("entry"))
-        .groupBy("key", "piece")
+        .withColumn("part", F.floor((place - 1) / turns_per_piece))
+        .groupBy("key", "piece", "part")
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
         .withColumn("messages", _merge_adjacent(F.col("turns")))
     )
@@ -60,6 +63,7 @@ def format_conversations(
     return messages.withColumn("segments", segments).select(
         F.col("key").alias(key),
         "piece",
+        "part",
         F.size("messages").cast("long").alias("n_messages"),
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),

@@ -56,9 +56,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
 
 
 def test_an_endless_conversation_comes_in_pieces(spark):
-    rows = [(7, turn, "assistant", str(turn)) for turn in range(10)]
-    pieces = read_back(spark, rows, turns_per_piece=4).select("piece", "loss")
-    assert_rows(pieces, [(0, "0123"), (1, "4567"), (2, "89")])
+    rows = [(7, turn, "assistant", str(turn)) for turn in [*range(10), 5, 5]]
+    pieces = read_back(spark, rows, turns_per_piece=4).select("piece", "part", "loss")
+    assert_rows(pieces, [(0, 0, "0123"), (1, 0, "4555"), (1, 1, "67"), (2, 0, "89")])
 
 
 def test_no_turns_give_no_conversations(spark):
