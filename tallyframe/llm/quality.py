@@ -120,10 +120,11 @@ def text_signals(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
-    # Doubling three times builds the 8-word windows in linear time.
+    # Doubling three times hashes the 8-word windows in linear time. Two different windows of a text
+    # of a million words share their 64 bits with a probability below 1e-7.
     windows = split.withColumn("windows", F.col("words"))
     for width in (1, 2, 4):
-        windows = windows.withColumn("windows", _joined_with_next(F.col("windows"), width))
+        windows = windows.withColumn("windows", _hashed_with_next(F.col("windows"), width))
 
     counts = {
         "n_words": F.size("words"),
@@ -165,11 +166,11 @@ def _votes(rules: Sequence[Rule]) -> Column:
     return F.array(*[rule.vote() for rule in rules])
 
 
-def _joined_with_next(windows: Column, width: int) -> Column:
-    """Windows of twice ``width`` words, from all windows of ``width`` words."""
+def _hashed_with_next(windows: Column, width: int) -> Column:
+    """Hashes of the windows of twice ``width`` words, from all windows of ``width`` words."""
     count = F.greatest(F.size(windows) - width, F.lit(0))
     halves = F.slice(windows, 1, count), F.slice(windows, 1 + width, count)
-    return F.zip_with(*halves, lambda first, second: F.concat(first, F.lit(" "), second))
+    return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
 
 
 def _words_in_repeats(windows: Column, width: int) -> Column:
@@ -179,7 +180,7 @@ def _words_in_repeats(windows: Column, width: int) -> Column:
         twins = F.zip_with(
             ordered,
             F.slice(ordered, 2, F.size(ordered)),
-            lambda one, other: F.when(one.words == other.words, F.array(one.start, other.start)),
+            lambda one, other: F.when(one.hash == other.hash, F.array(one.start, other.start)),
         )
         return F.sort_array(F.flatten(F.array_compact(twins)))
 
@@ -187,7 +188,7 @@ def _words_in_repeats(windows: Column, width: int) -> Column:
         added = F.least(F.lit(width), start + width - covered.end)
         return F.struct((covered.words + added).alias("words"), (start + width).alias("end"))
 
-    placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
+    placed = F.transform(windows, lambda w, at: F.struct(w.alias("hash"), at.alias("start")))
     # The one-element array names the sorted windows, so that they are sorted only once.
     starts = F.transform(F.array(F.sort_array(placed)), repeated_starts)[0]
     nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
