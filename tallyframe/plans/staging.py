@@ -49,9 +49,17 @@ def stage(df: DataFrame) -> DataFrame:
     They last until the enclosing ``staging_scope`` ends, or else the application.
     """
     scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else staging_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, f"{scope}/{uuid.uuid4().hex}" if scope else staging_path(df.sparkSession))
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Stage ``df`` for the block only."""
+    path = staging_path(df.sparkSession)
+    try:
+        yield _stored(df, path)
+    finally:
+        Location(df.sparkSession, path).remove()
 
 
 @contextmanager
@@ -90,6 +98,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @functools.cache
 def _staging_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/tallyframe-staging-{uuid.uuid4().hex}"

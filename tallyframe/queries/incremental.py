@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.datasets import census, sales
-from tallyframe.functions.dates import utc_month
+from tallyframe.functions.dates import utc_date
 from tallyframe.jobs.incremental_correlations import add_records
 from tallyframe.jobs.incremental_sales import add_lines
 from tallyframe.sources.releases import output_folder
@@ -28,7 +28,8 @@ def incremental_correlations(
     Each month of the table is offered as a file of its own.
     """
     records, output = census.RECORDS.read(spark, data_dir), output_folder(spark, output)
-    last_month = records.agg(utc_month(F.max("collected_at"))).collect()[0][0]
-    loads = records.withColumn("file_id", utc_month("collected_at")).dropna(subset=["file_id"])
+    month = F.trunc(utc_date("collected_at"), "month")
+    loads = records.withColumn("file_id", month).filter(F.isnotnull("collected_at"))
+    last_month = loads.agg(F.max("file_id")).collect()[0][0]
     add_records(loads.filter(F.col("file_id") < last_month), output)
     return add_records(loads, output)
