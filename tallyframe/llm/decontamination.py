@@ -54,8 +54,8 @@ def find_contamination(
     matches. A document is contaminated if it has hits and they make up ``min_hit_percent`` of its
     words or more. A null or empty text has no words and is clean, as all are without a benchmark.
 
-    A text longer than a shard is a shard of its own. Repeated rows stay, columns with the added
-    names are replaced, and no rows give no rows.
+    A text longer than a shard is a shard of its own, and items of any length are matched whole.
+    Repeated rows stay, columns with the added names are replaced, and no rows give no rows.
     """
     added = ("n_words", "n_hit", "item_ids", "matches", "contaminated")
     rows = docs.drop(*added)
@@ -137,19 +137,21 @@ class _Block:
         index = SuffixArray(shard.symbols)
         length, source = np.zeros((2, len(shard.symbols)), int)
         quotes = [np.zeros(0, int)]
-        for found in index.search_suffixes(self.items.symbols):
+        for found in index.search_suffixes(self.items.symbols, window):
             needed = np.minimum(window, self.items.n_words[self.items.locate(found.starts)[0]])
-            if (needed == found.length).any():
-                quotes.append(self._quotes(shard, index, found.where(needed == found.length)))
-            found = found.where(needed <= found.length)
-            found = found.where(np.unique(found.low, return_index=True)[1])
-            positions = index.order[batches.ranges(found.low, found.high)]
-            length[positions] = found.length
-            source[positions] = np.repeat(found.starts, found.high - found.low)
-
-        # A match that ends no later than an earlier one lies inside that one.
-        starts = np.flatnonzero(length)
-        starts = starts[np.diff(np.maximum.accumulate(starts + length[starts]), prepend=0) > 0]
+            found = found.where(needed == found.length)
+            quotes.append(self._quotes(shard, index, found))
+            if found.length < window:
+                whole_items = found.distinct()
+                positions, which = index.occurrences(whole_items)
+                length[positions], source[positions] = found.length, whole_items.starts[which]
+            else:
+                in_shard, in_items = index.follow(found)
+                length[in_shard.starts] = in_shard.longest_in(in_items)
+                positions = _outermost(length * (length >= window))
+                source[positions] = in_shard.first_in(in_items, positions, length[positions])
+
+        starts = _outermost(length)
         rows, words = shard.locate(starts)
         items, item_words = self.items.locate(source[starts])
         fields = [words, length[starts], self.ids.take(items), item_words]
@@ -166,16 +168,24 @@ class _Block:
         docs = docs.sort_by("key", null_placement="at_start")
         shard = _Sequence(split_on_ascii_marks(docs["text"]), self.vocabulary)
         index = SuffixArray(shard.symbols)
-        length, item_start, low, high = np.zeros((4, len(self.ids)), int)
-        for found in index.search_suffixes(self.items.symbols):
+        length, item_start, position = np.zeros((3, len(self.ids)), int)
+        for found in index.search_suffixes(self.items.symbols, WINDOW):
             items, words = self.items.locate(found.starts)
-            items, first = np.unique(items, return_index=True)
-            length[items], item_start[items] = found.length, words[first]
-            low[items], high[items] = found.low[first], found.high[first]
+            if found.length < WINDOW:
+                items, best = np.unique(items, return_index=True)
+                length[items], position[items] = found.length, index.first(found.where(best))
+            else:
+                in_shard, in_items = index.follow(found)
+                lengths = in_items.longest_in(in_shard)
+                falling = np.argsort(-lengths, kind="stable")
+                items, first = np.unique(items[falling], return_index=True)
+                best = falling[first]
+                length[items] = lengths[best]
+                position[items] = in_items.first_in(in_shard, found.starts[best], lengths[best])
+            item_start[items] = words[best]
 
         items = np.flatnonzero(length)
-        positions = np.array([index.order[low[item] : high[item]].min() for item in items], int)
-        rows, start = shard.locate(positions)
+        rows, start = shard.locate(position[items])
         return pa.record_batch(
             [self.ids.take(items), length[items], item_start[items], docs["key"].take(rows), start],
             ["item_id", "length", "item_start", "key", "start"],
@@ -183,15 +193,20 @@ class _Block:
 
     def _quotes(self, shard: _Sequence, index: SuffixArray, windows: Matches) -> np.ndarray:
         """``text * number of items + item`` for every text that holds a window of the item."""
-        _, first, run_of = np.unique(windows.low, return_index=True, return_inverse=True)
-        distinct, n_texts = windows.where(first), len(shard.n_words)
-        runs = np.repeat(np.arange(len(first)), distinct.high - distinct.low)
-        rows, _ = shard.locate(index.order[batches.ranges(distinct.low, distinct.high)])
-        # Each distinct window names a text once, however often the text repeats it.
-        runs, rows = np.divmod(np.unique(runs * n_texts + rows), n_texts)
+        distinct, n_texts, n_items = windows.distinct(), len(shard.n_words), len(self.ids)
+        positions, runs = index.occurrences(distinct)
+        # Each distinct window names a text or an item once, however often that repeats it.
+        runs, rows = np.divmod(np.unique(runs * n_texts + shard.locate(positions)[0]), n_texts)
+        run_of, items = distinct.low.searchsorted(windows.low), self.items.locate(windows.starts)[0]
+        run_of, items = np.divmod(np.unique(run_of * n_items + items), n_items)
         begin, end = np.searchsorted(runs, run_of), np.searchsorted(runs, run_of, "right")
-        items = np.repeat(self.items.locate(windows.starts)[0], end - begin)
-        return np.unique(rows[batches.ranges(begin, end)] * len(self.ids) + items)
+        return np.unique(rows[batches.ranges(begin, end)] * n_items + np.repeat(items, end - begin))
+
+
+def _outermost(length: np.ndarray) -> np.ndarray:
+    """From the length matched at each position, the starts of the matches inside no other."""
+    starts = np.flatnonzero(length)
+    return starts[np.diff(np.maximum.accumulate(starts + length[starts]), prepend=0) > 0]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:

@@ -1,10 +1,17 @@
-"""The suffix array of one shard of word numbers, searched for many patterns at once."""
+"""The suffix array of one shard of word numbers, searched for many patterns at once.
+
+Most suffixes of a pattern stop matching after a few symbols, so they are searched symbol by symbol.
+That would cost a long match the square of its length. The suffixes that pass a given depth are
+therefore searched on by ranks, which compare any length in logarithmic time.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyframe.llm.batches import ranges
+
 # The symbol that matches nothing, not even itself. Every sequence ends with one.
 BARRIER = 0
 
@@ -21,22 +28,27 @@ class Matches(NamedTuple):
         """The matches that a mask or an index picks."""
         return Matches(self.length, self.starts[wanted], self.low[wanted], self.high[wanted])
 
+    def distinct(self) -> "Matches":
+        """The first of the matches that have the same symbols."""
+        return self.where(np.unique(self.low, return_index=True)[1])
+
 
 class SuffixArray:
     """``order`` lists the positions of all symbols but barriers, sorted by the suffix there."""
 
     def __init__(self, symbols: np.ndarray) -> None:
         self.symbols = symbols
-        self.order = _sorted_suffixes(symbols)
+        *_, (self.order, _) = _sort_by_doubling(symbols)
 
-    def search_suffixes(self, patterns: np.ndarray) -> Iterator[Matches]:
+    def search_suffixes(self, patterns: np.ndarray, depth: int) -> Iterator[Matches]:
         """Binary-search every suffix of ``patterns``, one symbol further each time.
 
-        The last time that a suffix is yielded, it has reached its longest match.
+        The last time that a suffix is yielded, it has reached its longest match or ``depth``, from
+        where ``follow`` goes on.
         """
         starts = np.flatnonzero(patterns != BARRIER)
         found = Matches(0, starts, np.zeros_like(starts), np.full_like(starts, len(self.order)))
-        while True:
+        while found.length < depth:
             wanted = patterns[found.starts + found.length]
             low = self._first_at_least(wanted, found.length, found.low, found.high)
             high = self._first_at_least(wanted + 1, found.length, low, found.high)
@@ -46,6 +58,34 @@ class SuffixArray:
                 return
             yield found
 
+    def occurrences(self, found: Matches) -> tuple[np.ndarray, np.ndarray]:
+        """The position of every occurrence of these matches, and which of them occurs there."""
+        which = np.repeat(np.arange(len(found.starts)), found.high - found.low)
+        return self.order[ranges(found.low, found.high)], which
+
+    def first(self, found: Matches) -> np.ndarray:
+        """The position of the first occurrence of each match."""
+        return _lowest(self.order, found.low, found.high)
+
+    def follow(self, found: Matches) -> tuple["RankedSuffixes", "RankedSuffixes"]:
+        """The suffixes in all matches of one length: the shard's, and the patterns'.
+
+        A longer match is a run of these matches at consecutive places on both sides. So each
+        becomes one symbol of a new sequence, and all that matched nothing is left out of it.
+        """
+        distinct = found.distinct()
+        positions, which = self.occurrences(distinct)
+        rising = np.argsort(positions)
+        places = np.append(positions[rising], len(self.symbols) + found.starts)
+        slots = np.cumsum(np.minimum(np.diff(places, prepend=0), 2))
+        sequence = np.full(slots[-1] + 2, BARRIER)
+        sequence[slots] = 1 + np.append(distinct.low[which[rising]], found.low)
+        ranks = [rank.astype(np.uint32) for _, rank in _sort_by_doubling(sequence)]
+        return (
+            RankedSuffixes(positions[rising], slots[: len(positions)], ranks, found.length),
+            RankedSuffixes(found.starts, slots[len(positions) :], ranks, found.length),
+        )
+
     def _first_at_least(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
@@ -61,20 +101,72 @@ class SuffixArray:
         return low
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Prefix doubling that sorts only the suffixes still tied (Larsson and Sadakane, 2007)."""
+class RankedSuffixes:
+    """Suffixes at rising ``starts``, each sharing ``depth`` symbols or more with another side's.
+
+    Two slots have the same ``ranks[k]`` exactly if the ``2 ** k`` symbols from there on are equal.
+    """
+
+    def __init__(
+        self, starts: np.ndarray, slots: np.ndarray, ranks: list[np.ndarray], depth: int
+    ) -> None:
+        self.starts = starts
+        self._slots, self._ranks, self._depth = slots, ranks, depth
+        self._order = np.argsort(ranks[-1][slots])
+
+    def longest_in(self, other: "RankedSuffixes") -> np.ndarray:
+        """The length of each suffix's longest match on the other side."""
+        place = other._place_of(self._slots)
+        return np.maximum(other._shared(self._slots, place - 1), other._shared(self._slots, place))
+
+    def first_in(
+        self, other: "RankedSuffixes", starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Where the matches with these starts and lengths first occur on the other side."""
+        slots = self._slots[np.searchsorted(self.starts, starts)]
+        low = high = other._place_of(slots)
+        for step in 1 << np.arange(len(other.starts).bit_length())[::-1]:
+            low = low - step * (other._shared(slots, low - step) >= lengths)
+            high = high + step * (other._shared(slots, high + step - 1) >= lengths)
+        return other.starts[_lowest(other._order, low, high)]
+
+    def _place_of(self, slots: np.ndarray) -> np.ndarray:
+        """Binary-search suffixes of the other side among the sorted ones of this side."""
+        return np.searchsorted(self._ranks[-1][self._slots[self._order]], self._ranks[-1][slots])
+
+    def _shared(self, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The symbols that suffixes share with the sorted ones at ``places``; 0 beyond the ends."""
+        own, length = self._slots[self._order.take(places, mode="clip")], np.zeros_like(slots)
+        for level, rank in reversed(list(enumerate(self._ranks))):
+            length += (rank[slots + length] == rank[own + length]) * 2**level
+        return (length + self._depth - 1) * ((places >= 0) & (places < len(self._order)))
+
+
+def _lowest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The minimum of each ``values[low[i]:high[i]]``. Equal ranges are read only once."""
+    bounds, which = np.unique(np.column_stack([low, high]), axis=0, return_inverse=True)
+    return np.minimum.reduceat(np.append(values, 0), bounds.ravel())[::2][which.ravel()]
+
+
+def _sort_by_doubling(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The order and ranks of the suffixes by their first 1, 2, 4, ... symbols, updated in place.
+
+    Each pass sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
+    """
     size = len(symbols)
     order = np.flatnonzero(symbols != BARRIER)
     # Barriers keep their positions as ranks: all different, and below those of other suffixes.
     rank = np.arange(size)
     slots, keys, compared = np.arange(len(order)), symbols[order], 1
-    while len(slots):
+    while True:
         by_key = np.argsort(keys)
         order[slots] = starts = order[slots][by_key]
-        opens_group = np.append(True, np.diff(keys[by_key]) != 0)
+        opens_group = np.diff(keys[by_key], prepend=-1) != 0
         rank[starts] = size + np.maximum.accumulate(np.where(opens_group, slots, 0))
-        tied = ~(opens_group & np.append(opens_group[1:], True))
+        yield order, rank
+        tied = ~(opens_group & np.roll(opens_group, -1))
+        if not tied.any():
+            return
         slots, starts = slots[tied], starts[tied]
         keys = rank[starts] * (2 * size) + rank[starts + compared]
         compared *= 2
-    return order

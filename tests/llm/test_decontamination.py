@@ -15,6 +15,8 @@ from tallyframe.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents
 from tests.support import assert_rows, values_of
 
+SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=60)
+
 
 def words_of(text):
     lowered = (text or "").encode().lower().decode()
@@ -31,7 +33,7 @@ def random_texts(seed, count, longest):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=60))
+@given(SYMBOLS)
 def test_suffixes_are_sorted_up_to_their_barriers(symbols):
     symbols = [*symbols, 0]
     order = SuffixArray(np.array(symbols)).order
@@ -40,6 +42,25 @@ def test_suffixes_are_sorted_up_to_their_barriers(symbols):
     assert sorted(order) == list(np.flatnonzero(symbols))
 
 
+@settings(max_examples=300)
+@given(SYMBOLS, SYMBOLS, st.integers(1, 4))
+def test_followed_matches_are_the_longest_and_first(symbols, patterns, depth):
+    symbols, patterns = [*symbols, 0], [*patterns, 0]
+
+    def shared(start, position):
+        pairs = zip(patterns[start:], symbols[position:])
+        return next(at for at, (one, other) in enumerate(pairs) if one != other or not one)
+
+    index = SuffixArray(np.array(symbols))
+    for found in index.search_suffixes(np.array(patterns), depth):
+        table = np.array([[shared(at, to) for to in range(len(symbols))] for at in found.starts])
+        in_shard, in_patterns = index.follow(found)
+        lengths = in_patterns.longest_in(in_shard)
+        assert list(lengths) == list(table.max(axis=1))
+        assert list(in_patterns.first_in(in_shard, found.starts, lengths)) == list(table.argmax(1))
+        assert list(in_shard.longest_in(in_patterns)) == list(table.max(axis=0)[in_shard.starts])
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 150])
 def test_hits_and_items_are_those_of_sliding_windows(spark, block_bytes):
     texts = [*ODD_TEXTS, *random_texts(1, 80, 40)]
@@ -88,6 +109,19 @@ def test_longest_matches_are_found_across_shards(spark):
     assert_rows(longest_matches(documents(spark, texts), benchmark, block_bytes=120), expected)
 
 
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    book, chant = " ".join(f"w{number}" for number in range(60_000)), "again " * 60_000
+    benchmark = small_table(spark, BENCHMARK.schema, [(1, book), (2, chant)])
+    docs = documents(spark, [f"a b {book} c", f"a {chant} again", "clean"]).coalesce(1)
+    found = find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert [(row.n_hit, list(map(tuple, row.matches))) for row in found] == [
+        (60_000, [(2, 60_000, "1", 0)]),
+        (60_001, [(1, 60_000, "2", 0), (2, 60_000, "2", 0)]),
+        (0, []),
+    ]
+    assert_rows(longest_matches(docs, benchmark), [("1", 60_000, 0, 0, 2), ("2", 60_000, 0, 1, 1)])
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     docs = odd_documents(spark, "n_hit", "matches", "digest", "overlap")
     nothing = small_table(spark, BENCHMARK.schema, [])
