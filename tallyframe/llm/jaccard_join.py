@@ -174,8 +174,10 @@ class _Corpus:
         shared = stage(entries.groupBy("bucket").count().filter("count > 1"))
         members = stage(lookup_join(entries, shared, ["bucket"]))
         placed = stage(members.join(self._blocks(members), "node").drop("count"))
-        partners = placed.select("bucket", F.col("block").alias("partner")).distinct()
-        return placed.join(stage(partners), "bucket").drop("bucket").distinct()
+        # Blocks meet first, so that a huge bucket's nodes are joined block by block.
+        cells = stage(placed.select("bucket", "block").distinct()).hint("merge")
+        partners = cells.join(cells.withColumnRenamed("block", "partner"), "bucket")
+        return placed.join(partners.hint("merge"), ["bucket", "block"]).drop("bucket").distinct()
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """The block of each node in a bucket.
