@@ -166,7 +166,11 @@ class _SortedTries:
 
 
 class _ShingleSets:
-    """The texts' sets of shingles, told apart by their very words rather than by hashes."""
+    """The texts' sets of shingles, told apart by their very words rather than by hashes.
+
+    A set is kept as its *edits*: where it differs from the shingles that most of the texts hold.
+    Two sets differ just where their edits do, so near copies are compared in a few steps.
+    """
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
         kind, buffers = pa.binary(shingles[0].nbytes), [None, pa.py_buffer(shingles)]
@@ -176,7 +180,9 @@ class _ShingleSets:
         cells = np.sort(rows * width + coded.indices.to_numpy())
         rows, codes = np.divmod(cells[np.diff(cells, prepend=-1) > 0], width)
         self._sizes = np.bincount(rows, minlength=count)
-        # A shingle that one text has to itself adds to no intersection.
+        rows, codes = _edits(rows, codes, count)
+        self._n_edits = np.bincount(rows, minlength=count)
+        # An edit that one text has to itself adds to no intersection.
         common = np.bincount(codes)[codes] > 1
         self._codes = codes[common]
         self._offsets = rows[common].searchsorted(np.arange(count + 1))
@@ -192,7 +198,22 @@ class _ShingleSets:
             hits = marked[self._codes[ranges(starts, ends)]]
             shared[begin:end] = run_sums(hits, offsets_of(ends - starts), int)
             marked[own] = False
-        return shared / (self._sizes[first] + self._sizes[second] - shared)
+        unshared = self._n_edits[first] + self._n_edits[second] - 2 * shared
+        total = self._sizes[first] + self._sizes[second]
+        return (total - unshared) / (total + unshared)
+
+
+def _edits(rows: np.ndarray, codes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """By row, the codes that it has though most rows lack them, or lacks though most have them."""
+    is_usual = 2 * np.bincount(codes) > count
+    usual, held = np.flatnonzero(is_usual), is_usual[codes]
+    # More than half of these cells are held, so there are fewer of them than twice the codes.
+    lacking = np.ones((count, len(usual)), bool)
+    lacking[rows[held], usual.searchsorted(codes[held])] = False
+    lacking_rows, lacked = np.nonzero(lacking)
+    rows, codes = np.append(rows[~held], lacking_rows), np.append(codes[~held], usual[lacked])
+    by_row = np.argsort(rows, kind="stable")
+    return rows[by_row], codes[by_row]
 
 
 def _words(texts: pa.Array) -> Words:

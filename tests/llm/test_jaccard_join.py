@@ -85,6 +85,16 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert 0.5 < found[0] < 0.7 and 0.87 < found[1] < found[2] == 1
 
 
+@pytest.mark.parametrize("strangers", [0, 30, 60])
+def test_similarities_are_exact_whatever_most_texts_hold(strangers):
+    draw = random.Random(17)
+    original = words(draw, 150)
+    texts = [edited(draw, original[draw.randrange(9) :], draw.randrange(3)) for _ in range(40)]
+    texts += [" ".join(words(draw, 30)) for _ in range(strangers)]
+    links = Forest().links(pa.array(texts), np.arange(len(texts)))
+    assert sorted(zip(*links)) == list(all_links(texts))
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(16).sample(range(40), 40)
     edges = [sorted(pair, reverse=True) for pair in itertools.pairwise(nodes)]
