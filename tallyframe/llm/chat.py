@@ -46,11 +46,9 @@ def format_conversations(
     counts as 0, a null role or text as empty, and the null keys form one conversation. No text is
     cut, however long. Other columns are ignored, and no rows give no rows.
     """
-    number = F.zeroifnull(column(turn))
-    entry = F.struct(
-        number.alias("turn"), whole_text(role).alias("role"), whole_text(text).alias("text")
-    )
-    piece = F.floor(number / turns_per_piece)
+    number = F.zeroifnull(column(turn)).alias("turn")
+    entry = F.struct(number, whole_text(role).alias("role"), whole_text(text).alias("text"))
+    piece = _piece(turn, turns_per_piece)
     place = F.row_number().over(Window.partitionBy("key", "piece").orderBy("entry"))
     messages = (
         turns.select(column(key).alias("key"), piece.alias("piece"), entry.alias("entry"))
@@ -70,6 +68,19 @@ def format_conversations(
     )
 
 
+def divided_conversations(
+    turns: DataFrame,
+    key: str = "conv_id",
+    turn: str = "turn",
+    turns_per_piece: int = TURNS_PER_PIECE,
+) -> DataFrame:
+    """The keys for which ``format_conversations`` returns several rows. No text is read."""
+    pieces = turns.select(column(key).alias("key"), _piece(turn, turns_per_piece).alias("piece"))
+    divided = (F.min("piece") < F.max("piece")) | (F.count("*") > turns_per_piece)
+    found = pieces.groupBy("key").agg(divided.alias("divided")).filter("divided")
+    return found.select(F.col("key").alias(key))
+
+
 def parse_turns(formatted: Column) -> Column:
     """The role and text of each turn that went into a formatted conversation, unescaped."""
 
@@ -92,6 +103,10 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _piece(turn: str, turns_per_piece: int) -> Column:
+    return F.floor(F.zeroifnull(column(turn)) / turns_per_piece)
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold sorted turns into messages, each with a role and its consecutive texts."""
 

@@ -5,7 +5,12 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyframe.llm.chat import format_conversations, masked_text, parse_turns
+from tallyframe.llm.chat import (
+    divided_conversations,
+    format_conversations,
+    masked_text,
+    parse_turns,
+)
 from tallyframe.llm.tables import CONVERSATIONS
 from tallyframe.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS
@@ -61,5 +66,14 @@ def test_an_endless_conversation_comes_in_pieces(spark):
     assert_rows(pieces, [(0, 0, "0123"), (1, 0, "4555"), (1, 1, "67"), (2, 0, "89")])
 
 
+def test_divided_conversations_are_those_with_several_rows(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [3, 4], 3: [None, 0, 0, 1, 1], 4: [9], None: [-1, 0]}
+    rows = [(key, turn, "user", "hi") for key, turns in numbers.items() for turn in turns]
+    turns = small_table(spark, CONVERSATIONS.schema, rows)
+    sizes = read_back(spark, rows, turns_per_piece=4).groupBy("conv_id").count()
+    assert_rows(divided_conversations(turns, turns_per_piece=4), [(2,), (3,), (None,)])
+    assert_rows(sizes, [(1, 1), (2, 2), (3, 2), (4, 1), (None, 2)])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(spark, []).isEmpty()
