@@ -1,6 +1,7 @@
 """Column expressions against Python's own text, CSV and number handling."""
 
 import csv
+import itertools
 import math
 import sys
 from datetime import date, datetime, timezone
@@ -121,3 +122,11 @@ def test_tail_probability_is_continuous_where_its_method_changes(spark):
     rows = small_table(spark, "t double, dof double", [(30.0, 1e7), (30.0, 1e7 + 0.001)])
     exact, approximate = values_of(rows, student_t_two_sided(F.col("t"), F.col("dof")))
     assert approximate == pytest.approx(exact, rel=1e-8, abs=0)
+
+
+@pytest.mark.parametrize("skip_spaces", [True, False])
+def test_any_spacing_around_commas_splits_as_in_the_csv_module(spark, skip_spaces):
+    lines = ["".join(marks) for marks in itertools.product("a, \t", repeat=5)]
+    table = small_table(spark, "line string", [(line,) for line in lines])
+    found = dict(table.select("line", split_fields(F.col("line"), skip_spaces)).collect())
+    assert found == dict(zip(lines, csv.reader(lines, skipinitialspace=skip_spaces)))
