@@ -1,7 +1,10 @@
 """Running array code over a text column inside Spark's tasks, a few megabytes at a time."""
 
+import ctypes
 import functools
+import gc
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -39,13 +42,24 @@ def per_text(
 
     @F.arrow_udf(schema)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The models and caches of an earlier operator may be held by reference cycles.
+        gc.collect()
         for texts in batches:
+            release_memory()
             for rows in chunks(texts, chunk_bytes):
                 yield pa.StructArray.from_arrays(work(texts[rows]), schema.names)
+        release_memory()
 
     return over_texts(whole_text(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a reused worker stays at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def with_fields(docs: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns, in place of any columns with their names."""
     return docs.withColumns({name: result[name] for name in names})

@@ -154,7 +154,10 @@ class _Corpus:
         def search_tile(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("node")
             sides = tile["node" if blocks[0] == blocks[1] else "block"].to_numpy()
-            return report(tile, forest.links(tile["text"].combine_chunks(), sides))
+            found = report(tile, forest.links(tile["text"].combine_chunks(), sides))
+            if tile.nbytes > batches.MEBIBYTE:
+                batches.release_memory()
+            return found
 
         routes = stage(self._routes())
         wanted = stage(self.nodes.select("node", "origin", "copies").join(routes, "node", "semi"))
