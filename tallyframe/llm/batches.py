@@ -23,6 +23,8 @@ from tallyframe.plans.staging import staging_path
 
 MEBIBYTE = 1024 * 1024
 CHUNK_BYTES = 2 * MEBIBYTE
+BATCH_BYTES = 4 * MEBIBYTE
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # From texts to the columns of their results, with one row per text.
 TextFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
@@ -38,6 +40,7 @@ def per_text(
 ) -> Column:
     """A struct column of the ``fields`` that ``work`` computes. Only the text goes to Python."""
     ship_library(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     schema = T.StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)
@@ -53,6 +56,16 @@ def per_text(
     return over_texts(whole_text(text))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session names a size itself.
+
+    A batch is held several times outside the JVM's heap, and one of Spark's own size holds tens of
+    megabytes of text. A text that is longer than a batch is still sent whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, or a reused worker stays at its peak size."""
     pa.default_memory_pool().release_unused()
