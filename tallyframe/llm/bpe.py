@@ -81,7 +81,7 @@ def _steps(values: Sequence) -> Iterator[Sequence]:
 
 
 def _decoded(decoder: Decoder, ids: np.ndarray) -> str:
-    return "".join(decoder.decode(step.tolist() for step in _steps(ids)))
+    return "".join(decoder.decode(_steps(ids)))
 
 
 def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:

@@ -9,9 +9,12 @@ import codecs
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain, pairwise, repeat
 
+import numpy as np
+import pyarrow as pa
+
 from tallyframe.errors import InputError
 from tallyframe.llm.vocabulary import PreTokenizer, Vocabulary
 
@@ -74,8 +77,7 @@ class Encoder:
             if unstable and pre_tokens:
                 yield self._finish(unstable + pre_tokens.pop(0).encode())
                 unstable = b""
-            short = max(map(len, pre_tokens), default=0) <= _LONGEST_REMEMBERED
-            yield b"".join(map(self._remembered_ids if short else self._ids_of, pre_tokens))
+            yield b"".join(map(self._ids_of, pre_tokens))
             if closing_ids:
                 yield closing_ids
             elif len(undecided) > 2 * _RUN_CONTEXT:
@@ -98,11 +100,8 @@ class Encoder:
             held = text[decided:]
 
     @cached_property
-    def _remembered_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_PRE_TOKENS)(self._ids_of)
-
-    def _ids_of(self, pre_token: str) -> bytes:
-        return self._finish(pre_token.encode())
+    def _ids_of(self) -> Callable[[str], bytes]:
+        return _RememberedIds(self._finish).__getitem__
 
     def _finish(self, data: bytes) -> bytes:
         """The ids of bytes that end a pre-token."""
@@ -141,10 +140,11 @@ class Decoder:
     """Turns a stream of ids into a stream of text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._bytes = {number: token for token, number in vocabulary.ids.items()}
-        self._bytes |= {number: text.encode() for text, number in vocabulary.specials.items()}
+        tokens = {number: token for token, number in vocabulary.ids.items()}
+        tokens |= {number: text.encode() for text, number in vocabulary.specials.items()}
+        self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)])
 
-    def decode(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
+    def decode(self, chunks: Iterable[Sequence[int] | np.ndarray]) -> Iterator[str]:
         """Each character as soon as its last byte has come; U+FFFD for bytes that form none.
 
         A token may end inside a character, so a UTF-8 state machine carries up to three bytes from
@@ -152,9 +152,34 @@ class Decoder:
         """
         machine = codecs.getincrementaldecoder("utf-8")(errors="replace")
         for ids in chunks:
-            yield machine.decode(b"".join(map(self._bytes.get, ids, repeat(b""))))
+            yield machine.decode(self._bytes_of(np.asarray(ids, np.int64)))
         yield machine.decode(b"", final=True)
 
+    def _bytes_of(self, ids: np.ndarray) -> bytes:
+        tokens = self._tokens.take(ids[(ids >= 0) & (ids < len(self._tokens))])
+        _, _, content = tokens.buffers()
+        return content[: tokens.total_values_length].to_pybytes()
+
+
+class _RememberedIds(dict[str, bytes]):
+    """The ids of a bounded number of short pre-tokens, each worked out when it is first asked for.
+
+    Frequent pre-tokens are met early, so it is the newer half that goes when the table is full.
+    """
+
+    def __init__(self, ids_of: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._ids_of = ids_of
+
+    def __missing__(self, pre_token: str) -> bytes:
+        ids = self._ids_of(pre_token.encode())
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            if len(self) == _REMEMBERED_PRE_TOKENS:
+                for _ in range(_REMEMBERED_PRE_TOKENS // 2):
+                    self.popitem()
+            self[pre_token] = ids
+        return ids
+
 
 def _pop_undecided(pre_tokens: list[str]) -> str:
     """Take off what more text could change: the last pre-token, and a half-read contraction."""

@@ -156,3 +156,17 @@ def test_odd_rows_are_counted_under_the_default_model(spark):
             assert -row.log_prob == pytest.approx(sum(cost for cost, _ in best))
     assert sorted(row.n_tokens for row in rows)[-2:] == [30_000 // 8, 20_001]
     assert count_tokens(docs.limit(0)).isEmpty()
+
+
+def test_forgetting_pre_tokens_changes_no_id(monkeypatch):
+    vocabulary, draw = read_vocabulary(), random.Random(21)
+    text = " ".join("".join(draw.choices("abé", k=draw.randint(1, 5))) for _ in range(2000))
+    expected = b"".join(Encoder(vocabulary).encode([text]))
+    monkeypatch.setattr("tallyframe.llm.transducer._REMEMBERED_PRE_TOKENS", 8)
+    assert b"".join(Encoder(vocabulary).encode([text])) == expected
+
+
+def test_the_decoder_skips_empty_chunks_and_ids_outside_the_vocabulary():
+    vocabulary = read_vocabulary()
+    chunks = [[], [-1, 2**31], [vocabulary.ids[b"a"], 60_000, vocabulary.ids[b"b"]]]
+    assert "".join(Decoder(vocabulary).decode(chunks)) == "ab"
