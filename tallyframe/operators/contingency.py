@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import clamp
 from tallyframe.functions.sql_text import column, columns
+from tallyframe.plans.grouping import aggregate_groups
 from tallyframe.plans.joins import join_on
 from tallyframe.plans.reshaping import (
     Pair,
@@ -77,12 +78,16 @@ def label_tables(
     Both classes fit into one row per level, which spares the join of ``pair_tables``. ``extra``
     are further aggregates of those rows: level, row_count and positive_count.
     """
+
+    def count_levels(rows: DataFrame) -> DataFrame:
+        return melt_levels(rows, cols, [*by, "_label"]).aggregate(
+            [*by, "level"],
+            F.expr("if(level IS NULL, NULL, nullifzero(count(_label))) AS row_count"),
+            F.expr("if(level IS NULL, NULL, sum(_label)) AS positive_count"),
+        )
+
     rows = unless_grouped_add_null_row(df.withColumn("_label", column(label).cast("int")), by)
-    levels = melt_levels(rows, cols, [*by, "_label"]).aggregate(
-        [*by, "level"],
-        F.expr("if(level IS NULL, NULL, nullifzero(count(_label))) AS row_count"),
-        F.expr("if(level IS NULL, NULL, sum(_label)) AS positive_count"),
-    )
+    levels = aggregate_groups(rows, by, count_levels, width=len(cols))
     return counted_label_tables(levels, by, extra)
 
 
