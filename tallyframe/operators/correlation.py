Gather small districts before pairing in district_correlations

Symptom: district_correlations shuffled 104 MB for a 35 MB table of 1.6M rows.
Evidence: Each scan task sent ten rows of moments for every district it met, even for a single respondent, which made 2.11M wide rows out of 1.6M narrow ones.
Fix: Where it pays, pair_correlations shuffles the plain rows of small groups and forms the pairs afterwards; up to 1,000 of the largest groups keep the partial aggregate, so a hot district never lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 244 -> 268 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 982 -> 533 s, shuffle 6.27 -> 1.29 GB, spill 0.92 -> 0.00 GB, read 0.50 -> 1.25 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 1007 -> 80 MB; with hot keys, at 1 GB of input CPU 244 -> 196 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.20 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import clamp
 from tallyframe.functions.sql_text import column, columns
+from tallyframe.plans.grouping import aggregate_groups
 from tallyframe.plans.reshaping import (
     Pair,
     melt_pairs,
@@ -25,7 +26,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
 
 def pair_correlations(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Like ``correlation_matrix``, with each pair of different columns once, in listed order."""
-    return correlations_from_moments(pair_moments(df, distinct_pairs(cols), by), by)
+    pairs = distinct_pairs(cols)
+    moments = aggregate_groups(df, by, lambda rows: pair_moments(rows, pairs, by), width=len(pairs))
+    return correlations_from_moments(moments, by)
 
 
 def distinct_pairs(cols: Sequence[str]) -> list[Pair]:

@@ -16,19 +16,22 @@ from tests.support import assert_matches_sql, assert_rows, settings
 RECORDS = 12_000
 
 
-@pytest.fixture
-def scattered_dir(spark, tmp_path):
-    """Awkward records, some twice: a fifth in one district, the rest in thousands or in none."""
+@pytest.fixture(scope="module")
+def scattered():
+    """Made-up records, some twice: a fifth in one district, the rest in thousands or in none."""
     draw = random.Random(5)
     records = [
         (record_id, draw.choices([7, None, draw.randrange(5_000)], [20, 2, 78])[0], *values)
         for record_id, _, *values in awkward_data.rows(size=RECORDS - 500)[census.RECORDS.name]
     ]
-    folder = awkward_data.write(tmp_path, {census.RECORDS.name: records + records[:500]})
-    path = census.RECORDS.path(folder)
+    return records + records[:500]
+
+
+def write_in_row_groups(folder, records):
+    folder.mkdir()
+    path = census.RECORDS.path(awkward_data.write(folder, {census.RECORDS.name: records}))
     pq.write_table(pq.read_table(path), path, row_group_size=RECORDS // 8)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
-        yield folder
+    return str(folder)
 
 
 def keyed(spark, key, size=30_000, partitions=6):
@@ -54,11 +57,16 @@ def shuffled_rows(df):
     return written
 
 
-@pytest.mark.parametrize(("name", "width"), [("district_associations", 8)])
-def test_small_districts_are_not_shuffled_once_per_column(spark, scattered_dir, name, width):
-    df = queries.find(name)(spark, scattered_dir)
-    assert_matches_sql(df, name, scattered_dir)
-    assert max(shuffled_rows(df)) < RECORDS * width / 2
+@pytest.mark.parametrize(
+    ("name", "width"), [("district_associations", 8), ("district_correlations", 10)]
+)
+def test_small_districts_are_not_shuffled_once_per_column(spark, tmp_path, scattered, name, width):
+    # The SQL pairs a record's values by its id, so it gets the same rows under distinct ids.
+    renumbered = [(number, *values) for number, (_, *values) in enumerate(scattered)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        df = queries.find(name)(spark, write_in_row_groups(tmp_path / "repeated", scattered))
+        assert_matches_sql(df, name, write_in_row_groups(tmp_path / "distinct", renumbered))
+        assert max(shuffled_rows(df)) < RECORDS * width / 2
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
